@@ -40,11 +40,13 @@ def full_name(first: Column, last: Column) -> Column:
     return F.concat(first, F.lit(" "), last)
 
 
-def _nfkc_casefold(values: pd.Series) -> pd.Series:
-    return values.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
+def _nfkc_casefold_udf():
+    # Built inside a function so the worker receives the code itself rather than a reference to this
+    # module; executors then need nothing beyond the standard library and pandas.
+    def nfkc_casefold(values: pd.Series) -> pd.Series:
+        return values.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
 
-
-_nfkc_casefold_udf = F.pandas_udf(_nfkc_casefold, "string")
+    return F.pandas_udf(nfkc_casefold, "string")
 
 
 def normalize_name(c: Column) -> Column:
@@ -53,4 +55,4 @@ def normalize_name(c: Column) -> Column:
     Spark has no NFKC normalisation or full case folding, so those two steps run in an Arrow-batched
     pandas function; the white-space steps stay on the JVM.
     """
-    return collapse_space(_nfkc_casefold_udf(c))
+    return collapse_space(_nfkc_casefold_udf()(c))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import games, players, schedule
+from courtline.operators import games, health, players, roster, schedule
 from courtline.operators.documents import document_periods, game_plays as attach_game_context
 from courtline.operators.extract import scheduled_final_documents
 from courtline.plans import star
@@ -174,3 +174,41 @@ def postponed_games(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def arena_game_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return schedule.arena_game_counts(schedule.schedule_upsert_merge(landing.read_schedule_feed(spark, landing_dir)))
+
+
+# --- player feed ----------------------------------------------------------------------------------
+
+
+def player_history_scd2(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return roster.player_history_scd2(landing.read_player_feed(spark, landing_dir))
+
+
+def roster_changes_between_seasons(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return roster.roster_changes_between_seasons(landing.read_player_feed(spark, landing_dir))
+
+
+def draft_class_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return roster.draft_class_summary(landing.read_player_feed(spark, landing_dir))
+
+
+def player_measurements_clean(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return roster.player_measurements_clean(landing.read_player_feed(spark, landing_dir))
+
+
+# Name fragment searched when no query is given.
+DEFAULT_NAME_QUERY = "  GONOUX "
+
+
+def player_name_lookup(spark: SparkSession, landing_dir: str, query: str = DEFAULT_NAME_QUERY) -> DataFrame:
+    return roster.player_name_lookup(landing.read_player_feed(spark, landing_dir), query)
+
+
+# --- fetch health ---------------------------------------------------------------------------------
+
+
+def fetch_health_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return health.fetch_health_daily(landing.read_documents(spark, landing_dir))
+
+
+def late_documents_report(spark: SparkSession, landing_dir: str, max_days: int = 2) -> DataFrame:
+    return health.late_documents_report(star.parsed_documents(spark, landing_dir), max_days)

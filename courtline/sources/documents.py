@@ -84,15 +84,16 @@ def parse_body(body: Column) -> Column:
     )
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fetch: its identity, whether it is usable, why not, and the typed document.
 
     ``ok`` holds when the status is 200 and the body is JSON with a text ``g.gcode`` and an array
     ``g.pd``; otherwise ``reason`` is 'status', 'empty' (null or empty body) or 'unparsable', and the
-    document columns are null.  ``body_chars`` is the body length in characters.
+    document columns are null.  ``body_chars`` is the body length in characters; columns named in
+    ``keep`` are passed through.
     """
     parsed = documents.select(
-        "doc_id", "gid", "fetched_at", "status", "body", parse_body(F.col("body")).alias("_j")
+        "doc_id", "gid", "fetched_at", "status", "body", *keep, parse_body(F.col("body")).alias("_j")
     )
     readable = (
         F.col("_j._corrupt_record").isNull()
@@ -117,4 +118,5 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         F.when(ok, F.col("_j.g.mid").try_cast("bigint")).alias("mid"),
         F.when(ok, _typed_periods(F.col("_j.g.pd"))).cast(PERIODS_TYPE).alias("periods"),
         F.length("body").cast("bigint").alias("body_chars"),
+        *keep,
     )
