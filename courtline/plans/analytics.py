@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import games, health, players, roster, schedule
+from courtline.operators import games, health, players, ratings, roster, schedule
 from courtline.operators.documents import document_periods, game_plays as attach_game_context
 from courtline.operators.extract import scheduled_final_documents
 from courtline.plans import star
+from courtline.session import checkpoint_dir
 from courtline.sources import landing
 
 
@@ -212,3 +213,28 @@ def fetch_health_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def late_documents_report(spark: SparkSession, landing_dir: str, max_days: int = 2) -> DataFrame:
     return health.late_documents_report(star.parsed_documents(spark, landing_dir), max_days)
+
+
+# --- ratings and graphs ---------------------------------------------------------------------------
+
+
+def team_elo_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return ratings.team_elo_ratings(game_final_scores(spark, landing_dir))
+
+
+def bradley_terry_strength(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return ratings.bradley_terry_strength(game_final_scores(spark, landing_dir))
+
+
+def assist_network_pagerank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return ratings.assist_network_pagerank(assist_pairs(spark, landing_dir))
+
+
+def teammate_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return ratings.teammate_components(game_plays(spark, landing_dir))
+
+
+def similar_players(spark: SparkSession, landing_dir: str, min_games: int = 5) -> DataFrame:
+    return ratings.similar_players(player_season_totals(spark, landing_dir), min_games)

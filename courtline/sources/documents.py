@@ -84,6 +84,28 @@ def parse_body(body: Column) -> Column:
     )
 
 
+def _evaluate_once(*columns: Column) -> Column:
+    """Wrap expensive expressions in a one-row generator.
+
+    Filters on generator output cannot be pushed below the generator, so the optimizer cannot copy the
+    JSON parse into a later filter's conditions; each document is parsed exactly once.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def spread_for_parsing(documents: DataFrame) -> DataFrame:
+    """Spread document text over all cores when the scan yields fewer splits than the session's
+    parallelism (a few large files, as in small landings); large landings already scan in many more
+    splits than cores and are parsed where they are read, without a shuffle.  Streaming frames are
+    left as they are."""
+    if documents.isStreaming:
+        return documents
+    parallelism = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() >= parallelism:
+        return documents
+    return documents.repartition(parallelism)
+
+
 def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fetch: its identity, whether it is usable, why not, and the typed document.
 
@@ -92,8 +114,9 @@ def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     document columns are null.  ``body_chars`` is the body length in characters; columns named in
     ``keep`` are passed through.
     """
-    parsed = documents.select(
-        "doc_id", "gid", "fetched_at", "status", "body", *keep, parse_body(F.col("body")).alias("_j")
+    parsed = spread_for_parsing(documents).select(
+        "doc_id", "gid", "fetched_at", "status", "body", *keep,
+        _evaluate_once(parse_body(F.col("body")).alias("_j")),
     )
     readable = (
         F.col("_j._corrupt_record").isNull()
@@ -105,18 +128,19 @@ def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         .when(F.col("body").isNull() | (F.col("body") == ""), F.lit(REASON_EMPTY))
         .when(~F.coalesce(readable, F.lit(False)), F.lit(REASON_UNPARSABLE))
     )
-    with_reason = parsed.withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    return with_reason.select(
+    ok = reason.isNull()
+    return parsed.select(
         "doc_id",
         "gid",
         "fetched_at",
         "status",
-        ok.alias("ok"),
-        "reason",
-        F.when(ok, F.col("_j.g.gcode")).alias("gcode"),
-        F.when(ok, F.col("_j.g.mid").try_cast("bigint")).alias("mid"),
-        F.when(ok, _typed_periods(F.col("_j.g.pd"))).cast(PERIODS_TYPE).alias("periods"),
-        F.length("body").cast("bigint").alias("body_chars"),
         *keep,
-    )
+        _evaluate_once(
+            ok.alias("ok"),
+            reason.alias("reason"),
+            F.when(ok, F.col("_j.g.gcode")).alias("gcode"),
+            F.when(ok, F.col("_j.g.mid").try_cast("bigint")).alias("mid"),
+            F.when(ok, _typed_periods(F.col("_j.g.pd"))).alias("periods"),
+            F.length("body").cast("bigint").alias("body_chars"),
+        ),
+    ).select(*PARSED_COLUMNS, *keep)
