@@ -128,3 +128,42 @@ def extract_teams(team_feed: DataFrame) -> DataFrame:
 def team_tricode_rejects(team_feed: DataFrame) -> DataFrame:
     """Team rows left out of the staging teams because of their tricode."""
     return _teams_with_trimmed_tricode(team_feed).filter(~_valid_tricode())
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views; tests compare the
+# DataFrame results with it.
+EXTRACT_TEAMS_SQL = """
+SELECT team_id, is_franchise, city, full_name, rtrim(tricode, ' ') AS tricode, nickname,
+       conf_name AS conference_name, div_name AS division_name
+FROM team_feed
+WHERE length(rtrim(tricode, ' ')) = 3
+"""
+
+
+def _blank_as_null_sql(expr: str) -> str:
+    # RE2 has no Unicode \s; the class adds Unicode separators, vertical tab and next-line.
+    return f"CASE WHEN regexp_full_match({expr}, '[\\s\\p{{Z}}\\x{{0B}}\\x{{85}}]*') THEN 'null' ELSE {expr} END"
+
+
+EXTRACT_PLAYERS_SQL = "SELECT " + ",\n       ".join(
+    f"{_blank_as_null_sql(expr)} AS {name}"
+    for name, expr in [
+        ("first_name", "first_name"),
+        ("last_name", "last_name"),
+        ("player_id", "person_id"),
+        ("team_id", "team_id"),
+        ("jersey", "jersey"),
+        ("isActive", "CASE WHEN is_active THEN 'True' WHEN NOT is_active THEN 'False' END"),
+        ("position", "pos"),
+        ("height_feet", "height_feet"),
+        ("height_inches", "height_inches"),
+        ("weight_pound", "weight_pounds"),
+        ("date_of_birth", "date_of_birth_utc"),
+        ("college_name", "college_name"),
+        ("country", "country"),
+        ("draft_team_id", "draft.team_id"),
+        ("draft_pick_num", "draft.pick_num"),
+        ("draft_round", "draft.round_num"),
+        ("draft_season_year", "draft.season_year"),
+    ]
+) + "\nFROM player_feed WHERE season = 2024"

@@ -175,3 +175,45 @@ def arena_game_counts(merged: DataFrame) -> DataFrame:
         F.min("game_date").alias("first_game"),
         F.max("game_date").alias("last_game"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views; tests compare the
+# DataFrame results with it.
+EXTRACT_SCHEDULE_SQL = """
+WITH games AS (SELECT unnest(mscd.g) AS g FROM schedule_feed)
+SELECT g.gid AS game_id, g.gcode AS game_code,
+       CASE WHEN regexp_full_match(g.gdte, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(g.gdte, '%Y-%m-%d')::DATE
+            WHEN regexp_full_match(g.gdte, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(g.gdte, '%m/%d/%Y')::DATE
+       END AS game_date,
+       g.an AS arena, g.ac AS city, g.ast AS state
+FROM games
+"""
+
+SCHEDULE_UPSERT_MERGE_SQL = """
+WITH games AS (SELECT published_at, unnest(mscd.g) AS g FROM schedule_feed),
+entries AS (
+  SELECT g.gid AS game_id, g.gcode AS game_code,
+         CASE WHEN regexp_full_match(g.gdte, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(g.gdte, '%Y-%m-%d')::DATE
+              WHEN regexp_full_match(g.gdte, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(g.gdte, '%m/%d/%Y')::DATE
+         END AS game_date,
+         g.an AS arena, g.ac AS city, g.ast AS state, g.stt AS status,
+         g.h.tid AS home_team_id, g.v.tid AS visitor_team_id, published_at
+  FROM games),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY coalesce(status = 'PPD', false),
+         published_at DESC, game_date DESC NULLS LAST, game_code DESC NULLS LAST) AS rn
+  FROM entries)
+SELECT game_id, game_code, game_date, arena, city, state, status, home_team_id, visitor_team_id, published_at
+FROM ranked WHERE rn = 1
+"""
+
+ARENA_GAME_COUNTS_SQL = """
+WITH merged AS (""" + SCHEDULE_UPSERT_MERGE_SQL + """),
+games AS (
+  SELECT CASE WHEN month(game_date) >= 8 THEN year(game_date) ELSE year(game_date) - 1 END AS season,
+         regexp_replace(arena, '^\\s+|\\s+$', '', 'g') AS arena,
+         regexp_replace(city, '^\\s+|\\s+$', '', 'g') AS city, game_date
+  FROM merged WHERE coalesce(status <> 'PPD', true) AND game_date IS NOT NULL)
+SELECT season, arena, city, count(*) AS games, min(game_date) AS first_game, max(game_date) AS last_game
+FROM games GROUP BY ALL
+"""

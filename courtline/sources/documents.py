@@ -50,7 +50,8 @@ RAW_BODY_SCHEMA = T.StructType(
     ]
 )
 
-PLAY_TYPE = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in PLAY_FIELDS])
+_SPARK_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "string": T.StringType()}
+PLAY_TYPE = T.StructType([T.StructField(n, _SPARK_TYPES[t]) for n, t in PLAY_FIELDS])
 PERIODS_TYPE = T.ArrayType(
     T.StructType([T.StructField("p", T.IntegerType()), T.StructField("pla", T.ArrayType(PLAY_TYPE))])
 )
