@@ -26,9 +26,15 @@ def latest_fetch_ids(candidates: DataFrame) -> DataFrame:
     )
 
 
-def final_documents(parsed: DataFrame, listed_gids: DataFrame | None = None) -> DataFrame:
-    """The final usable document of every gid, restricted to ``listed_gids`` (a frame with ``gid``) if given."""
-    candidates = usable(parsed).select("gid", "fetched_at", "doc_id")
+def final_documents(
+    parsed: DataFrame, listed_gids: DataFrame | None = None, status: DataFrame | None = None
+) -> DataFrame:
+    """The final usable document of every gid, restricted to ``listed_gids`` (a frame with ``gid``) if given.
+
+    ``status`` (from :func:`courtline.sources.documents.fetch_status` over the same fetches) makes the
+    choice from the cheap status parse instead of the full documents.
+    """
+    candidates = usable(status if status is not None else parsed).select("gid", "fetched_at", "doc_id")
     if listed_gids is not None:
         candidates = candidates.join(listed_gids.select("gid"), "gid", "left_semi")
     chosen = latest_fetch_ids(candidates)

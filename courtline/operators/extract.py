@@ -52,10 +52,12 @@ STAGING_TEAM_COLUMNS = [
 ]
 
 
-def scheduled_final_documents(parsed: DataFrame, schedule_feed: DataFrame) -> DataFrame:
+def scheduled_final_documents(
+    parsed: DataFrame, schedule_feed: DataFrame, status: DataFrame | None = None
+) -> DataFrame:
     """Final documents of the games listed anywhere in the schedule feed."""
     listed = schedule_entries(schedule_feed).select("gid")
-    return final_documents(parsed, listed)
+    return final_documents(parsed, listed, status)
 
 
 def staging_plays(plays: DataFrame) -> DataFrame:
@@ -73,9 +75,9 @@ def staging_plays(plays: DataFrame) -> DataFrame:
     )
 
 
-def extract_plays(parsed: DataFrame, schedule_feed: DataFrame) -> DataFrame:
+def extract_plays(parsed: DataFrame, schedule_feed: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Staging plays of every scheduled game's final usable document, with ``gid`` kept for grouping."""
-    return staging_plays(document_plays(scheduled_final_documents(parsed, schedule_feed)))
+    return staging_plays(document_plays(scheduled_final_documents(parsed, schedule_feed, status)))
 
 
 def extract_players(player_feed: DataFrame, season: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import game_code_date
-from courtline.sources.documents import REASON_EMPTY, REASON_STATUS, REASON_UNPARSABLE, parse_documents
+from courtline.sources.documents import REASON_EMPTY, REASON_STATUS, REASON_UNPARSABLE, fetch_status
 
 
 def fetch_health_daily(documents: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def fetch_health_daily(documents: DataFrame) -> DataFrame:
     would gather a heavily refetched game in one task), copies are counted per (game, digest, date) and
     the first copy's date is found per (game, digest): both are partial aggregates.
     """
-    parsed = parse_documents(documents.withColumn("digest", F.sha2("body", 256)), keep=("digest",))
+    parsed = fetch_status(documents.withColumn("digest", F.sha2("body", 256)), keep=("digest",))
     dated = parsed.withColumn("fetch_date", F.to_date("fetched_at"))
     daily = dated.groupBy("fetch_date").agg(
         F.count("*").alias("fetches"),

@@ -16,9 +16,15 @@ from courtline.session import checkpoint_dir
 from courtline.sources import landing
 
 
+def _final_documents(spark: SparkSession, landing_dir: str, feed: DataFrame) -> DataFrame:
+    return scheduled_final_documents(
+        star.parsed_documents(spark, landing_dir), feed, star.fetch_statuses(spark, landing_dir)
+    )
+
+
 def game_plays(spark: SparkSession, landing_dir: str) -> DataFrame:
     feed = landing.read_schedule_feed(spark, landing_dir)
-    finals = scheduled_final_documents(star.parsed_documents(spark, landing_dir), feed)
+    finals = _final_documents(spark, landing_dir, feed)
     return attach_game_context(finals, schedule.schedule_upsert_merge(feed))
 
 
@@ -44,7 +50,7 @@ def back_to_back_splits(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def period_scoring_splits(spark: SparkSession, landing_dir: str) -> DataFrame:
     feed = landing.read_schedule_feed(spark, landing_dir)
-    finals = scheduled_final_documents(star.parsed_documents(spark, landing_dir), feed)
+    finals = _final_documents(spark, landing_dir, feed)
     plays = attach_game_context(finals, schedule.schedule_upsert_merge(feed))
     periods = document_periods(finals).withColumnRenamed("gid", "game_id")
     return games.period_scoring_splits(plays, periods, games.final_scores(plays))
@@ -168,8 +174,7 @@ def sampled_shot_chart(spark: SparkSession, landing_dir: str, fraction: float =
 
 def postponed_games(spark: SparkSession, landing_dir: str) -> DataFrame:
     feed = landing.read_schedule_feed(spark, landing_dir)
-    parsed = star.parsed_documents(spark, landing_dir)
-    usable_gids = parsed.filter("ok").select("gid")
+    usable_gids = star.fetch_statuses(spark, landing_dir).filter("ok").select("gid")
     return schedule.postponed_games(feed, schedule.schedule_upsert_merge(feed), usable_gids)
 
 
@@ -212,7 +217,7 @@ def fetch_health_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def late_documents_report(spark: SparkSession, landing_dir: str, max_days: int = 2) -> DataFrame:
-    return health.late_documents_report(star.parsed_documents(spark, landing_dir), max_days)
+    return health.late_documents_report(star.fetch_statuses(spark, landing_dir), max_days)
 
 
 # --- ratings and graphs ---------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtline.operators import checks, extract, load, schedule
 from courtline.operators.documents import final_documents
 from courtline.sources import landing
-from courtline.sources.documents import PARSED_COLUMNS, parse_documents
+from courtline.sources.documents import PARSED_COLUMNS, fetch_status, parse_documents
 
 DEFAULT_SEASON = 2024
 
@@ -22,6 +22,11 @@ def parsed_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
     return parse_documents(landing.read_documents(spark, landing_dir))
 
 
+def fetch_statuses(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Usability and reason of every fetch from the cheap status parse."""
+    return fetch_status(landing.read_documents(spark, landing_dir))
+
+
 def convert_documents_to_parquet(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each fetch parsed once into typed nested columns (see :func:`write_parsed_documents`)."""
     return parsed_documents(spark, landing_dir).select(*[c for c in PARSED_COLUMNS if c != "body_chars"])
@@ -47,7 +52,9 @@ def extract_schedule(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def extract_plays(spark: SparkSession, landing_dir: str) -> DataFrame:
     plays = extract.extract_plays(
-        parsed_documents(spark, landing_dir), landing.read_schedule_feed(spark, landing_dir)
+        parsed_documents(spark, landing_dir),
+        landing.read_schedule_feed(spark, landing_dir),
+        fetch_statuses(spark, landing_dir),
     )
     return plays.select(*extract.STAGING_PLAY_COLUMNS)
 
@@ -145,7 +152,7 @@ def orphan_foreign_keys(spark: SparkSession, landing_dir: str, season: int = DEF
 
 
 def quarantine_bad_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
-    parsed = parsed_documents(spark, landing_dir)
+    parsed = fetch_statuses(spark, landing_dir)
     return parsed.filter(~F.col("ok")).select(
         "doc_id", "gid", "fetched_at", "status", "reason", "body_chars"
     )
@@ -160,7 +167,7 @@ def missing_games_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     merged = schedule_upsert_merge(spark, landing_dir).filter(
         ~F.coalesce(F.col("status") == schedule.POSTPONED, F.lit(False))
     )
-    parsed = parsed_documents(spark, landing_dir)
+    parsed = fetch_statuses(spark, landing_dir)
     fetches = parsed.groupBy("gid").agg(
         F.count("*").alias("fetches"),
         F.count_if("ok").alias("usable_fetches"),
@@ -180,7 +187,7 @@ def unscheduled_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Final usable documents whose gid, or else whose game code, the schedule feed never lists."""
     parsed = parsed_documents(spark, landing_dir)
     entries = schedule.schedule_entries(landing.read_schedule_feed(spark, landing_dir))
-    finals = final_documents(parsed)
+    finals = final_documents(parsed, status=fetch_statuses(spark, landing_dir))
     listed_gids = entries.select("gid").filter(F.col("gid").isNotNull()).distinct().withColumn("_gid_listed", F.lit(True))
     listed_codes = entries.select(F.col("gcode")).filter(F.col("gcode").isNotNull()).distinct() \
         .withColumn("_code_listed", F.lit(True))

@@ -76,11 +76,11 @@ def _typed_periods(raw_pd: Column) -> Column:
     )
 
 
-def parse_body(body: Column) -> Column:
+def parse_body(body: Column, schema: T.StructType | None = None) -> Column:
     """Parse body text with the raw document schema (corrupt text goes to ``_corrupt_record``)."""
     return F.from_json(
         body,
-        RAW_BODY_SCHEMA,
+        schema or RAW_BODY_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
 
@@ -107,17 +107,30 @@ def spread_for_parsing(documents: DataFrame) -> DataFrame:
     return documents.repartition(parallelism)
 
 
-def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per fetch: its identity, whether it is usable, why not, and the typed document.
+# Only what decides usability: the text code and the shape of the period list.  Parsing still
+# checks the syntax of the whole body, so usability is the same as with the full schema.
+STATUS_BODY_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "g",
+            T.StructType(
+                [
+                    T.StructField("gcode", _TEXT),
+                    T.StructField("pd", T.ArrayType(T.StructType([T.StructField("p", _TEXT)]))),
+                ]
+            ),
+        ),
+        T.StructField("_corrupt_record", _TEXT),
+    ]
+)
 
-    ``ok`` holds when the status is 200 and the body is JSON with a text ``g.gcode`` and an array
-    ``g.pd``; otherwise ``reason`` is 'status', 'empty' (null or empty body) or 'unparsable', and the
-    document columns are null.  ``body_chars`` is the body length in characters; columns named in
-    ``keep`` are passed through.
-    """
+STATUS_COLUMNS = ["doc_id", "gid", "fetched_at", "status", "ok", "reason", "gcode", "body_chars"]
+
+
+def _classified(documents: DataFrame, schema: T.StructType, keep: tuple[str, ...]) -> tuple[DataFrame, Column]:
     parsed = spread_for_parsing(documents).select(
         "doc_id", "gid", "fetched_at", "status", "body", *keep,
-        _evaluate_once(parse_body(F.col("body")).alias("_j")),
+        _evaluate_once(parse_body(F.col("body"), schema).alias("_j")),
     )
     readable = (
         F.col("_j._corrupt_record").isNull()
@@ -129,6 +142,18 @@ def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
         .when(F.col("body").isNull() | (F.col("body") == ""), F.lit(REASON_EMPTY))
         .when(~F.coalesce(readable, F.lit(False)), F.lit(REASON_UNPARSABLE))
     )
+    return parsed, reason
+
+
+def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per fetch: its identity, whether it is usable, why not, and the typed document.
+
+    ``ok`` holds when the status is 200 and the body is JSON with a text ``g.gcode`` and an array
+    ``g.pd``; otherwise ``reason`` is 'status', 'empty' (null or empty body) or 'unparsable', and the
+    document columns are null.  ``body_chars`` is the body length in characters; columns named in
+    ``keep`` are passed through.
+    """
+    parsed, reason = _classified(documents, RAW_BODY_SCHEMA, keep)
     ok = reason.isNull()
     return parsed.select(
         "doc_id",
@@ -145,3 +170,20 @@ def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
             F.length("body").cast("bigint").alias("body_chars"),
         ),
     ).select(*PARSED_COLUMNS, *keep)
+
+
+def fetch_status(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usability, reason and game code of every fetch, without building the plays.
+
+    About half the cost of :func:`parse_documents`; jobs that only choose, count or set aside fetches
+    use this.
+    """
+    parsed, reason = _classified(documents, STATUS_BODY_SCHEMA, keep)
+    ok = reason.isNull()
+    return parsed.select(
+        "doc_id", "gid", "fetched_at", "status", *keep,
+        ok.alias("ok"),
+        reason.alias("reason"),
+        F.when(ok, F.col("_j.g.gcode")).alias("gcode"),
+        F.length("body").cast("bigint").alias("body_chars"),
+    )

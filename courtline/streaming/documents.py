@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courtline.session import work_dir
 from courtline.sources import landing, tables
-from courtline.sources.documents import parse_documents
+from courtline.sources.documents import fetch_status, parse_documents
 
 
 def read_document_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -207,7 +207,7 @@ def stream_fetch_monitor(spark: SparkSession, landing_dir: str, warehouse_dir: s
     games seen in it.
     """
     root = _root(spark, warehouse_dir, "fetch_monitor")
-    parsed = parse_documents(read_document_stream(spark, landing_dir))
+    parsed = fetch_status(read_document_stream(spark, landing_dir))
     hourly = parsed.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count("*").alias("fetches"),
         F.count_if("ok").alias("usable"),
@@ -230,7 +230,7 @@ def stream_distinct_documents(spark: SparkSession, landing_dir: str, warehouse_d
     """
     root = _root(spark, warehouse_dir, "distinct_documents")
     stream = read_document_stream(spark, landing_dir).withColumn("digest", F.sha2("body", 256))
-    usable = parse_documents(stream, keep=("digest",)).filter("ok")
+    usable = fetch_status(stream, keep=("digest",)).filter("ok")
     distinct = usable.groupBy("gid", "digest").agg(
         F.min_by(F.struct("doc_id", "fetched_at"), F.struct("fetched_at", "doc_id")).alias("first"),
         F.count("*").alias("copies"),
