@@ -30,3 +30,8 @@ def clock_seconds(clock: Column) -> Column:
     minutes = F.regexp_extract(clock, pattern, 1)
     seconds = F.regexp_extract(clock, pattern, 2)
     return F.when(minutes != "", minutes.cast("double") * 60 + seconds.cast("double"))
+
+
+def utc_date(timestamp: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))

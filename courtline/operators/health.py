@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import game_code_date
+from courtline.functions.dates import game_code_date, utc_date
 from courtline.sources.documents import REASON_EMPTY, REASON_STATUS, REASON_UNPARSABLE, fetch_status
 
 
@@ -18,7 +18,7 @@ def fetch_health_daily(documents: DataFrame) -> DataFrame:
     the first copy's date is found per (game, digest): both are partial aggregates.
     """
     parsed = fetch_status(documents.withColumn("digest", F.sha2("body", 256)), keep=("digest",))
-    dated = parsed.withColumn("fetch_date", F.to_date("fetched_at"))
+    dated = parsed.withColumn("fetch_date", utc_date(F.col("fetched_at")))
     daily = dated.groupBy("fetch_date").agg(
         F.count("*").alias("fetches"),
         F.count_if("ok").alias("usable"),
@@ -46,5 +46,5 @@ def late_documents_report(parsed: DataFrame, max_days: int = 2) -> DataFrame:
     usable = parsed.filter("ok").select(
         "doc_id", "gid", game_code_date(F.col("gcode")).alias("game_date"), "fetched_at"
     ).filter(F.col("game_date").isNotNull())
-    late = usable.withColumn("days_late", F.datediff(F.to_date("fetched_at"), F.col("game_date")).cast("int"))
+    late = usable.withColumn("days_late", F.datediff(utc_date(F.col("fetched_at")), F.col("game_date")).cast("int"))
     return late.filter(F.col("days_late") > max_days)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.dates import utc_date
+
 from courtline.operators import checks, extract, load, schedule
 from courtline.operators.documents import final_documents
 from courtline.sources import landing
@@ -35,7 +37,7 @@ def convert_documents_to_parquet(spark: SparkSession, landing_dir: str) -> DataF
 def write_parsed_documents(parsed: DataFrame, path: str) -> None:
     """Store parsed documents as Parquet partitioned by fetch date; reruns replace whole fetch dates."""
     (
-        parsed.withColumn("fetch_date", F.to_date("fetched_at"))
+        parsed.withColumn("fetch_date", utc_date(F.col("fetched_at")))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date")
