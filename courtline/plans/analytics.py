@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import games, health, players, ratings, roster, schedule
+from courtline.operators import games, health, lineups, models, players, ratings, roster, schedule
 from courtline.operators.documents import document_periods, game_plays as attach_game_context
 from courtline.operators.extract import scheduled_final_documents
 from courtline.plans import star
-from courtline.session import checkpoint_dir
+from courtline.session import checkpoint_dir, work_dir
 from courtline.sources import landing
 
 
@@ -243,3 +243,32 @@ def teammate_components(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, landing_dir: str, min_games: int = 5) -> DataFrame:
     return ratings.similar_players(player_season_totals(spark, landing_dir), min_games)
+
+
+# --- models and lineups -----------------------------------------------------------------------------
+
+
+def shot_make_model(spark: SparkSession, landing_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Held-out make probabilities of the test season's shots; the model and metrics go to ``model_dir``
+    (default: a fresh folder under the checkpoint folder)."""
+    target = model_dir or work_dir(spark, "shot_make_model")
+    checkpoint_dir(spark)
+    predictions, _ = models.shot_make_model(game_plays(spark, landing_dir), target)
+    return predictions
+
+
+def win_probability_model(spark: SparkSession, landing_dir: str, model_dir: str | None = None) -> DataFrame:
+    target = model_dir or work_dir(spark, "win_probability_model")
+    checkpoint_dir(spark)
+    plays = game_plays(spark, landing_dir)
+    predictions, _ = models.win_probability_model(plays, games.final_scores(plays), target)
+    return predictions
+
+
+def shot_location_clusters(spark: SparkSession, landing_dir: str, k: int = 8) -> DataFrame:
+    checkpoint_dir(spark)
+    return models.shot_location_clusters(game_plays(spark, landing_dir), k)
+
+
+def on_court_plus_minus(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return lineups.on_court_plus_minus(game_plays(spark, landing_dir))
