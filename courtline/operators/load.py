@@ -40,14 +40,14 @@ def player_dim(staging_players: DataFrame) -> DataFrame:
     return staging_players.filter(F.col("player_id").isNotNull()).select(*STAGING_PLAYER_COLUMNS)
 
 
-def fact_pairs(staging_plays: DataFrame, staging_schedule: DataFrame) -> DataFrame:
+def fact_pairs(staging_plays: DataFrame, staging_schedule: DataFrame, keep_undated: bool = False) -> DataFrame:
     """Every (play, schedule row) pair with equal game code and a schedule date, without a key yet.
 
-    A code listed k times yields each of its plays k times, as the warehouse join does.
+    A code listed k times yields each of its plays k times, as the warehouse join does.  With
+    ``keep_undated`` pairs with an undated schedule row are kept (to count what the load drops).
     """
-    schedule = staging_schedule.filter(
-        F.col("game_code").isNotNull() & F.col("game_date").isNotNull()
-    ).select("game_code", "game_date")
+    dated = F.col("game_date").isNotNull() | F.lit(keep_undated)
+    schedule = staging_schedule.filter(F.col("game_code").isNotNull() & dated).select("game_code", "game_date")
     return staging_plays.join(schedule, "game_code", "inner").select(
         "game_code", "game_date", *[c for c in STAGING_PLAY_COLUMNS if c != "game_code"]
     )

@@ -122,7 +122,7 @@ def run_data_checks(spark: SparkSession, landing_dir: str, season: int = DEFAULT
 def not_null_violations(spark: SparkSession, landing_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Nulls in declared not-null columns, over the loads without their own null filters."""
     staging_schedule = extract_schedule(spark, landing_dir)
-    fact = load.play_fact(extract_plays(spark, landing_dir), staging_schedule)
+    fact = load.with_surrogate_key(load.fact_pairs(extract_plays(spark, landing_dir), staging_schedule, keep_undated=True))
     schedule_rows = staging_schedule.select(*load.SCHEDULE_DIM_COLUMNS)
     team_rows = extract_teams(spark, landing_dir)
     player_rows = extract_players(spark, landing_dir, season)
