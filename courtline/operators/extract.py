@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.text import blank_as_null_text
-from courtline.operators.documents import document_plays, final_documents
+from courtline.operators.documents import document_plays, final_documents, final_documents_from_landing
 from courtline.operators.schedule import schedule_entries
 
 STAGING_PLAY_COLUMNS = [
@@ -60,6 +60,16 @@ def scheduled_final_documents(
     return final_documents(parsed, listed, status)
 
 
+def scheduled_final_documents_from_landing(documents: DataFrame, schedule_feed: DataFrame) -> DataFrame:
+    """Final documents of scheduled games, parsing only those documents' bodies in full."""
+    return final_documents_from_landing(documents, schedule_entries(schedule_feed).select("gid"))
+
+
+def extract_plays_from_landing(documents: DataFrame, schedule_feed: DataFrame) -> DataFrame:
+    """Staging plays (with ``gid``) straight from landed fetches."""
+    return staging_plays(document_plays(scheduled_final_documents_from_landing(documents, schedule_feed)))
+
+
 def staging_plays(plays: DataFrame) -> DataFrame:
     """Staging play columns from document plays; keeps ``gid`` for writing plays grouped by game."""
     return plays.select(

@@ -26,20 +26,34 @@ def is_regular_season(game_id: Column) -> Column:
     return F.substring(game_id, 3, 1) == "2"
 
 
+def play_order_key() -> Column:
+    """One sortable long per play: event number, then period position, then play position.
+
+    Packing the order into a primitive lets "value of the last play" aggregates run as hash aggregates
+    (a struct-valued ordering forces a sort-based aggregate over every play).  Event numbers below
+    2^31, periods below 2^8 and plays per period below 2^23 fit; a null event number sorts first.
+    """
+    evt = F.coalesce(F.col("evt").cast("long"), F.lit(-1))
+    return evt * (1 << 31) + F.col("period_idx").cast("long") * (1 << 23) + F.col("play_idx").cast("long")
+
+
 def final_scores(plays: DataFrame) -> DataFrame:
     """One row per game with plays: score of its last play (largest evt, then later in the document),
     periods played, and the winner (null on a tie or a missing score)."""
-    last = F.max_by(F.struct("hs", "vs"), F.struct("evt", *DOC_ORDER))
-    games = plays.groupBy("game_id").agg(
-        F.first("gcode").alias("game_code"),
-        F.first("game_date").alias("game_date"),
-        F.first("season").alias("season"),
-        F.first("home_team_id").alias("home_team_id"),
-        F.first("visitor_team_id").alias("visitor_team_id"),
-        last.alias("last"),
+    order = play_order_key()
+    games = plays.groupBy(
+        "game_id",
+        F.col("gcode").alias("game_code"),
+        "game_date",
+        "season",
+        "home_team_id",
+        "visitor_team_id",
+    ).agg(
+        F.max_by("hs", order).alias("home_score"),
+        F.max_by("vs", order).alias("visitor_score"),
         F.max("p").alias("periods"),
     )
-    home, visitor = F.col("last.hs"), F.col("last.vs")
+    home, visitor = F.col("home_score"), F.col("visitor_score")
     winner = F.when(home > visitor, F.col("home_team_id")).when(visitor > home, F.col("visitor_team_id"))
     return games.select(
         "game_id",
@@ -48,8 +62,8 @@ def final_scores(plays: DataFrame) -> DataFrame:
         "season",
         "home_team_id",
         "visitor_team_id",
-        home.alias("home_score"),
-        visitor.alias("visitor_score"),
+        "home_score",
+        "visitor_score",
         F.col("periods").cast("int"),
         winner.alias("winner_team_id"),
     )

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import games, health, lineups, models, players, ratings, roster, schedule
 from courtline.operators.documents import document_periods, game_plays as attach_game_context
-from courtline.operators.extract import scheduled_final_documents
+from courtline.operators.extract import scheduled_final_documents_from_landing
 from courtline.plans import star
 from courtline.session import checkpoint_dir, work_dir
 from courtline.sources import landing
 
 
 def _final_documents(spark: SparkSession, landing_dir: str, feed: DataFrame) -> DataFrame:
-    return scheduled_final_documents(
-        star.parsed_documents(spark, landing_dir), feed, star.fetch_statuses(spark, landing_dir)
-    )
+    return scheduled_final_documents_from_landing(landing.read_documents(spark, landing_dir), feed)
 
 
 def game_plays(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courtline.functions.dates import utc_date
 
 from courtline.operators import checks, extract, load, schedule
-from courtline.operators.documents import final_documents
+from courtline.operators.documents import final_documents_from_landing
 from courtline.sources import landing
 from courtline.sources.documents import PARSED_COLUMNS, fetch_status, parse_documents
 
@@ -53,10 +53,8 @@ def extract_schedule(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def extract_plays(spark: SparkSession, landing_dir: str) -> DataFrame:
-    plays = extract.extract_plays(
-        parsed_documents(spark, landing_dir),
-        landing.read_schedule_feed(spark, landing_dir),
-        fetch_statuses(spark, landing_dir),
+    plays = extract.extract_plays_from_landing(
+        landing.read_documents(spark, landing_dir), landing.read_schedule_feed(spark, landing_dir)
     )
     return plays.select(*extract.STAGING_PLAY_COLUMNS)
 
@@ -187,9 +185,8 @@ def missing_games_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def unscheduled_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Final usable documents whose gid, or else whose game code, the schedule feed never lists."""
-    parsed = parsed_documents(spark, landing_dir)
     entries = schedule.schedule_entries(landing.read_schedule_feed(spark, landing_dir))
-    finals = final_documents(parsed, status=fetch_statuses(spark, landing_dir))
+    finals = final_documents_from_landing(landing.read_documents(spark, landing_dir))
     listed_gids = entries.select("gid").filter(F.col("gid").isNotNull()).distinct().withColumn("_gid_listed", F.lit(True))
     listed_codes = entries.select(F.col("gcode")).filter(F.col("gcode").isNotNull()).distinct() \
         .withColumn("_code_listed", F.lit(True))

@@ -104,7 +104,8 @@ def spread_for_parsing(documents: DataFrame) -> DataFrame:
     parallelism = documents.sparkSession.sparkContext.defaultParallelism
     if documents.rdd.getNumPartitions() >= parallelism:
         return documents
-    return documents.repartition(parallelism)
+    # Hashing the unique fetch id spreads rows evenly and deterministically (safe to recompute).
+    return documents.repartition(parallelism, "doc_id")
 
 
 # Only what decides usability: the text code and the shape of the period list.  Parsing still
