@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Case-sensitive description fragments that the player dashboard counts, as the warehouse queries
-# define them: two-point jump shots (only the lower-case "Jump shot" spelling), three-point shots,
+# Case-sensitive description fragments that the player dashboard counts: two-point jump shots (only the lower-case "Jump shot" spelling), three-point shots,
 # free throws and misses.
 JUMP_SHOT = "Jump shot"
 JUMP_SHOT_MADE = "Jump shot: Made"

@@ -41,7 +41,7 @@ def full_name(first: Column, last: Column) -> Column:
 
 
 def _nfkc_casefold_udf():
-    # Built inside a function so the worker receives the code itself rather than a reference to this
+    # Built inside a function so the worker receives the code itself rather than an import of this
     # module; executors then need nothing beyond the standard library and pandas.
     def nfkc_casefold(values: pd.Series) -> pd.Series:
         return values.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())

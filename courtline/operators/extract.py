@@ -142,7 +142,7 @@ def team_tricode_rejects(team_feed: DataFrame) -> DataFrame:
     return _teams_with_trimmed_tricode(team_feed).filter(~_valid_tricode())
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views; tests compare the
+# Cross-check SQL (DuckDB dialect) over the landing tables registered as views; tests compare the
 # DataFrame results with it.
 EXTRACT_TEAMS_SQL = """
 SELECT team_id, is_franchise, city, full_name, rtrim(tricode, ' ') AS tricode, nickname,

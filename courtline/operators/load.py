@@ -43,7 +43,7 @@ def player_dim(staging_players: DataFrame) -> DataFrame:
 def fact_pairs(staging_plays: DataFrame, staging_schedule: DataFrame, keep_undated: bool = False) -> DataFrame:
     """Every (play, schedule row) pair with equal game code and a schedule date, without a key yet.
 
-    A code listed k times yields each of its plays k times, as the warehouse join does.  With
+    A code listed k times yields each of its plays k times, as an inner join on the code does.  With
     ``keep_undated`` pairs with an undated schedule row are kept (to count what the load drops).
     """
     dated = F.col("game_date").isNotNull() | F.lit(keep_undated)

@@ -177,7 +177,7 @@ def arena_game_counts(merged: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views; tests compare the
+# Cross-check SQL (DuckDB dialect) over the landing tables registered as views; tests compare the
 # DataFrame results with it.
 EXTRACT_SCHEDULE_SQL = """
 WITH games AS (SELECT unnest(mscd.g) AS g FROM schedule_feed)

@@ -10,6 +10,7 @@ from tests.helpers import body, documents, play
 
 
 def test_reasons_are_checked_in_order(spark):
+    # Made-up fetches, including deliberately broken bodies (error page, cut-off JSON).
     good = body("001", "20240101/AAABBB", [[play(1)]])
     rows = [
         (1, "001", "2024-01-02 12:00:00", 404, None),

@@ -1,4 +1,4 @@
-"""Feed flattening, star-schema loads and reference SQL comparisons on the sample tables."""
+"""Feed flattening, star-schema loads and cross-check SQL comparisons on the sample tables."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
         ("duplicate_team_ids", checks.DUPLICATE_TEAM_IDS_SQL),
     ],
 )
-def test_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_matches_cross_check_sql(spark, data_root, folder, name, sql):
     from courtline.plans import analytics
 
     path = os.path.join(data_root, folder)
