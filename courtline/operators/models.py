@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import shots
 from courtline.functions.dates import clock_seconds
+from courtline.session import checkpoint_dir
 
 TRAIN_SEASONS = (2021, 2022, 2023)
 TEST_SEASON = 2024
@@ -67,6 +68,7 @@ def shot_make_model(plays: DataFrame, model_dir: str | None = None) -> tuple[Dat
     """Logistic regression of make probability from location, distance, three-point flag, shot kind
     words, period and clock; trained on the training seasons, scored on the test season."""
     # Training passes and scoring all read the features; a checkpoint computes them once.
+    checkpoint_dir(plays.sparkSession)
     data = shot_features(plays).checkpoint(eager=True)
     train = data.filter(F.col("season").isin(*TRAIN_SEASONS))
     test = data.filter(F.col("season") == TEST_SEASON)
@@ -107,6 +109,7 @@ def game_states(plays: DataFrame, scores: DataFrame) -> DataFrame:
 
 def win_probability_model(plays: DataFrame, scores: DataFrame, model_dir: str | None = None) -> tuple[DataFrame, dict]:
     """Logistic regression of the home win from the margin, period and clock after each play."""
+    checkpoint_dir(plays.sparkSession)
     data = game_states(plays, scores).checkpoint(eager=True)
     train = data.filter(F.col("season").isin(*TRAIN_SEASONS))
     test = data.filter(F.col("season") == TEST_SEASON)
@@ -134,6 +137,7 @@ def shot_location_clusters(plays: DataFrame, k: int = 8, seed: int = 11) -> Data
         "season", (F.col("locX") / shots.UNITS_PER_FOOT).alias("x_ft"), (F.col("locY") / shots.UNITS_PER_FOOT).alias("y_ft"),
         (F.col("etype") == 1).alias("made"), shots.contains(F.col("de"), shots.THREE_POINT).alias("three"),
     )
+    checkpoint_dir(plays.sparkSession)
     assembled = VectorAssembler(inputCols=["x_ft", "y_ft"], outputCol="features").transform(located).checkpoint(
         eager=True
     )

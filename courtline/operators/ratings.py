@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.operators.games import is_regular_season
+from courtline.session import checkpoint_dir
 
 CHECKPOINT_EVERY = 10
 
@@ -161,6 +162,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     edges and one aggregation, for all seasons at once.  Steps are chained ``block`` at a time between
     reliable checkpoints, and the loop stops when a block changes no normalised rank by ``tol`` or more.
     """
+    checkpoint_dir(edges.sparkSession)
     nodes = edges.select("season", F.col("src").alias("node")).union(
         edges.select("season", F.col("dst").alias("node"))
     ).distinct()
@@ -224,6 +226,7 @@ def connected_components(memberships: DataFrame, max_iter: int = 1000) -> DataFr
     between groups (minimum label of their members) and nodes (minimum label of their groups), so no
     pair of members is ever materialised.  Stops when no label changes.
     """
+    checkpoint_dir(memberships.sparkSession)
     members = memberships.select("node", "group").distinct().checkpoint(eager=True)
     labels = members.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_iter):
