@@ -101,8 +101,13 @@ def spread_for_parsing(documents: DataFrame) -> DataFrame:
     left as they are."""
     if documents.isStreaming:
         return documents
-    parallelism = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = documents.sparkSession.sparkContext.defaultParallelism
+        splits = documents.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) parse where the rows are read.
+        return documents
+    if splits >= parallelism:
         return documents
     # Hashing the unique fetch id spreads rows evenly and deterministically (safe to recompute).
     return documents.repartition(parallelism, "doc_id")
