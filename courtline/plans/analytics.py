@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtline.operators import games, health, lineups, models, players, ratings, roster, schedule
 from courtline.operators.documents import document_periods, game_plays as attach_game_context
-from courtline.operators.extract import scheduled_final_documents_from_landing
+from courtline.operators.extract import scheduled_final_documents, scheduled_final_documents_from_landing
 from courtline.plans import star
 from courtline.session import checkpoint_dir, work_dir
 from courtline.sources import landing
@@ -20,14 +20,21 @@ def _final_documents(spark: SparkSession, landing_dir: str, feed: DataFrame) ->
     return scheduled_final_documents_from_landing(landing.read_documents(spark, landing_dir), feed)
 
 
-def game_plays(spark: SparkSession, landing_dir: str) -> DataFrame:
+def game_plays(spark: SparkSession, landing_dir: str, parsed_dir: str | None = None) -> DataFrame:
+    """Game plays from the landed documents, or from a store of parsed documents when ``parsed_dir``
+    is given (see :func:`courtline.plans.star.write_parsed_documents`): then no JSON is parsed, and the
+    choice of final documents reads only the narrow columns of the store."""
     feed = landing.read_schedule_feed(spark, landing_dir)
-    finals = _final_documents(spark, landing_dir, feed)
+    if parsed_dir:
+        parsed = spark.read.parquet(parsed_dir).drop("fetch_date")
+        finals = scheduled_final_documents(parsed, feed)
+    else:
+        finals = _final_documents(spark, landing_dir, feed)
     return attach_game_context(finals, schedule.schedule_upsert_merge(feed))
 
 
-def game_final_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return games.final_scores(game_plays(spark, landing_dir))
+def game_final_scores(spark: SparkSession, landing_dir: str, parsed_dir: str | None = None) -> DataFrame:
+    return games.final_scores(game_plays(spark, landing_dir, parsed_dir))
 
 
 def team_standings(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -186,3 +186,13 @@ def test_approximate_quantiles_and_distinct(plays_df, plays_pd):
     exact = plays_pd[(plays_pd["pid"] != 0) & (plays_pd["tid"] != 0)].groupby(["season", "tid"])["pid"].nunique()
     for key, value in exact.items():
         assert abs(est[key] - value) <= 2
+
+
+def test_parsed_store_gives_the_same_game_plays(spark, small_dir, scratch, plays_df):
+    from courtline.plans import star
+
+    store = f"{scratch}/parsed"
+    star.write_parsed_documents(star.parsed_documents(spark, small_dir), store)
+    from_store = analytics.game_final_scores(spark, small_dir, parsed_dir=store)
+    direct = games.final_scores(plays_df)
+    assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, direct.collect()))
