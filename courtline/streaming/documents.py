@@ -19,6 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from courtline.functions.dates import game_code_date
 
 from courtline.session import checkpoint_dir, work_dir
 from courtline.sources import landing, tables
@@ -45,22 +48,30 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def upsert(batch: DataFrame, path: str, keys: list[str], order: list[str]) -> None:
+def upsert(batch: DataFrame, path: str, keys: list[str], order: list[str], partition_by: str | None = None) -> None:
     """Merge rows into a stored table, keeping per key the row greatest by ``order``.
 
     Taking a maximum is idempotent and order-free, so replaying a micro-batch or receiving rows out of
-    order gives the same table.  The merged rows are checkpointed to cut them loose from the files they
-    replace before the new version is written.
+    order gives the same table.  With ``partition_by`` (a column the keys determine) only the partitions
+    the batch touches are read, merged and overwritten; otherwise the table is rewritten as a new
+    version.  The merged rows are checkpointed to cut them loose from the files they replace.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
+    batch = batch.checkpoint(eager=True)
     stored = tables.read_current(spark, path)
+    if stored is not None and partition_by:
+        touched = batch.select(partition_by).distinct()
+        stored = stored.join(touched, stored[partition_by].eqNullSafe(touched[partition_by]), "left_semi")
     combined = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
     columns = combined.columns
     merged = combined.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in columns if c not in keys]), F.struct(*order)).alias("_r")
-    ).select(*keys, "_r.*")
-    tables.replace_table(merged.checkpoint(eager=True), path)
+    ).select(*keys, "_r.*").select(*columns).checkpoint(eager=True)
+    if partition_by:
+        tables.replace_partitions(merged, path, (partition_by,))
+    else:
+        tables.replace_table(merged, path)
 
 
 # --- per-fetch summaries ----------------------------------------------------------------------------
@@ -161,9 +172,9 @@ def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
             F.col("pl.evt").alias("evt"), F.col("pl.cl").alias("clock"), F.col("pl.de").alias("description"),
             F.col("pl.etype").alias("etype"), F.col("pl.opt1").alias("opt1"), F.col("pl.pid").alias("player_id"),
             F.col("pl.tid").alias("team_id"), F.col("pl.hs").alias("hs"), F.col("pl.vs").alias("vs"), "doc_id",
-            "fetched_at", "period_idx", "play_idx",
+            "fetched_at", "period_idx", "play_idx", game_code_date(F.col("gcode")).alias("game_date"),
         )
-        upsert(rows, plays_path, ["game_id", "evt"], ["fetched_at", "doc_id", "period_idx", "play_idx"])
+        upsert(rows, plays_path, ["game_id", "evt"], ["fetched_at", "doc_id", "period_idx", "play_idx"], "game_date")
 
     writer = read_document_stream(spark, landing_dir).writeStream.foreachBatch(merge_batch)
     _run(writer, f"{root}/checkpoints/plays")
@@ -176,7 +187,7 @@ def stream_game_completion(spark: SparkSession, landing_dir: str, warehouse_dir:
     root = _root(spark, warehouse_dir, "game_completion")
     path = f"{root}/completed"
 
-    def emit(batch: DataFrame, _batch_id: int) -> None:
+    def emit(batch: DataFrame, batch_id: int) -> None:
         last = F.col("last_play")
         finished = fetch_summaries(batch).filter(
             (last["etype"] == 13) & (last["p"] >= 4) & (last["hs"] != last["vs"])
@@ -188,17 +199,32 @@ def stream_game_completion(spark: SparkSession, landing_dir: str, warehouse_dir:
             F.col("f.last_play.hs").alias("home_score"), F.col("f.last_play.vs").alias("visitor_score"),
             F.col("f.last_play.p").alias("periods"),
         )
-        emitted = tables.read_current(spark, path)
-        new = first if emitted is None else first.join(emitted.select("game_id"), "game_id", "left_anti")
-        new = new.checkpoint(eager=True)
-        if emitted is None:
-            tables.replace_table(new, path)
-        else:
-            tables.replace_table(emitted.unionByName(new).checkpoint(eager=True), path)
+        # Append only: each micro-batch writes its own partition, leaving out games emitted by earlier
+        # batches.  A replayed batch sees the same earlier batches and rewrites the same rows.
+        earlier = _read_if_exists(spark, path)
+        if earlier is not None:
+            earlier = earlier.filter(F.col("batch") < batch_id).select("game_id")
+            first = first.join(earlier, "game_id", "left_anti")
+        (
+            first.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+        )
 
     writer = read_document_stream(spark, landing_dir).writeStream.foreachBatch(emit)
     _run(writer, f"{root}/checkpoints/completed")
-    return tables.read_current(spark, path)
+    emitted = _read_if_exists(spark, path)
+    if emitted is None:
+        return spark.createDataFrame(
+            [], "game_id string, completed_at timestamp, home_score int, visitor_score int, periods int"
+        )
+    return emitted.drop("batch")
+
+
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def stream_fetch_monitor(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
