@@ -318,3 +318,36 @@ def replay_review_outcomes(plays: DataFrame) -> DataFrame:
     return parsed.groupBy("season", "kind", "outcome").agg(
         F.count("*").alias("reviews"), F.count_distinct("game_id").alias("games")
     )
+
+
+def team_four_factors(plays: DataFrame) -> DataFrame:
+    """The four factors of every team per season: effective field-goal rate, turnovers per possession,
+    share of its own missed shots it rebounded, and free throws made per field-goal attempt."""
+    w = in_document_order()
+    missed = F.when((F.col("etype") == 2) | ((F.col("etype") == 3) & (F.col("opt1") == 0)), F.col("tid"))
+    marked = plays.withColumn(
+        "miss_tid", F.last(missed, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    ).filter(F.col("tid").isNotNull() & (F.col("tid") != 0))
+    etype = F.col("etype")
+    three = shots.contains(F.col("de"), shots.THREE_POINT)
+    own = marked.groupBy("season", F.col("tid").alias("team_id")).agg(
+        F.count_if(etype.isin(1, 2)).alias("fga"),
+        F.count_if(etype == 1).alias("fgm"),
+        F.count_if((etype == 1) & three).alias("tpm"),
+        F.count_if(etype == 3).alias("fta"),
+        F.count_if((etype == 3) & (F.col("opt1") == 1)).alias("ftm"),
+        F.count_if(etype == 5).alias("tov"),
+        F.count_if((etype == 4) & (F.col("tid") == F.col("miss_tid"))).alias("oreb"),
+    )
+    chances = marked.filter((etype == 4) & F.col("miss_tid").isNotNull()).groupBy(
+        "season", F.col("miss_tid").alias("team_id")
+    ).agg(F.count("*").alias("rebound_chances"))
+    joined = own.join(chances, ["season", "team_id"], "left")
+    poss = F.col("fga") + 0.44 * F.col("fta") + F.col("tov") - F.col("oreb")
+    return joined.select(
+        "season", "team_id",
+        shots.ratio(F.col("fgm") + 0.5 * F.col("tpm"), F.col("fga")).alias("efg_pct"),
+        shots.ratio(F.col("tov"), poss).alias("tov_rate"),
+        shots.ratio(F.col("oreb"), F.col("rebound_chances")).alias("oreb_rate"),
+        shots.ratio(F.col("ftm"), F.col("fga")).alias("ft_rate"),
+    )

@@ -277,3 +277,11 @@ def shot_location_clusters(spark: SparkSession, landing_dir: str, k: int = 8) ->
 
 def on_court_plus_minus(spark: SparkSession, landing_dir: str) -> DataFrame:
     return lineups.on_court_plus_minus(game_plays(spark, landing_dir))
+
+
+def team_four_factors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return games.team_four_factors(game_plays(spark, landing_dir))
+
+
+def player_game_minutes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return lineups.player_game_minutes(game_plays(spark, landing_dir))

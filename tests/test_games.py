@@ -196,3 +196,12 @@ def test_parsed_store_gives_the_same_game_plays(spark, small_dir, scratch, plays
     from_store = analytics.game_final_scores(spark, small_dir, parsed_dir=store)
     direct = games.final_scores(plays_df)
     assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_four_factors_and_minutes_are_bounded(plays_df):
+    factors = games.team_four_factors(plays_df).toPandas()
+    for column in ("efg_pct", "oreb_rate"):
+        assert factors[column].dropna().between(0, 1.5).all()
+    assert (factors["tov_rate"].dropna() >= 0).all() and (factors["ft_rate"].dropna() >= 0).all()
+    minutes = lineups.player_game_minutes(plays_df).toPandas()
+    assert (minutes["minutes"] >= 0).all() and (minutes["minutes"] <= 48 + 5 * 10).all()
