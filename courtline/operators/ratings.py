@@ -254,9 +254,10 @@ def teammate_components(plays: DataFrame) -> DataFrame:
     all_labels = players.join(labels, "node", "left").select(
         F.col("node").alias("player_id"), F.coalesce(F.col("label"), F.col("node")).alias("component_id")
     )
-    return all_labels.withColumn(
-        "component_size", F.count("*").over(Window.partitionBy("component_id")).cast("bigint")
-    )
+    # Usually one component spans the league, so sizes come from a partial aggregate joined back, not
+    # a window that would put that component's players in one task.
+    sizes = all_labels.groupBy("component_id").agg(F.count("*").alias("component_size"))
+    return all_labels.join(sizes, "component_id").select("player_id", "component_id", "component_size")
 
 
 # --- similar players -------------------------------------------------------------------------------
