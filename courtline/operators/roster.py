@@ -191,3 +191,29 @@ def player_name_lookup(player_feed: DataFrame, query: str) -> DataFrame:
         "person_id", "season", normalize_name(full_name(F.col("first_name"), F.col("last_name"))).alias("full_name")
     )
     return latest.filter(F.col("full_name").contains(normalize_query(query))).select("person_id", "full_name", "season")
+
+
+# Cross-check SQL (DuckDB dialect) over the landing tables registered as views; tests compare the
+# DataFrame results with it.
+DRAFT_CLASS_SUMMARY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY person_id, season
+      ORDER BY jersey DESC NULLS LAST, team_id DESC NULLS LAST, pos DESC NULLS LAST, is_active DESC NULLS LAST,
+               first_name DESC NULLS LAST, last_name DESC NULLS LAST, published_at DESC NULLS LAST,
+               height_feet DESC NULLS LAST, height_inches DESC NULLS LAST, weight_pounds DESC NULLS LAST,
+               date_of_birth_utc DESC NULLS LAST, college_name DESC NULLS LAST, country DESC NULLS LAST) AS rn
+  FROM player_feed),
+season_records AS (SELECT * FROM ranked WHERE rn = 1),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY season DESC) AS rl FROM season_records),
+drafted AS (
+  SELECT CASE WHEN regexp_full_match(trim(draft.season_year), '[0-9]+') THEN trim(draft.season_year)::INT END AS draft_year,
+         CASE WHEN regexp_full_match(trim(draft.round_num), '[0-9]+') THEN trim(draft.round_num)::INT END AS draft_round,
+         CASE WHEN regexp_full_match(trim(draft.pick_num), '[0-9]+') THEN trim(draft.pick_num)::INT END AS pick,
+         is_active
+  FROM latest WHERE rl = 1)
+SELECT draft_year, draft_round, count(*) AS players, count(*) FILTER (WHERE is_active) AS active_players,
+       avg(pick) AS avg_pick
+FROM drafted GROUP BY ALL
+"""

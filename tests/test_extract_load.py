@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from courtline.operators import checks, extract, load, schedule
+from courtline.operators import checks, extract, load, roster, schedule
 from courtline.plans import star
 from courtline.sources import landing
 from tests.helpers import game, schedule_feed
@@ -33,8 +33,15 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
                 frame[c] = pd.to_datetime(frame[c], utc=True).dt.tz_localize(None)
             if c in date_columns:
                 frame[c] = pd.to_datetime(frame[c]).dt.date
+    def canonical(value):
+        if isinstance(value, float) and value.is_integer():
+            return str(int(value))
+        if isinstance(value, float):
+            return f"{value:.9g}"
+        return str(value)
+
     def key(frame: pd.DataFrame) -> pd.DataFrame:
-        text = frame.astype(object).where(frame.notna(), None).astype(str)
+        text = frame.astype(object).where(frame.notna(), None).map(canonical)
         return text.sort_values(list(text.columns)).reset_index(drop=True)
 
     pd.testing.assert_frame_equal(key(got), key(expected), check_dtype=False)
@@ -50,6 +57,9 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
         ("schedule_upsert_merge", schedule.SCHEDULE_UPSERT_MERGE_SQL),
         ("arena_game_counts", schedule.ARENA_GAME_COUNTS_SQL),
         ("duplicate_team_ids", checks.DUPLICATE_TEAM_IDS_SQL),
+        ("duplicate_player_ids", checks.DUPLICATE_PLAYER_IDS_SQL),
+        ("duplicate_game_codes", checks.DUPLICATE_GAME_CODES_SQL),
+        ("draft_class_summary", roster.DRAFT_CLASS_SUMMARY_SQL),
     ],
 )
 def test_matches_cross_check_sql(spark, data_root, folder, name, sql):
