@@ -351,3 +351,56 @@ def team_four_factors(plays: DataFrame) -> DataFrame:
         shots.ratio(F.col("oreb"), F.col("rebound_chances")).alias("oreb_rate"),
         shots.ratio(F.col("ftm"), F.col("fga")).alias("ft_rate"),
     )
+
+
+# Cross-check SQL (DuckDB dialect) over the landing tables registered as views: final scores read
+# straight from the JSON bodies with DuckDB's JSON functions; tests compare the DataFrame results.
+GAME_FINAL_SCORES_SQL = """
+WITH entries AS (SELECT published_at, unnest(mscd.g) AS g FROM schedule_feed),
+listed AS (SELECT DISTINCT g.gid AS gid FROM entries),
+merged AS (
+  SELECT gid, home_team_id, visitor_team_id FROM (
+    SELECT g.gid AS gid, g.h.tid AS home_team_id, g.v.tid AS visitor_team_id,
+           row_number() OVER (PARTITION BY g.gid ORDER BY coalesce(g.stt = 'PPD', false), published_at DESC,
+             CASE WHEN regexp_full_match(g.gdte, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(g.gdte, '%Y-%m-%d')::DATE
+                  WHEN regexp_full_match(g.gdte, '\\d{2}/\\d{2}/\\d{4}') THEN try_strptime(g.gdte, '%m/%d/%Y')::DATE
+             END DESC NULLS LAST, g.gcode DESC NULLS LAST) AS rn
+    FROM entries) WHERE rn = 1),
+usable AS (
+  SELECT doc_id, gid, fetched_at, body FROM pbp_documents
+  WHERE status = 200 AND body IS NOT NULL AND body <> '' AND json_valid(body)
+    AND json_type(body, '$.g.gcode') = 'VARCHAR' AND json_type(body, '$.g.pd') = 'ARRAY'),
+finals AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY gid ORDER BY fetched_at DESC, doc_id DESC) AS rn
+    FROM usable WHERE gid IN (SELECT gid FROM listed)) WHERE rn = 1),
+periods AS (
+  SELECT gid, json_extract_string(body, '$.g.gcode') AS gcode, pi,
+         json_extract(body, '$.g.pd[' || pi || ']') AS period
+  FROM finals, range(json_array_length(body, '$.g.pd')::BIGINT) AS t(pi)),
+plays AS (
+  SELECT gid, gcode, pi, pj, TRY_CAST(json_extract_string(period, '$.p') AS INTEGER) AS p,
+         json_extract(period, '$.pla[' || pj || ']') AS play
+  FROM periods, range(coalesce(json_array_length(period, '$.pla'), 0)::BIGINT) AS t(pj)),
+typed AS (
+  SELECT gid, gcode, pi, pj, p,
+         TRY_CAST(json_extract_string(play, '$.evt') AS INTEGER) AS evt,
+         TRY_CAST(json_extract_string(play, '$.hs') AS INTEGER) AS hs,
+         TRY_CAST(json_extract_string(play, '$.vs') AS INTEGER) AS vs
+  FROM plays),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY gid ORDER BY evt DESC NULLS LAST, pi DESC, pj DESC) AS rl,
+         max(p) OVER (PARTITION BY gid) AS periods
+  FROM typed),
+games AS (
+  SELECT r.gid AS game_id, r.gcode AS game_code,
+         CASE WHEN regexp_matches(r.gcode, '^\\d{8}') THEN try_strptime(substr(r.gcode, 1, 8), '%Y%m%d')::DATE END AS game_date,
+         m.home_team_id, m.visitor_team_id, r.hs AS home_score, r.vs AS visitor_score, r.periods
+  FROM ranked r LEFT JOIN merged m ON m.gid = r.gid WHERE r.rl = 1)
+SELECT game_id, game_code, game_date,
+       CASE WHEN month(game_date) >= 8 THEN year(game_date) ELSE year(game_date) - 1 END AS season,
+       home_team_id, visitor_team_id, home_score, visitor_score, periods,
+       CASE WHEN home_score > visitor_score THEN home_team_id
+            WHEN visitor_score > home_score THEN visitor_team_id END AS winner_team_id
+FROM games
+"""

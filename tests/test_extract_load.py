@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from courtline.operators import checks, extract, load, roster, schedule
+from courtline.operators import checks, extract, games, load, roster, schedule
 from courtline.plans import star
 from courtline.sources import landing
 from tests.helpers import game, schedule_feed
@@ -60,6 +60,7 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
         ("duplicate_player_ids", checks.DUPLICATE_PLAYER_IDS_SQL),
         ("duplicate_game_codes", checks.DUPLICATE_GAME_CODES_SQL),
         ("draft_class_summary", roster.DRAFT_CLASS_SUMMARY_SQL),
+        ("game_final_scores", games.GAME_FINAL_SCORES_SQL),
     ],
 )
 def test_matches_cross_check_sql(spark, data_root, folder, name, sql):
