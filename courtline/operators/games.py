@@ -353,10 +353,10 @@ def team_four_factors(plays: DataFrame) -> DataFrame:
     )
 
 
-# Cross-check SQL (DuckDB dialect) over the landing tables registered as views: final scores read
+# Cross-check SQL (DuckDB dialect) over the landing tables registered as views, reading game plays
 # straight from the JSON bodies with DuckDB's JSON functions; tests compare the DataFrame results.
-GAME_FINAL_SCORES_SQL = """
-WITH entries AS (SELECT published_at, unnest(mscd.g) AS g FROM schedule_feed),
+GAME_PLAYS_CTES = """
+entries AS (SELECT published_at, unnest(mscd.g) AS g FROM schedule_feed),
 listed AS (SELECT DISTINCT g.gid AS gid FROM entries),
 merged AS (
   SELECT gid, home_team_id, visitor_team_id FROM (
@@ -378,29 +378,88 @@ periods AS (
   SELECT gid, json_extract_string(body, '$.g.gcode') AS gcode, pi,
          json_extract(body, '$.g.pd[' || pi || ']') AS period
   FROM finals, range(json_array_length(body, '$.g.pd')::BIGINT) AS t(pi)),
-plays AS (
+raw_plays AS (
   SELECT gid, gcode, pi, pj, TRY_CAST(json_extract_string(period, '$.p') AS INTEGER) AS p,
          json_extract(period, '$.pla[' || pj || ']') AS play
   FROM periods, range(coalesce(json_array_length(period, '$.pla'), 0)::BIGINT) AS t(pj)),
-typed AS (
-  SELECT gid, gcode, pi, pj, p,
+game_plays AS (
+  SELECT r.gid AS game_id, r.gcode, r.pi, r.pj, r.p,
          TRY_CAST(json_extract_string(play, '$.evt') AS INTEGER) AS evt,
+         json_extract_string(play, '$.de') AS de,
+         TRY_CAST(json_extract_string(play, '$.locX') AS INTEGER) AS locX,
+         TRY_CAST(json_extract_string(play, '$.locY') AS INTEGER) AS locY,
+         TRY_CAST(json_extract_string(play, '$.opt1') AS INTEGER) AS opt1,
+         TRY_CAST(json_extract_string(play, '$.mtype') AS INTEGER) AS mtype,
+         TRY_CAST(json_extract_string(play, '$.etype') AS INTEGER) AS etype,
+         json_extract_string(play, '$.opid') AS opid,
+         TRY_CAST(json_extract_string(play, '$.tid') AS BIGINT) AS tid,
+         TRY_CAST(json_extract_string(play, '$.pid') AS BIGINT) AS pid,
          TRY_CAST(json_extract_string(play, '$.hs') AS INTEGER) AS hs,
-         TRY_CAST(json_extract_string(play, '$.vs') AS INTEGER) AS vs
-  FROM plays),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY gid ORDER BY evt DESC NULLS LAST, pi DESC, pj DESC) AS rl,
-         max(p) OVER (PARTITION BY gid) AS periods
-  FROM typed),
-games AS (
-  SELECT r.gid AS game_id, r.gcode AS game_code,
+         TRY_CAST(json_extract_string(play, '$.vs') AS INTEGER) AS vs,
          CASE WHEN regexp_matches(r.gcode, '^\\d{8}') THEN try_strptime(substr(r.gcode, 1, 8), '%Y%m%d')::DATE END AS game_date,
-         m.home_team_id, m.visitor_team_id, r.hs AS home_score, r.vs AS visitor_score, r.periods
-  FROM ranked r LEFT JOIN merged m ON m.gid = r.gid WHERE r.rl = 1)
-SELECT game_id, game_code, game_date,
+         m.home_team_id, m.visitor_team_id
+  FROM raw_plays r LEFT JOIN merged m ON m.gid = r.gid)
+"""
+
+EXTRACT_PLAYS_SQL = "WITH " + GAME_PLAYS_CTES + """
+SELECT de AS description, gcode AS game_code, etype::VARCHAR AS event_type, locX, locY,
+       mtype::VARCHAR AS make_type, pid::VARCHAR AS player_id, tid::VARCHAR AS team_id
+FROM game_plays
+"""
+
+GAME_FINAL_SCORES_SQL = "WITH " + GAME_PLAYS_CTES + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY evt DESC NULLS LAST, pi DESC, pj DESC) AS rl,
+         max(p) OVER (PARTITION BY game_id) AS periods
+  FROM game_plays)
+SELECT game_id, gcode AS game_code, game_date,
        CASE WHEN month(game_date) >= 8 THEN year(game_date) ELSE year(game_date) - 1 END AS season,
-       home_team_id, visitor_team_id, home_score, visitor_score, periods,
-       CASE WHEN home_score > visitor_score THEN home_team_id
-            WHEN visitor_score > home_score THEN visitor_team_id END AS winner_team_id
-FROM games
+       home_team_id, visitor_team_id, hs AS home_score, vs AS visitor_score, periods,
+       CASE WHEN hs > vs THEN home_team_id WHEN vs > hs THEN visitor_team_id END AS winner_team_id
+FROM ranked WHERE rl = 1
+"""
+
+TEAM_STANDINGS_SQL = """
+WITH scores AS (""" + GAME_FINAL_SCORES_SQL + """),
+decided AS (SELECT * FROM scores WHERE substr(game_id, 3, 1) = '2' AND winner_team_id IS NOT NULL),
+sides AS (
+  SELECT season, home_team_id AS team_id, home_score > visitor_score AS won, home_score < visitor_score AS lost FROM decided
+  UNION ALL
+  SELECT season, visitor_team_id, visitor_score > home_score, visitor_score < home_score FROM decided),
+records AS (
+  SELECT season, team_id, count(*) FILTER (WHERE won) AS wins, count(*) FILTER (WHERE lost) AS losses
+  FROM sides GROUP BY season, team_id)
+SELECT season, team_id, wins, losses, wins / (wins + losses) AS win_pct,
+       row_number() OVER (PARTITION BY season ORDER BY wins / (wins + losses) DESC, wins DESC, team_id) AS rank
+FROM records
+"""
+
+PLAYER_GAME_BOX_SCORES_SQL = "WITH " + GAME_PLAYS_CTES + """,
+own AS (
+  SELECT game_id, pid AS player_id, tid,
+         CASE WHEN etype IN (1, 3) THEN opt1 END AS pts, (etype = 1)::INT AS fgm, (etype IN (1, 2))::INT AS fga,
+         (etype = 1 AND coalesce(contains(de, '3pt Shot'), false))::INT AS tpm,
+         (etype IN (1, 2) AND coalesce(contains(de, '3pt Shot'), false))::INT AS tpa,
+         (etype = 3 AND opt1 = 1)::INT AS ftm, (etype = 3)::INT AS fta, (etype = 4)::INT AS reb,
+         (etype = 5)::INT AS tov, (etype = 6)::INT AS pf
+  FROM game_plays WHERE pid IS NOT NULL AND pid <> 0),
+assists AS (
+  SELECT game_id, opid::BIGINT AS player_id, count(*) AS ast
+  FROM game_plays WHERE etype = 1 AND regexp_full_match(opid, '[1-9][0-9]*') GROUP BY ALL),
+teams AS (
+  SELECT game_id, player_id, arg_max(tid, (n, tid)) AS team_id FROM (
+    SELECT game_id, player_id, tid, count(*) AS n FROM own WHERE tid IS NOT NULL GROUP BY ALL) GROUP BY ALL),
+stats AS (
+  SELECT game_id, player_id, coalesce(sum(pts), 0) AS pts, sum(fgm) AS fgm, sum(fga) AS fga, sum(tpm) AS tpm,
+         sum(tpa) AS tpa, sum(ftm) AS ftm, sum(fta) AS fta, sum(reb) AS reb, sum(tov) AS tov, sum(pf) AS pf
+  FROM own GROUP BY ALL),
+players AS (SELECT game_id, player_id FROM stats UNION SELECT game_id, player_id FROM assists)
+SELECT p.game_id, p.player_id, t.team_id,
+       coalesce(s.pts, 0) AS pts, coalesce(s.fgm, 0) AS fgm, coalesce(s.fga, 0) AS fga, coalesce(s.tpm, 0) AS tpm,
+       coalesce(s.tpa, 0) AS tpa, coalesce(s.ftm, 0) AS ftm, coalesce(s.fta, 0) AS fta, coalesce(s.reb, 0) AS reb,
+       coalesce(a.ast, 0) AS ast, coalesce(s.tov, 0) AS tov, coalesce(s.pf, 0) AS pf
+FROM players p
+LEFT JOIN stats s USING (game_id, player_id)
+LEFT JOIN assists a USING (game_id, player_id)
+LEFT JOIN teams t USING (game_id, player_id)
 """

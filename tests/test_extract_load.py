@@ -61,6 +61,9 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
         ("duplicate_game_codes", checks.DUPLICATE_GAME_CODES_SQL),
         ("draft_class_summary", roster.DRAFT_CLASS_SUMMARY_SQL),
         ("game_final_scores", games.GAME_FINAL_SCORES_SQL),
+        ("extract_plays", games.EXTRACT_PLAYS_SQL),
+        ("team_standings", games.TEAM_STANDINGS_SQL),
+        ("player_game_box_scores", games.PLAYER_GAME_BOX_SCORES_SQL),
     ],
 )
 def test_matches_cross_check_sql(spark, data_root, folder, name, sql):
