@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from courtline.operators import checks, extract, games, load, roster, schedule
+from courtline.operators import checks, dashboard, extract, games, load, roster, schedule
 from courtline.plans import star
 from courtline.sources import landing
 from tests.helpers import game, schedule_feed
@@ -64,13 +64,17 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
         ("extract_plays", games.EXTRACT_PLAYS_SQL),
         ("team_standings", games.TEAM_STANDINGS_SQL),
         ("player_game_box_scores", games.PLAYER_GAME_BOX_SCORES_SQL),
+        ("monthly_shooting_all_players", dashboard.MONTHLY_SHOOTING_ALL_PLAYERS_SQL),
+        ("fact_row_count_check", dashboard.FACT_ROW_COUNT_CHECK_SQL),
     ],
 )
 def test_matches_cross_check_sql(spark, data_root, folder, name, sql):
     from courtline.plans import analytics
 
     path = os.path.join(data_root, folder)
-    job = getattr(star, name, None) or getattr(analytics, name)
+    from courtline.plans import dashboard as dashboard_jobs
+
+    job = getattr(star, name, None) or getattr(analytics, name, None) or getattr(dashboard_jobs, name)
     expected = _duck(path).sql(sql).df()
     _same_rows(job(spark, path), expected)
 
