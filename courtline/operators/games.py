@@ -368,8 +368,9 @@ merged AS (
     FROM entries) WHERE rn = 1),
 usable AS (
   SELECT doc_id, gid, fetched_at, body FROM pbp_documents
-  WHERE status = 200 AND body IS NOT NULL AND body <> '' AND json_valid(body)
-    AND json_type(body, '$.g.gcode') = 'VARCHAR' AND json_type(body, '$.g.pd') = 'ARRAY'),
+  WHERE status = 200 AND body IS NOT NULL AND body <> '' AND CASE WHEN json_valid(body)
+    THEN coalesce(json_type(body, '$.g.gcode') = 'VARCHAR' AND json_type(body, '$.g.pd') = 'ARRAY', false)
+    ELSE false END),
 finals AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY gid ORDER BY fetched_at DESC, doc_id DESC) AS rn
@@ -463,3 +464,33 @@ LEFT JOIN stats s USING (game_id, player_id)
 LEFT JOIN assists a USING (game_id, player_id)
 LEFT JOIN teams t USING (game_id, player_id)
 """
+
+HEAD_TO_HEAD_RECORDS_SQL = """
+WITH scores AS (""" + GAME_FINAL_SCORES_SQL + """),
+scored AS (SELECT * FROM scores WHERE home_score IS NOT NULL AND visitor_score IS NOT NULL),
+sides AS (
+  SELECT season, home_team_id AS team_id, visitor_team_id AS opponent_id, home_score AS pf, visitor_score AS pa FROM scored
+  UNION ALL
+  SELECT season, visitor_team_id, home_team_id, visitor_score, home_score FROM scored)
+SELECT season, team_id, opponent_id, count(*) AS games, count(*) FILTER (WHERE pf > pa) AS wins,
+       count(*) FILTER (WHERE pf < pa) AS losses, sum(pf) AS points_for, sum(pa) AS points_against
+FROM sides GROUP BY ALL
+"""
+
+ASSIST_PAIRS_SQL = "WITH " + GAME_PLAYS_CTES + """
+SELECT CASE WHEN month(game_date) >= 8 THEN year(game_date) ELSE year(game_date) - 1 END AS season,
+       opid::BIGINT AS passer_id, pid AS scorer_id, count(*) AS assists, sum(opt1) AS points
+FROM game_plays WHERE etype = 1 AND pid <> 0 AND regexp_full_match(opid, '[0-9]+')
+GROUP BY ALL
+"""
+
+SHOT_DISTANCE_HISTOGRAM_SQL = "WITH " + GAME_PLAYS_CTES + """,
+shots AS (
+  SELECT CASE WHEN month(game_date) >= 8 THEN year(game_date) ELSE year(game_date) - 1 END AS season,
+         floor(sqrt(locX::DOUBLE * locX + locY::DOUBLE * locY) / 10)::INT AS bin_ft, etype, de
+  FROM game_plays WHERE etype IN (1, 2) AND locX IS NOT NULL AND locY IS NOT NULL)
+SELECT season, bin_ft, count(*) AS attempts, count(*) FILTER (WHERE etype = 1) AS made,
+       (count(*) FILTER (WHERE etype = 1))::DOUBLE / count(*) AS pct,
+       (count(*) FILTER (WHERE coalesce(contains(de, '3pt Shot'), false)))::DOUBLE / count(*) AS three_share
+FROM shots GROUP BY ALL
+"""

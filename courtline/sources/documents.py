@@ -193,3 +193,18 @@ def fetch_status(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.when(ok, F.col("_j.g.gcode")).alias("gcode"),
         F.length("body").cast("bigint").alias("body_chars"),
     )
+
+
+# Cross-check SQL (DuckDB dialect) over the document table registered as a view; tests compare the
+# quarantine with it.
+QUARANTINE_SQL = """
+SELECT doc_id, gid, fetched_at, status,
+       CASE WHEN status IS DISTINCT FROM 200 THEN 'status'
+            WHEN body IS NULL OR body = '' THEN 'empty'
+            ELSE 'unparsable' END AS reason,
+       length(body)::BIGINT AS body_chars
+FROM pbp_documents
+WHERE NOT coalesce(status = 200 AND body <> '' AND CASE WHEN json_valid(body)
+        THEN coalesce(json_type(body, '$.g.gcode') = 'VARCHAR', false)
+             AND coalesce(json_type(body, '$.g.pd') = 'ARRAY', false) ELSE false END, false)
+"""

@@ -11,7 +11,7 @@ import pytest
 
 from courtline.operators import checks, dashboard, extract, games, load, roster, schedule
 from courtline.plans import star
-from courtline.sources import landing
+from courtline.sources import documents, landing
 from tests.helpers import game, schedule_feed
 
 
@@ -66,6 +66,10 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
         ("player_game_box_scores", games.PLAYER_GAME_BOX_SCORES_SQL),
         ("monthly_shooting_all_players", dashboard.MONTHLY_SHOOTING_ALL_PLAYERS_SQL),
         ("fact_row_count_check", dashboard.FACT_ROW_COUNT_CHECK_SQL),
+        ("head_to_head_records", games.HEAD_TO_HEAD_RECORDS_SQL),
+        ("assist_pairs", games.ASSIST_PAIRS_SQL),
+        ("shot_distance_histogram", games.SHOT_DISTANCE_HISTOGRAM_SQL),
+        ("quarantine_bad_documents", documents.QUARANTINE_SQL),
     ],
 )
 def test_matches_cross_check_sql(spark, data_root, folder, name, sql):
