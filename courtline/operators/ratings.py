@@ -9,7 +9,6 @@ Bradley-Terry and similarity work on aggregated inputs (win counts per team pair
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 import pandas as pd
