@@ -309,7 +309,7 @@ def replay_review_outcomes(plays: DataFrame) -> DataFrame:
     """Instant-replay reviews per season by kind and outcome, parsed from '<kind> - <outcome>'."""
     prefix = "Instant Replay: "
     reviews = plays.filter((F.col("etype") == 18) & F.col("de").startswith(prefix))
-    rest = F.substring(F.col("de"), len(prefix) + 1, 1 << 30)
+    rest = F.expr(f"substring(de, {len(prefix) + 1})")
     body = F.substring_index(rest, " Note:", 1)
     has_sep = F.instr(body, " - ") > 0
     kind = F.when(has_sep, strip_unicode(F.substring_index(body, " - ", 1)))

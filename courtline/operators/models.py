@@ -29,7 +29,9 @@ def _kind_words(description):
     prefix in brackets and the shooter's name (the first word)."""
     kind = F.regexp_extract(description, r"^(?:\[[^\]]*\]\s*)?(.*?):\s*(?:Made|Missed)", 1)
     words = F.split(F.lower(F.trim(kind)), r"\s+")
-    return F.when(F.size(words) > 1, F.slice(words, 2, 64)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(words) > 1, F.slice(words, F.lit(2), F.size(words) - 1)).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def shot_features(plays: DataFrame) -> DataFrame:
