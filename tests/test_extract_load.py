@@ -171,3 +171,14 @@ def test_fact_keys_are_unique_on_sample(spark, small_dir):
     fact = star.load_play_fact(spark, small_dir)
     stats = fact.selectExpr("count(*) AS n", "count(DISTINCT pk_id) AS k", "count_if(pk_id IS NULL) AS z").first()
     assert stats["n"] == stats["k"] and stats["z"] == 0
+
+
+def test_merging_pulls_one_by_one_equals_all_at_once(spark, data_root):
+    feed = landing.read_schedule_feed(spark, os.path.join(data_root, "odd"))
+    pulls = [r[0] for r in feed.select("published_at").distinct().orderBy("published_at").collect()]
+    stored = None
+    for pulled in pulls:
+        stored = schedule.schedule_upsert_merge(feed.filter(feed.published_at == pulled), stored).checkpoint(eager=True)
+    at_once = schedule.schedule_upsert_merge(feed)
+    key = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert key(stored) == key(at_once)
