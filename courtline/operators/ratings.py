@@ -19,6 +19,7 @@ from courtline.operators.games import is_regular_season
 from courtline.session import checkpoint_dir
 
 CHECKPOINT_EVERY = 10
+EDGES_PER_PARTITION = 1_000_000
 
 
 # --- Elo ------------------------------------------------------------------------------------------
@@ -175,10 +176,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
     unlinked = base.join(norm.select("season", F.col("dst").alias("node")).distinct(), ["season", "node"], "left_anti")
     unlinked = unlinked.select("season", "node", "n", ((1 - damping) / F.col("n")).alias("x")).checkpoint(eager=True)
 
+    # Each step shuffles the edges once; size that shuffle to the graph (about a million edges per
+    # partition) rather than to the session default, which small graphs would pay for on every step.
+    step_partitions = max(1, -(-norm.count() // EDGES_PER_PARTITION))
+
     def step(x: DataFrame) -> DataFrame:
-        inflow = norm.join(x.select("season", F.col("node").alias("src"), "x"), ["season", "src"]).groupBy(
-            "season", F.col("dst").alias("node"), "n"
-        ).agg(F.sum(F.col("x") * F.col("share")).alias("inflow"))
+        contributions = norm.join(x.select("season", F.col("node").alias("src"), "x"), ["season", "src"]).select(
+            "season", F.col("dst").alias("node"), "n", (F.col("x") * F.col("share")).alias("part")
+        )
+        inflow = contributions.repartition(step_partitions, "season", "node").groupBy("season", "node", "n").agg(
+            F.sum("part").alias("inflow")
+        )
         linked = inflow.select("season", "node", "n", ((1 - damping) / F.col("n") + damping * F.col("inflow")).alias("x"))
         return linked.unionByName(unlinked)
 
