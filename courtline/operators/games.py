@@ -494,3 +494,27 @@ SELECT season, bin_ft, count(*) AS attempts, count(*) FILTER (WHERE etype = 1) A
        (count(*) FILTER (WHERE coalesce(contains(de, '3pt Shot'), false)))::DOUBLE / count(*) AS three_share
 FROM shots GROUP BY ALL
 """
+
+HOME_AWAY_SPLITS_SQL = """
+WITH scores AS (""" + GAME_FINAL_SCORES_SQL + """),
+scored AS (SELECT * FROM scores WHERE home_score IS NOT NULL AND visitor_score IS NOT NULL),
+sides AS (
+  SELECT season, home_team_id AS team_id, 'home' AS venue, home_score AS pf, visitor_score AS pa FROM scored
+  UNION ALL
+  SELECT season, visitor_team_id, 'away', visitor_score, home_score FROM scored)
+SELECT season, team_id, venue, count(*) AS games, count(*) FILTER (WHERE pf > pa) AS wins,
+       count(*) FILTER (WHERE pf < pa) AS losses, avg(pf) AS avg_points_for, avg(pa) AS avg_points_against
+FROM sides GROUP BY ALL
+"""
+
+PLAYER_SEASON_TOTALS_SQL = """
+WITH box AS (""" + PLAYER_GAME_BOX_SCORES_SQL + """),
+seasons AS (
+  SELECT DISTINCT game_id, CASE WHEN month(game_date) >= 8 THEN year(game_date) ELSE year(game_date) - 1 END AS season
+  FROM (""" + GAME_FINAL_SCORES_SQL + """))
+SELECT s.season, b.player_id, count(*) AS games, sum(pts) AS pts, sum(fgm) AS fgm, sum(fga) AS fga,
+       sum(tpm) AS tpm, sum(tpa) AS tpa, sum(ftm) AS ftm, sum(fta) AS fta, sum(reb) AS reb, sum(ast) AS ast,
+       sum(pts)::DOUBLE / count(*) AS ppg, sum(reb)::DOUBLE / count(*) AS rpg, sum(ast)::DOUBLE / count(*) AS apg
+FROM box b JOIN seasons s USING (game_id)
+GROUP BY ALL
+"""

@@ -70,6 +70,8 @@ def _same_rows(spark_df, expected: pd.DataFrame) -> None:
         ("assist_pairs", games.ASSIST_PAIRS_SQL),
         ("shot_distance_histogram", games.SHOT_DISTANCE_HISTOGRAM_SQL),
         ("quarantine_bad_documents", documents.QUARANTINE_SQL),
+        ("home_away_splits", games.HOME_AWAY_SPLITS_SQL),
+        ("player_season_totals", games.PLAYER_SEASON_TOTALS_SQL),
     ],
 )
 def test_matches_cross_check_sql(spark, data_root, folder, name, sql):
