@@ -184,3 +184,21 @@ def test_merging_pulls_one_by_one_equals_all_at_once(spark, data_root):
     at_once = schedule.schedule_upsert_merge(feed)
     key = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
     assert key(stored) == key(at_once)
+
+
+def test_landed_json_feed_reads_like_the_table(spark, data_root, scratch):
+    import json
+
+    import pyarrow.parquet as pq
+
+    source = os.path.join(data_root, "odd")
+    rows = pq.read_table(landing.table_path(source, landing.SCHEDULE_FEED)).to_pylist()
+    folder = os.path.join(scratch, "schedule_json")
+    os.makedirs(folder)
+    for i, row in enumerate(rows):
+        document = {**row, "published_at": row["published_at"].isoformat()}
+        with open(os.path.join(folder, f"block-{i:03d}.json"), "w", encoding="utf-8") as handle:
+            json.dump(document, handle, indent=2, ensure_ascii=False)
+    from_json = landing.read_json_feed(spark, folder, landing.SCHEDULE_FEED_SCHEMA)
+    key = lambda df: sorted((tuple(r) for r in schedule.extract_schedule(df).collect()), key=repr)
+    assert key(from_json) == key(landing.read_schedule_feed(spark, source))
