@@ -75,3 +75,25 @@ def test_fetch_monitor_and_distinct_documents(spark, tiny_dir, landed, scratch):
     assert distinct.agg(F.sum("copies")).first()[0] == usable
     expected = docs.join(fetch_status(docs).filter("ok").select("doc_id"), "doc_id").select("gid", "body").distinct().count()
     assert distinct.count() == expected
+
+
+def test_fetch_monitor_matches_hourly_counts(spark, tiny_dir, landed, scratch):
+    import datetime as dt
+    from collections import defaultdict
+
+    got = {r["window_start"]: (r["fetches"], r["usable"], r["failed"], r["games"])
+           for r in streams.stream_fetch_monitor(spark, landed, os.path.join(scratch, "m")).collect()}
+    status = {r["doc_id"]: r["ok"] for r in fetch_status(landing.read_documents(spark, tiny_dir)).collect()}
+    rows = pq.read_table(landing.table_path(tiny_dir, landing.PBP_DOCUMENTS)).to_pylist()
+    hours = defaultdict(list)
+    for r in rows:
+        hours[r["fetched_at"].astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)].append(r)
+    expected = {
+        hour: (len(rs), sum(status[r["doc_id"]] for r in rs), sum(r["status"] != 200 for r in rs), len({r["gid"] for r in rs}))
+        for hour, rs in hours.items()
+    }
+    as_utc = {k.replace(tzinfo=dt.timezone.utc) if k.tzinfo is None else k: v for k, v in got.items()}
+    if spark.conf.get("spark.sql.session.timeZone") == "UTC":
+        assert as_utc == expected
+    else:
+        assert sorted(as_utc.values()) == sorted(expected.values())
