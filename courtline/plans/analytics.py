@@ -275,8 +275,17 @@ def shot_location_clusters(spark: SparkSession, landing_dir: str, k: int = 8) ->
     return models.shot_location_clusters(game_plays(spark, landing_dir), k)
 
 
+def _lineup_plays(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The narrow play columns on-court tracking reads, written once: the tracking reads them in several
+    branches, and a checkpoint keeps each branch from parsing the documents again."""
+    checkpoint_dir(spark)
+    return game_plays(spark, landing_dir).select(
+        "game_id", "season", "period_idx", "play_idx", "p", "cl", "etype", "opt1", "opid", "pid", "tid"
+    ).checkpoint(eager=True)
+
+
 def on_court_plus_minus(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return lineups.on_court_plus_minus(game_plays(spark, landing_dir))
+    return lineups.on_court_plus_minus(_lineup_plays(spark, landing_dir))
 
 
 def team_four_factors(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -284,4 +293,4 @@ def team_four_factors(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def player_game_minutes(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return lineups.player_game_minutes(game_plays(spark, landing_dir))
+    return lineups.player_game_minutes(_lineup_plays(spark, landing_dir))
