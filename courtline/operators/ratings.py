@@ -309,6 +309,9 @@ def similar_players(totals: DataFrame, min_games: int = 5, k: int = 5, block_siz
         (F.col("tpa") / F.col("games")).alias("tpa_pg"),
         (F.col("fta") / F.col("games")).alias("fta_pg"),
     )
+    # One row per player and season, read by the statistics and the standardisation: written once.
+    checkpoint_dir(totals.sparkSession)
+    eligible = eligible.checkpoint(eager=True)
     stats = eligible.groupBy("season").agg(
         F.count("*").alias("n"),
         *[F.avg(c).alias(f"{c}_mean") for c in SIMILARITY_FEATURES],
