@@ -163,12 +163,12 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(rows)))
 
 
-def encode_pieces(docs: DataFrame, model_path: str, rows_at_once: int = 256) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decoded: bool = True, rows_at_once: int = 256) -> DataFrame:
     """(doc_id, ids, offsets, decoded) for every row of ``docs``, from the whole text, without begin or end ids.
 
     ``offsets`` has one entry more than ``ids``: piece i stands for the UTF-8 bytes of the text from
     offsets[i] to offsets[i + 1]; the bytes of one character that were parted share it.  ``decoded`` is the
-    text the ids stand for.  A null text is as an empty one: no ids.  Repeated and null ids of documents are
+    text the ids stand for, null if ``decoded`` is false.  A null text is as an empty one: no ids.  Repeated and null ids of documents are
     kept as they are; other columns are not read.
     """
     with open(model_path, "rb") as file:
@@ -182,7 +182,7 @@ def encode_pieces(docs: DataFrame, model_path: str, rows_at_once: int = 256) ->
                 found = encoder.encode([text or "" for text in part.column("text").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), _lists([ids for ids, _ in found]), _lists([ends for _, ends in found]),
-                     pa.array([encoder.decode(ids) for ids, _ in found], pa.string())],
+                     pa.array([encoder.decode(ids) if decoded else None for ids, _ in found], pa.string())],
                     ["doc_id", "ids", "offsets", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
