@@ -22,71 +22,75 @@ from pyspark.sql import functions as F
 from courtline.llm import words
 from courtline.llm.tables import written
 
+#: Bytes that the longest context reaches back.
+REACH = 5
 CONTEXTS = 4
-SLOT_BITS = 18
-#: Slots of a context's table that are summed and moved together.
+SLOT_BITS = 20
+#: Slots of the table that are summed and moved together.
 CHUNK = 1 << 14
+#: Log odds are kept in so many parts of one, which lets the table of a model stay in a core's cache.
+PARTS = 8
 #: Bytes of text for which the weights follow on before they start anew.
 SEGMENT = 512
-RATE = 0.004
-SLICE_BYTES = 1 << 21
+RATE = 0.004 / PARTS**2
+SLICE_BYTES = 1 << 20
+#: Bytes whose bits are counted at a time.
+STEP = 1 << 14
 #: Words counted in a task before the counts are passed on.
 COUNTED = 1 << 22
 #: At most so many words can make up one in as many of all tokens; they are sent to all executors.
 COMMON = 1 << 22
 END = int(words.mix(np.array([0x656E64], dtype=np.uint64)).view(np.int64)[0])
 _SPREAD = np.uint32(0x9E3779B1)
+_SIGNS = np.array([1, -1], dtype=np.float32)
 
 
 def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts with a zero byte after each, and where each begins."""
-    return np.insert(data, offsets[1:], 0), offsets[:-1] + np.arange(len(offsets) - 1)
+    """The texts with zero bytes after each, as many as the longest context reaches back, and where each begins."""
+    return np.insert(data, np.repeat(offsets[1:], REACH), 0), offsets[:-1] + REACH * np.arange(len(offsets) - 1)
 
 
 def _contexts(stream: np.ndarray) -> np.ndarray:
-    """For each byte the hashes of its contexts; a context does not reach over a zero byte."""
-    last, whole = np.zeros_like(stream), np.zeros(len(stream), dtype=np.uint64)
-    out, open_ = np.empty((CONTEXTS, len(stream)), dtype=np.uint32), np.ones(len(stream), dtype=bool)
-    place = 0
-    for back in range(1, 6):
-        last[:] = 0
-        last[back:] = stream[:-back]
-        open_ &= last != 0
-        whole = whole * np.uint64(0x9E3779B97F4A7C15) + np.where(open_, last, 0).astype(np.uint64) + np.uint64(1)
-        if back in (2, 3, 5):
-            out[place] = words.mix(whole) >> np.uint64(32)
-            place += 1
+    """For each byte the hashes of its contexts."""
+    back = np.concatenate([np.zeros(REACH, np.uint8), stream]).astype(np.uint32)
+    one, two, three, four, five = (back[REACH - i : len(back) - i] for i in range(1, REACH + 1))
+    pair = one | two << np.uint32(8)
+    most = pair | three << np.uint32(16) | four << np.uint32(24)
     sums, down = words.running_sums(stream)
-    inside = words.NOT_SPACE[stream] & (stream != 0)
     at = np.arange(len(stream))
-    begin = np.maximum.accumulate(np.where(np.concatenate([[False], inside[:-1]]), 0, at))
-    out[place] = words.hash_runs(sums, down, begin, at) >> np.uint64(32)
+    outside = np.concatenate([[True], ~(words.NOT_SPACE[stream[:-1]] & (stream[:-1] != 0))])
+    begin = np.maximum.accumulate(np.where(outside, at, 0))
+    word = ((sums[at] - sums[begin]) * down[begin] >> np.uint64(17)).astype(np.uint32)
+    seeds = (pair + np.uint32(1 << 16), (most & np.uint32(0xFFFFFF)) + np.uint32(1 << 24), most * np.uint32(0x27D4EB2F) + five, word + np.uint32(77))
+    out = np.stack(seeds) * _SPREAD
+    out ^= out >> np.uint32(15)
+    out *= np.uint32(0x85EBCA6B)
     return out
 
 
 def _slots(contexts: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Places in the joined tables for contexts together with the bits known so far."""
-    mixed = (contexts ^ (known * _SPREAD)) * np.uint32(0x85EBCA6B)
-    return (mixed >> np.uint32(32 - SLOT_BITS)) + (np.arange(CONTEXTS, dtype=np.uint32) << np.uint32(SLOT_BITS))[:, None]
+    """Places in the table for contexts together with the bits known so far."""
+    return ((contexts ^ known * _SPREAD) >> np.uint32(32 - SLOT_BITS)).astype(np.intp)
 
 
 def learn(training: DataFrame) -> np.ndarray:
-    """Log odds of a one for each context's slots, from every text of ``training``.
+    """Log odds of a one for each slot, from every text of ``training``.
 
-    Each task sums its texts into tables of a fixed size; these are added up on the executors, piece by piece.
+    All contexts share one table of a fixed size.  Each task sums its texts into tables of a fixed size; these are added up on the executors, piece by piece.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for _, data, offsets in words.slices(batch.column("text"), SLICE_BYTES):
-                total = np.zeros(CONTEXTS << SLOT_BITS + 1, dtype=np.uint32) if total is None else total
+                total = np.zeros(2 << SLOT_BITS, dtype=np.uint32) if total is None else total
                 stream = _stream(data, offsets)[0]
-                contexts, known = _contexts(stream), np.ones(len(stream), dtype=np.uint32)
-                for bit in range(7, -1, -1):
-                    one = (stream >> bit & 1).astype(np.uint32)
-                    total += np.bincount(((_slots(contexts, known) << np.uint32(1)) | one).ravel(), minlength=len(total)).astype(np.uint32)
-                    known = known << np.uint32(1) | one
+                contexts = _contexts(stream)
+                for at in range(0, len(stream), STEP):
+                    byte, own = stream[at : at + STEP].astype(np.uint32), contexts[:, at : at + STEP]
+                    for bit in range(7, -1, -1):
+                        known = (byte | np.uint32(256)) >> np.uint32(bit)
+                        np.add.at(total, (_slots(own, known >> np.uint32(1)) * 2 + (known & np.uint32(1))).ravel(), np.uint32(1))
         if total is not None:
             parts, pack = total.reshape(-1, 2 * CHUNK), zstandard.ZstdCompressor(level=1)
             some = np.flatnonzero(parts.any(axis=1))
@@ -99,13 +103,13 @@ def learn(training: DataFrame) -> np.ndarray:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
                 own = np.frombuffer(unpack.decompress(counts.as_py()), dtype=np.uint32)
                 totals[part] = totals.get(part, 0) + own.astype(np.uint64)
-        odds = [np.log((t[1::2] + 0.4) / (t[::2] + 0.4)).astype(np.float32).tobytes() for t in totals.values()]
+        odds = [np.clip(np.rint(PARTS * np.log((t[1::2] + 0.4) / (t[::2] + 0.4))), -127, 127).astype(np.int8).tobytes() for t in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(odds, pa.binary())], ["part", "odds"])
 
     counted = training.select("text").mapInArrow(count, "part int, counts binary")
-    model = np.zeros((CONTEXTS << SLOT_BITS) // CHUNK * CHUNK, dtype=np.float32).reshape(-1, CHUNK)
+    model = np.zeros(1 << SLOT_BITS, dtype=np.int8).reshape(-1, CHUNK)
     for part, odds in counted.repartition("part").mapInArrow(add, "part int, odds binary").collect():
-        model[part] = np.frombuffer(odds, dtype=np.float32)
+        model[part] = np.frombuffer(odds, dtype=np.int8)
     return model.ravel()
 
 
@@ -116,7 +120,7 @@ def costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, start: np.nd
     longest first, so that those that have ended are left out at no cost.
     """
     stream, begins = _stream(data, offsets)
-    sizes = np.diff(np.append(begins, len(stream)))
+    sizes = np.diff(offsets) + 1
     counts = -(-sizes // SEGMENT)
     text = np.repeat(np.arange(len(sizes)), counts)
     within = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * SEGMENT
@@ -124,21 +128,23 @@ def costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, start: np.nd
     order = np.argsort(-length, kind="stable")
     at, length, text = at[order], length[order], text[order]
     contexts = _contexts(stream)
+    short = -length
     weights = np.repeat(start[:, :, None].astype(np.float32), len(at), axis=2)
     cost = np.zeros(len(at))
     for step in range(int(length.max(initial=0))):
-        n = int(np.searchsorted(-length, -step, side="left"))
+        n = int(np.searchsorted(short, -step, side="left"))
         places = at[:n] + step
-        byte, own = stream[places], contexts[:, places]
+        byte, own = stream[places], contexts.take(places, axis=1)
         known, spent = np.ones(n, dtype=np.uint32), np.zeros(n, dtype=np.float32)
         for bit in range(7, -1, -1):
             one = (byte >> bit & 1).astype(np.uint32)
-            odds = model[_slots(own, known)]
+            odds = model.take(_slots(own, known)).astype(np.float32)
             weight = weights[bit, :, :n]
-            sign = one.astype(np.float32) * 2 - 1
-            wrong = np.exp(np.clip(-sign * (weight * odds).sum(axis=0), -20, 20))
+            sign = _SIGNS.take(one)
+            wrong = np.exp(np.minimum(sign * np.einsum("ij,ij->j", weight, odds), np.float32(20)))
             spent += np.log1p(wrong)
-            weight += odds * (np.float32(RATE) * sign * wrong / (1 + wrong))
+            odds *= wrong / (wrong + np.float32(1)) * (sign * np.float32(-RATE))
+            weight += odds
             known = known << np.uint32(1) | one
         cost[:n] += spent
     return np.bincount(text, cost, minlength=len(sizes)), weights.mean(axis=2) if len(at) else start
@@ -152,7 +158,7 @@ def first_weights(training: DataFrame, model: np.ndarray, documents: int = 300,
     ids = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     rows = training.filter(F.col("doc_id").isin([row[0] for row in ids.collect()])).select(
         F.substring("text", 1, chars)).limit(2 * documents).collect()
-    start = np.full((8, CONTEXTS), 0.3, dtype=np.float32)
+    start = np.full((8, CONTEXTS), 0.3 / PARTS, dtype=np.float32)
     for _ in range(4):
         for _, data, offsets in words.slices(pa.array([row[0] for row in rows], pa.string()), SLICE_BYTES):
             start = costs(data, offsets, model, start)[1]
