@@ -23,7 +23,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Stretches remembered in a worker before it starts anew; about 200 bytes each.
-MEMORY = 700_000
+MEMORY = 200_000
 
 
 class CharacterMap:
@@ -151,7 +151,7 @@ _encoders: dict[bytes, PieceEncoder] = {}
 
 
 def _encoder(model: bytes) -> PieceEncoder:
-    """The worker's encoder, kept from task to task with the stretches it knows."""
+    """The worker's encoder, which takes a while to make and so is kept from task to task."""
     if model not in _encoders:
         _encoders.clear()
         _encoders[model] = PieceEncoder(model)
@@ -184,6 +184,7 @@ def encode_pieces(docs: DataFrame, model_path: str, decoded: bool = True, rows_a
                     [part.column("doc_id"), _lists([ids for ids, _ in found]), _lists([ends for _, ends in found]),
                      pa.array([encoder.decode(ids) if decoded else None for ids, _ in found], pa.string())],
                     ["doc_id", "ids", "offsets", "decoded"])
+        encoder.known.clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -29,7 +29,7 @@ from courtline.session import work_dir
 
 NO_ID = np.iinfo(np.int64).min
 #: Words remembered in a worker before it starts anew; about 200 bytes each.
-MEMORY = 700_000
+MEMORY = 500_000
 
 
 class WordTokenizer:
