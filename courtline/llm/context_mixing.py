@@ -33,7 +33,7 @@ PARTS = 8
 #: Bytes of text for which the weights follow on before they start anew.
 SEGMENT = 512
 RATE = 0.004 / PARTS**2
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
 #: Bytes whose bits are counted at a time.
 STEP = 1 << 14
 #: Words counted in a task before the counts are passed on.
@@ -70,7 +70,7 @@ def _contexts(stream: np.ndarray) -> np.ndarray:
 
 def _slots(contexts: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Places in the table for contexts together with the bits known so far."""
-    return ((contexts ^ known * _SPREAD) >> np.uint32(32 - SLOT_BITS)).astype(np.intp)
+    return (contexts ^ known * _SPREAD) >> np.uint32(32 - SLOT_BITS)
 
 
 def learn(training: DataFrame) -> np.ndarray:
@@ -90,7 +90,10 @@ def learn(training: DataFrame) -> np.ndarray:
                     byte, own = stream[at : at + STEP].astype(np.uint32), contexts[:, at : at + STEP]
                     for bit in range(7, -1, -1):
                         known = (byte | np.uint32(256)) >> np.uint32(bit)
-                        np.add.at(total, (_slots(own, known >> np.uint32(1)) * 2 + (known & np.uint32(1))).ravel(), np.uint32(1))
+                        slots = _slots(own, known >> np.uint32(1))
+                        slots <<= np.uint32(1)
+                        slots |= known & np.uint32(1)
+                        np.add.at(total, slots.ravel().astype(np.intp), np.uint32(1))
         if total is not None:
             parts, pack = total.reshape(-1, 2 * CHUNK), zstandard.ZstdCompressor(level=1)
             some = np.flatnonzero(parts.any(axis=1))
@@ -134,19 +137,23 @@ def costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, start: np.nd
     for step in range(int(length.max(initial=0))):
         n = int(np.searchsorted(short, -step, side="left"))
         places = at[:n] + step
-        byte, own = stream[places], contexts.take(places, axis=1)
-        known, spent = np.ones(n, dtype=np.uint32), np.zeros(n, dtype=np.float32)
+        byte, own = stream[places].astype(np.uint32) | np.uint32(256), contexts.take(places, axis=1)
         for bit in range(7, -1, -1):
-            one = (byte >> bit & 1).astype(np.uint32)
-            odds = model.take(_slots(own, known)).astype(np.float32)
+            known = byte >> np.uint32(bit)
+            odds = model.take(_slots(own, known >> np.uint32(1)).astype(np.intp)).astype(np.float32)
             weight = weights[bit, :, :n]
-            sign = _SIGNS.take(one)
+            sign = _SIGNS.take(known & np.uint32(1))
             wrong = np.exp(np.minimum(sign * np.einsum("ij,ij->j", weight, odds), np.float32(20)))
-            spent += np.log1p(wrong)
-            odds *= wrong / (wrong + np.float32(1)) * (sign * np.float32(-RATE))
+            # The cost is the logarithm of all factors; four of them at most stay within single precision.
+            factor = wrong + np.float32(1)
+            factors = factor if bit in (7, 3) else factors * factor
+            if bit in (4, 0):
+                cost[:n] += np.log(factors)
+            wrong /= factor
+            wrong *= sign
+            wrong *= np.float32(-RATE)
+            odds *= wrong
             weight += odds
-            known = known << np.uint32(1) | one
-        cost[:n] += spent
     return np.bincount(text, cost, minlength=len(sizes)), weights.mean(axis=2) if len(at) else start
 
 
