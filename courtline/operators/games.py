@@ -144,9 +144,9 @@ def back_to_back_splits(scores: DataFrame) -> DataFrame:
     ).withColumn("win_pct", shots.ratio(F.col("wins"), F.col("games")))
 
 
-def period_scoring_splits(plays: DataFrame, periods: DataFrame, scores: DataFrame) -> DataFrame:
+def period_scoring_splits(plays: DataFrame, periods: DataFrame, scheduled: DataFrame) -> DataFrame:
     """Points of the home and the visitor team in every listed period of every game (0 when none)."""
-    teams = scores.select("game_id", "home_team_id", "visitor_team_id")
+    teams = scheduled.select("game_id", "home_team_id", "visitor_team_id")
     slots = (
         periods.select("game_id", F.col("p").alias("period"))
         .distinct()

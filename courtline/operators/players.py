@@ -43,7 +43,7 @@ def player_game_box_scores(plays: DataFrame) -> DataFrame:
         (etype == 6).cast("int").alias("pf"),
     )
     assist = F.struct(
-        F.col("opid").cast("bigint").alias("player_id"),
+        F.col("opid").try_cast("bigint").alias("player_id"),
         F.lit(None).cast("bigint").alias("team_id"),
         F.lit(0).alias("own"),
         F.lit(None).cast("int").alias("pts"),
@@ -97,7 +97,7 @@ def _top_per_season(df: DataFrame, order, k: int) -> DataFrame:
 def season_names(player_feed: DataFrame) -> DataFrame:
     """Per person and season, the full name of the latest-published feed record."""
     named = player_feed.select(
-        F.col("person_id").cast("bigint").alias("player_id"),
+        F.col("person_id").try_cast("bigint").alias("player_id"),
         "season",
         "published_at",
         full_name(F.col("first_name"), F.col("last_name")).alias("full_name"),
@@ -209,10 +209,10 @@ def team_shooting_by_month(plays: DataFrame) -> DataFrame:
 
 def assist_pairs(plays: DataFrame) -> DataFrame:
     made = plays.filter(
-        (F.col("etype") == 1) & (F.col("pid") != 0) & F.col("opid").rlike(r"^[0-9]+$")
+        (F.col("etype") == 1) & (F.col("pid") != 0) & F.col("opid").rlike(r"^[0-9]+$") & F.col("opid").try_cast("bigint").isNotNull()
     )
     return made.groupBy(
-        "season", F.col("opid").cast("bigint").alias("passer_id"), F.col("pid").alias("scorer_id")
+        "season", F.col("opid").try_cast("bigint").alias("passer_id"), F.col("pid").alias("scorer_id")
     ).agg(F.count("*").alias("assists"), F.sum("opt1").cast("bigint").alias("points"))
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.operators.components import connected_components
 from courtline.operators.games import is_regular_season
 from courtline.session import checkpoint_dir
 
@@ -65,7 +66,7 @@ def team_elo_ratings(scores: DataFrame, initial: float = 1500.0, k_factor: float
     ordered pass per partition replays them; the pass holds one rating per team, not the games.
     """
     games = scores.filter(
-        F.col("home_score").isNotNull() & F.col("visitor_score").isNotNull()
+        F.col("season").isNotNull() & F.col("home_score").isNotNull() & F.col("visitor_score").isNotNull()
         & (F.col("home_score") != F.col("visitor_score"))
     ).select(
         "season", "game_date", "game_id", "home_team_id", "visitor_team_id",
@@ -116,6 +117,8 @@ def _bradley_terry_fit(max_iter: int, tol: float):
                 s = new
                 if done:
                     break
+            else:
+                raise RuntimeError(f"the strengths of season {season} did not settle in {max_iter} steps")
             log_s = np.log(s) - np.mean(np.log(s))
         return pd.DataFrame(
             {
@@ -137,7 +140,7 @@ def bradley_terry_strength(scores: DataFrame, max_iter: int = 100000, tol: float
     is then fitted with the minorise-maximise iteration.  The maximum exists only when the season's
     win graph is strongly connected; otherwise every strength of that season is null.
     """
-    decided = scores.filter(is_regular_season(F.col("game_id")) & F.col("winner_team_id").isNotNull())
+    decided = scores.filter(is_regular_season(F.col("game_id")) & F.col("winner_team_id").isNotNull() & F.col("season").isNotNull())
     loser = F.when(F.col("winner_team_id") == F.col("home_team_id"), F.col("visitor_team_id")).otherwise(
         F.col("home_team_id")
     )
@@ -206,8 +209,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
         ).first()[0]
         previous = current
         if change is None or change < tol:
-            break
-    return previous
+            return previous
+    raise RuntimeError(f"the ranks did not settle in {max_iter} steps")
 
 
 def assist_network_pagerank(pairs: DataFrame) -> DataFrame:
@@ -226,29 +229,13 @@ def assist_network_pagerank(pairs: DataFrame) -> DataFrame:
 # --- connected components ---------------------------------------------------------------------------
 
 
-def connected_components(memberships: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Components of players linked through shared groups, by min-label propagation.
+def shared_group_components(memberships: DataFrame) -> DataFrame:
+    """(node, component) of nodes linked through shared groups; ``memberships`` has (node, group).
 
-    ``memberships`` has (node, group): two nodes are linked when they share a group.  Labels alternate
-    between groups (minimum label of their members) and nodes (minimum label of their groups), so no
-    pair of members is ever materialised.  Stops when no label changes.
+    Each member is linked to the smallest node of its group, so no pairs of members are made.
     """
-    checkpoint_dir(memberships.sparkSession)
-    members = memberships.select("node", "group").distinct().checkpoint(eager=True)
-    labels = members.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        group_label = members.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        proposed = members.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("candidate"))
-        new = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("candidate"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    least = memberships.groupBy("group").agg(F.min("node").alias("b"))
+    return connected_components(memberships.join(least, "group").select(F.col("node").alias("a"), "b"))
 
 
 def teammate_components(plays: DataFrame) -> DataFrame:
@@ -257,7 +244,7 @@ def teammate_components(plays: DataFrame) -> DataFrame:
     memberships = plays.filter((F.col("pid") != 0) & (F.col("tid") != 0)).select(
         F.col("pid").alias("node"), F.struct("game_id", "tid").alias("group")
     )
-    labels = connected_components(memberships)
+    labels = shared_group_components(memberships).withColumnRenamed("component", "label")
     all_labels = players.join(labels, "node", "left").select(
         F.col("node").alias("player_id"), F.coalesce(F.col("label"), F.col("node")).alias("component_id")
     )

@@ -56,9 +56,9 @@ def back_to_back_splits(spark: SparkSession, landing_dir: str) -> DataFrame:
 def period_scoring_splits(spark: SparkSession, landing_dir: str) -> DataFrame:
     feed = landing.read_schedule_feed(spark, landing_dir)
     finals = _final_documents(spark, landing_dir, feed)
-    plays = attach_game_context(finals, schedule.schedule_upsert_merge(feed))
+    merged = schedule.schedule_upsert_merge(feed)
     periods = document_periods(finals).withColumnRenamed("gid", "game_id")
-    return games.period_scoring_splits(plays, periods, games.final_scores(plays))
+    return games.period_scoring_splits(attach_game_context(finals, merged), periods, merged)
 
 
 def lead_changes_per_game(spark: SparkSession, landing_dir: str) -> DataFrame:

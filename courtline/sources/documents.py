@@ -77,12 +77,15 @@ def _typed_periods(raw_pd: Column) -> Column:
 
 
 def parse_body(body: Column, schema: T.StructType | None = None) -> Column:
-    """Parse body text with the raw document schema (corrupt text goes to ``_corrupt_record``)."""
-    return F.from_json(
-        body,
-        schema or RAW_BODY_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
-    )
+    """Parse body text with the raw document schema (corrupt text goes to ``_corrupt_record``).
+
+    The body is read as the one member of an object, so that text after the document makes it corrupt.
+    """
+    fields = schema or RAW_BODY_SCHEMA
+    outer = T.StructType([T.StructField("document", T.StructType(fields.fields[:-1])), fields.fields[-1]])
+    parsed = F.from_json(F.concat(F.lit('{"document":'), body, F.lit("}")), outer, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
+    return F.struct(parsed["document"]["g"].alias("g"), parsed["_corrupt_record"].alias("_corrupt_record"))
 
 
 def _evaluate_once(*columns: Column) -> Column:
@@ -113,8 +116,8 @@ def spread_for_parsing(documents: DataFrame) -> DataFrame:
     return documents.repartition(parallelism, "doc_id")
 
 
-# Only what decides usability: the text code and the shape of the period list.  Parsing still
-# checks the syntax of the whole body, so usability is the same as with the full schema.
+# Only what decides usability: the text code and the shape of the lists of periods and plays.  Parsing
+# still checks the syntax of the whole body, so usability is the same as with the full schema.
 STATUS_BODY_SCHEMA = T.StructType(
     [
         T.StructField(
@@ -122,7 +125,8 @@ STATUS_BODY_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("gcode", _TEXT),
-                    T.StructField("pd", T.ArrayType(T.StructType([T.StructField("p", _TEXT)]))),
+                    T.StructField("pd", T.ArrayType(T.StructType(
+                        [T.StructField("p", _TEXT), T.StructField("pla", T.ArrayType(T.StructType([T.StructField("evt", _TEXT)])))]))),
                 ]
             ),
         ),
@@ -141,6 +145,7 @@ def _classified(documents: DataFrame, schema: T.StructType, keep: tuple[str, ...
     readable = (
         F.col("_j._corrupt_record").isNull()
         & F.col("_j.g.gcode").isNotNull()
+        & F.col("body").rlike(r'"gcode"\s*:\s*"')  # leaves are read as text, so a number must be told apart here
         & F.col("_j.g.pd").isNotNull()
     )
     reason = (

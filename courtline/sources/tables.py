@@ -1,58 +1,90 @@
 """Versioned Parquet tables.
 
-A full refresh writes a complete new ``version=N`` partition next to the previous ones and readers take
-the highest committed version, so a failed refresh leaves the previous table readable.  Daily loads
-replace single date partitions inside the current version with dynamic partition overwrite.
+A full refresh writes a complete new version in a folder of its own and only then lists it under ``_versions``.
+Readers take the latest listed version, so a failed or half-done refresh leaves the previous one readable, and a
+refresh without rows leaves an empty table.  Daily loads replace single partitions inside the current version.
+A table keeps the partition columns of its first version.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-VERSION = "version"
 
+class Version(NamedTuple):
+    """A listed version of a table."""
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of the table at ``path``; None when nothing was written yet."""
+    number: int
+    folder: str
+    schema: T.StructType
+    partition_by: tuple[str, ...]
+
+
+def latest(spark: SparkSession, path: str) -> Version | None:
+    """The latest listed version of the table at ``path``; None when nothing was written yet."""
     try:
-        row = spark.read.parquet(path).select(F.max(VERSION).alias("v")).first()
+        row = spark.read.parquet(f"{path}/_versions").orderBy(F.desc("number")).first()
     except AnalysisException:
         return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    if row is None:
+        return None
+    return Version(row["number"], row["folder"], T.StructType.fromJson(json.loads(row["schema"])), tuple(row["partition_by"]))
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    version = latest(spark, path)
+    return None if version is None else version.number
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of the current version (partition pruning reads only that version's files)."""
-    version = current_version(spark, path)
+    """The rows of the current version."""
+    version = latest(spark, path)
     if version is None:
         return None
-    return spark.read.parquet(path).filter(F.col(VERSION) == version).drop(VERSION)
+    return spark.read.schema(version.schema).parquet(f"{path}/{version.folder}").select(version.schema.fieldNames())
+
+
+def _list(spark: SparkSession, path: str, version: Version) -> None:
+    row = (version.number, version.folder, version.schema.json(), list(version.partition_by))
+    listed = spark.createDataFrame([row], "number int, folder string, schema string, partition_by array<string>")
+    listed.coalesce(1).write.mode("append").parquet(f"{path}/_versions")
+
+
+def _next(df: DataFrame, before: Version | None, partition_by: tuple[str, ...]) -> Version:
+    if before is not None and before.partition_by != partition_by:
+        raise ValueError(f"the table is partitioned by {before.partition_by}, not by {partition_by}")
+    nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema])
+    number = 1 if before is None else before.number + 1
+    return Version(number, f"version-{number}-{uuid.uuid4().hex}", nullable, partition_by)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` as a new version of the table and return the version number."""
     spark = df.sparkSession
-    version = (current_version(spark, path) or 0) + 1
-    (
-        df.withColumn(VERSION, F.lit(version))
-        .write.mode("append")
-        .partitionBy(VERSION, *partition_by)
-        .parquet(path)
-    )
-    return version
+    version = _next(df, latest(spark, path), partition_by)
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{version.folder}")
+    _list(spark, path, version)
+    return version.number
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> int:
     """Overwrite only the partitions of the current version that ``df`` holds rows for."""
     spark = df.sparkSession
-    version = current_version(spark, path) or 1
+    before = latest(spark, path)
+    if before is None:
+        return replace_table(df, path, partition_by)
+    _next(df, before, partition_by)
     (
-        df.withColumn(VERSION, F.lit(version))
-        .write.mode("overwrite")
+        df.select(before.schema.fieldNames()).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(VERSION, *partition_by)
-        .parquet(path)
+        .partitionBy(*partition_by)
+        .parquet(f"{path}/{before.folder}")
     )
-    return version
+    return before.number

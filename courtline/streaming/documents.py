@@ -21,8 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from courtline.functions.dates import game_code_date
-
 from courtline.session import checkpoint_dir, work_dir
 from courtline.sources import landing, tables
 from courtline.sources.documents import fetch_status, parse_documents
@@ -74,6 +72,12 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order: list[str], parti
         tables.replace_table(merged, path)
 
 
+def _stored(spark: SparkSession, path: str, result: DataFrame) -> DataFrame:
+    """The stored result of a job, without rows when no fetch has led to any."""
+    stored = tables.read_current(spark, path)
+    return spark.createDataFrame([], result.schema) if stored is None else stored
+
+
 # --- per-fetch summaries ----------------------------------------------------------------------------
 
 
@@ -83,7 +87,7 @@ def _flat_plays(periods: Column) -> Column:
         F.transform(
             periods,
             lambda period, i: F.transform(
-                period["pla"],
+                F.coalesce(period["pla"], F.array()),
                 lambda play, j: F.struct(
                     play["evt"].alias("evt"), i.alias("period_idx"), j.alias("play_idx"),
                     period["p"].alias("p"), play["etype"].alias("etype"), play["hs"].alias("hs"),
@@ -105,7 +109,7 @@ def fetch_summaries(stream: DataFrame) -> DataFrame:
         "gcode",
         F.array_max(F.transform("periods", lambda p: p["p"])).alias("period"),
         F.array_max(plays).alias("top_evt_play"),
-        F.element_at(plays, -1).alias("last_play"),
+        F.try_element_at(plays, F.lit(-1)).alias("last_play"),
     )
 
 
@@ -136,13 +140,19 @@ def live_scoreboard_stream(spark: SparkSession, landing_dir: str, warehouse_dir:
         lambda batch, _id: upsert(batch, path, ["game_id"], ["as_of", "doc_id", "updates"])
     )
     _run(writer, f"{root}/checkpoints/scoreboard")
-    return tables.read_current(spark, path).drop("doc_id")
+    return _stored(spark, path, board).drop("doc_id")
 
 
+#: Parts of the play table; a game stays in its part, whatever its code says later on.
+PLAY_BUCKETS = 64
 PLAY_TABLE_COLUMNS = ["game_id", "game_code", "period", "evt", "clock", "description", "etype", "opt1",
                       "player_id", "team_id", "hs", "vs", "doc_id"]
 
 
+PLAY_TABLE_SCHEMA = ("game_id string, game_code string, period int, evt int, clock string, description string, etype int, "
+                     "opt1 int, player_id bigint, team_id bigint, hs int, vs int, doc_id bigint")
+
+
 def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert plays by (game, event number) as documents stream in; later fetches correct earlier ones.
 
@@ -172,13 +182,16 @@ def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
             F.col("pl.evt").alias("evt"), F.col("pl.cl").alias("clock"), F.col("pl.de").alias("description"),
             F.col("pl.etype").alias("etype"), F.col("pl.opt1").alias("opt1"), F.col("pl.pid").alias("player_id"),
             F.col("pl.tid").alias("team_id"), F.col("pl.hs").alias("hs"), F.col("pl.vs").alias("vs"), "doc_id",
-            "fetched_at", "period_idx", "play_idx", game_code_date(F.col("gcode")).alias("game_date"),
+            "fetched_at", "period_idx", "play_idx", F.pmod(F.xxhash64("gid"), F.lit(PLAY_BUCKETS)).cast("int").alias("bucket"),
         )
-        upsert(rows, plays_path, ["game_id", "evt"], ["fetched_at", "doc_id", "period_idx", "play_idx"], "game_date")
+        upsert(rows, plays_path, ["game_id", "evt"], ["fetched_at", "doc_id", "period_idx", "play_idx"], "bucket")
 
     writer = read_document_stream(spark, landing_dir).writeStream.foreachBatch(merge_batch)
     _run(writer, f"{root}/checkpoints/plays")
-    return tables.read_current(spark, plays_path).select(*PLAY_TABLE_COLUMNS)
+    stored = tables.read_current(spark, plays_path)
+    if stored is None:
+        return spark.createDataFrame([], PLAY_TABLE_SCHEMA)
+    return stored.select(*PLAY_TABLE_COLUMNS)
 
 
 def stream_game_completion(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -247,7 +260,7 @@ def stream_fetch_monitor(spark: SparkSession, landing_dir: str, warehouse_dir: s
         lambda batch, _id: upsert(batch, path, ["window_start"], ["fetches"])
     )
     _run(writer, f"{root}/checkpoints/hourly")
-    return tables.read_current(spark, path)
+    return _stored(spark, path, hourly)
 
 
 def stream_distinct_documents(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -270,7 +283,7 @@ def stream_distinct_documents(spark: SparkSession, landing_dir: str, warehouse_d
         lambda batch, _id: upsert(batch, path, ["game_id", "digest"], ["copies"])
     )
     _run(writer, f"{root}/checkpoints/distinct")
-    return tables.read_current(spark, path).select("doc_id", "game_id", "fetched_at", "copies")
+    return _stored(spark, path, distinct).select("doc_id", "game_id", "fetched_at", "copies")
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
