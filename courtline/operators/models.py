@@ -24,14 +24,15 @@ TEST_SEASON = 2024
 PERIOD_SECONDS = 720
 
 
+#: Words that name kinds of shots; every other word before ': Made' or ': Missed' belongs to the shooter's name.
+KIND_WORDS = ["3pt", "alley", "back", "bank", "cutting", "driving", "dunk", "fadeaway", "finger", "floating", "hook", "jump", "layup",
+              "oop", "pullup", "putback", "reverse", "roll", "running", "shot", "step", "tip", "turnaround"]
+
+
 def _kind_words(description):
-    """Lower-case words of the shot kind: the text before ': Made' / ': Missed', without the score
-    prefix in brackets and the shooter's name (the first word)."""
+    """Lower-case words of the shot kind, without the score prefix in brackets and the whole name of the shooter."""
     kind = F.regexp_extract(description, r"^(?:\[[^\]]*\]\s*)?(.*?):\s*(?:Made|Missed)", 1)
-    words = F.split(F.lower(F.trim(kind)), r"\s+")
-    return F.when(F.size(words) > 1, F.slice(words, F.lit(2), F.size(words) - 1)).otherwise(
-        F.array().cast("array<string>")
-    )
+    return F.coalesce(F.filter(F.split(F.lower(kind), r"\s+"), lambda word: word.isin(KIND_WORDS)), F.array().cast("array<string>"))
 
 
 def shot_features(plays: DataFrame) -> DataFrame:

@@ -190,7 +190,10 @@ def player_name_lookup(player_feed: DataFrame, query: str) -> DataFrame:
     latest = latest_records(player_feed).select(
         "person_id", "season", normalize_name(full_name(F.col("first_name"), F.col("last_name"))).alias("full_name")
     )
-    return latest.filter(F.col("full_name").contains(normalize_query(query))).select("person_id", "full_name", "season")
+    wanted = normalize_query(query)
+    # A person without a name is found by an empty query only.
+    found = F.col("full_name").contains(wanted) if wanted else F.lit(True)
+    return latest.filter(found).select("person_id", "full_name", "season")
 
 
 # Cross-check SQL (DuckDB dialect) over the landing tables registered as views; tests compare the

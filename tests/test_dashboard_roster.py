@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -127,3 +128,19 @@ def test_name_lookup_normalises(spark):
     assert [r["person_id"] for r in roster.player_name_lookup(feed, "  MÜLLER strasse ").collect()] == ["1"]
     assert sorted(r["person_id"] for r in roster.player_name_lookup(feed, "").collect()) == ["1", "2"]
     assert roster.player_name_lookup(feed, "jose").count() == 0
+
+
+def test_an_empty_name_query_finds_people_without_a_name(spark, data_root):
+    from courtline.sources import landing
+
+    feed = landing.read_player_feed(spark, os.path.join(data_root, "odd"))
+    people = feed.filter("person_id is not null").select("person_id").distinct().count()
+    assert roster.player_name_lookup(feed, " ").count() == people
+
+
+def test_shot_kind_words_hold_no_part_of_a_name(spark):
+    from courtline.operators.models import _kind_words
+
+    # Made-up descriptions.
+    rows = spark.createDataFrame([("[AAA 2-0] la Joino Jr. Step Back Jump Shot: Made (2 PTS)",), ("[AAA] Kaoux 3pt Shot: Missed",), (None,)], "de string")
+    assert [r[0] for r in rows.select(_kind_words(rows.de)).collect()] == [["step", "back", "jump", "shot"], ["3pt", "shot"], []]
