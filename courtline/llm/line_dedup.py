@@ -35,9 +35,9 @@ class Lines:
         self.data, (self.sums, self.down) = data, words.running_sums(data)
         breaks = np.flatnonzero(data == 0x0A)
         starts = np.concatenate([offsets[:-1], breaks + 1])
-        order = np.argsort(starts, kind="stable")
-        starts = starts[order]
-        text = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, side="right") - 1])[order]
+        text = np.concatenate([np.arange(len(offsets) - 1), np.searchsorted(offsets, breaks, side="right") - 1])
+        order = np.lexsort((starts, text))  # the end of a text and the begin of the next are one place
+        starts, text = starts[order], text[order]
         ends = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, starts)], offsets[text + 1])
         number = np.arange(len(text)) - np.searchsorted(text, text)
         solid = np.append(np.flatnonzero(words.NOT_SPACE[data]), len(data))
