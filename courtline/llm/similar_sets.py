@@ -23,8 +23,8 @@ from courtline.llm.words import mix
 from courtline.operators.components import connected_components
 
 SKETCH_BITS = 256
-#: How far below the wanted similarity a sketch may estimate it; over four standard deviations for 120 samples.
-SLACK = 0.15
+#: How far below the wanted similarity the samples may estimate it, in standard deviations.
+SLACK = 4.5
 
 Similar = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -121,7 +121,7 @@ def loose_groups(sets: DataFrame, similarity: float, samples: int, block_rows: i
 
     A node may have several rows, which are equal.
     """
-    limit = most_bits(similarity - SLACK, samples)
+    limit = most_bits(similarity - SLACK * math.sqrt(similarity * (1 - similarity) / samples), samples)
     keys = sets.select("node", F.explode("keys").alias("group")).repartition("group").dropDuplicates(["group", "node"])
     crowded = keys.withColumn("size", F.count("*").over(Window.partitionBy("group"))).filter(F.col("size") > 1)
 
