@@ -12,7 +12,6 @@ import base64
 import gzip
 import hashlib
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -38,7 +37,7 @@ class Page(HTMLParser):
         self.hidden, self.in_title, self.title, self.links, self.parts = "", False, "", [], []
         self.feed(html)
         self.close()
-        lines = (re.sub(r"[^\S\n]+", " ", line).strip() for line in "".join(self.parts).split("\n"))
+        lines = (" ".join(line.split()) for line in "".join(self.parts).split("\n"))
         self.text = "\n".join(line for line in lines if line)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
