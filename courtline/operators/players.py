@@ -207,13 +207,45 @@ def team_shooting_by_month(plays: DataFrame) -> DataFrame:
     )
 
 
+def _assisted_shots(plays: DataFrame) -> DataFrame:
+    """Made shots with a scorer and a passer, as passer_id and scorer_id."""
+    passer = F.when(F.col("opid").rlike(r"^[0-9]+$"), F.col("opid").try_cast("bigint"))
+    return plays.filter((F.col("etype") == 1) & (F.col("pid") != 0) & passer.isNotNull()).withColumns(
+        {"passer_id": passer, "scorer_id": F.col("pid")}
+    )
+
+
 def assist_pairs(plays: DataFrame) -> DataFrame:
-    made = plays.filter(
-        (F.col("etype") == 1) & (F.col("pid") != 0) & F.col("opid").rlike(r"^[0-9]+$") & F.col("opid").try_cast("bigint").isNotNull()
+    return _assisted_shots(plays).groupBy("season", "passer_id", "scorer_id").agg(
+        F.count("*").alias("assists"), F.sum("opt1").cast("bigint").alias("points")
     )
-    return made.groupBy(
-        "season", F.col("opid").try_cast("bigint").alias("passer_id"), F.col("pid").alias("scorer_id")
-    ).agg(F.count("*").alias("assists"), F.sum("opt1").cast("bigint").alias("points"))
+
+
+def team_assist_pairs(plays: DataFrame) -> DataFrame:
+    """How often each passer assisted each scorer of a team per season."""
+    return _assisted_shots(plays).filter(F.col("tid") != 0).groupBy(
+        "season", F.col("tid").alias("team_id"), "passer_id", "scorer_id"
+    ).agg(F.count("*").alias("assists"))
+
+
+def shot_making_over_expected(plays: DataFrame) -> DataFrame:
+    """Every player's points from field goals beside what the league scores from the same distances and kinds.
+
+    Shots without a location are compared among themselves.  The league's means come from the players' sums, so
+    plays are read and shuffled once.
+    """
+    kind = ["season", "three", "bin_ft"]
+    sums = plays.filter(F.col("etype").isin(1, 2) & (F.col("pid") != 0)).groupBy(
+        "season", F.col("pid").alias("player_id"),
+        F.coalesce(shots.contains(F.col("de"), shots.THREE_POINT), F.lit(False)).alias("three"),
+        F.floor(shots.distance_ft(F.col("locX"), F.col("locY"))).alias("bin_ft"),
+    ).agg(F.count("*").alias("attempts"), F.sum(F.coalesce("opt1", F.lit(0))).cast("bigint").alias("points"))
+    alike = Window.partitionBy(*kind)
+    mean = F.sum("points").over(alike) / F.sum("attempts").over(alike)
+    totals = sums.withColumn("expected", F.col("attempts") * mean).groupBy("season", "player_id").agg(
+        F.sum("attempts").alias("attempts"), F.sum("points").alias("points"), F.sum("expected").alias("expected_points")
+    )
+    return totals.withColumn("ratio", shots.ratio(F.col("points"), F.col("expected_points")))
 
 
 def clutch_shooting(plays: DataFrame, max_clock_s: int = 300, max_margin: int = 5) -> DataFrame:

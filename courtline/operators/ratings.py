@@ -226,6 +226,23 @@ def assist_network_pagerank(pairs: DataFrame) -> DataFrame:
     )
 
 
+def assist_network_by_team(pairs: DataFrame) -> DataFrame:
+    """Centrality of each player in the assist network of each team and season they passed or scored for."""
+    network = F.struct("season", "team_id").alias("season")
+    ranks = pagerank(pairs.select(network, F.col("passer_id").alias("src"), F.col("scorer_id").alias("dst"),
+                                  F.col("assists").cast("double").alias("weight")))
+    ends = F.array(
+        F.struct(F.col("passer_id").alias("node"), F.col("assists").alias("given"), F.lit(0).cast("bigint").alias("received")),
+        F.struct(F.col("scorer_id").alias("node"), F.lit(0).cast("bigint").alias("given"), F.col("assists").alias("received")),
+    )
+    totals = pairs.select(network, F.inline(ends)).groupBy("season", "node").agg(
+        F.sum("given").alias("assists_given"), F.sum("received").alias("assists_received"))
+    return ranks.join(totals, ["season", "node"]).select(
+        "season.season", "season.team_id", F.col("node").alias("player_id"), F.col("rank").alias("pagerank"),
+        "assists_given", "assists_received",
+    )
+
+
 # --- connected components ---------------------------------------------------------------------------
 
 

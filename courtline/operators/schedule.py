@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import parse_feed_date, season_of
@@ -122,6 +122,36 @@ def schedule_upsert_merge(schedule_feed: DataFrame, stored: DataFrame | None = N
     return merge_schedule(candidates)
 
 
+CHANGE_FIELDS = ["game_code", "game_date", "status", "arena"]
+
+
+def schedule_changes(schedule_feed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """What each pull of the feed changed in the merged schedule: games added, and games with other values than before.
+
+    The schedule after a pull is the maximum of all entries up to it, so one running maximum per game, over one row
+    for each pull that lists it, gives every state.  With ``stored``, the merged schedule so far, only changes to it
+    are returned: pulls that were merged before give no rows.
+    """
+    pulls = schedule_candidates(schedule_feed).groupBy("game_id", F.col("published_at").alias("pulled_at")).agg(
+        F.max(_merge_rank()).alias("best"))
+    by_pull = Window.partitionBy("game_id").orderBy("pulled_at")
+    states = pulls.withColumn("new", F.max("best").over(by_pull))
+    if stored is None:
+        states = states.withColumn("old", F.lag("new").over(by_pull))
+    else:
+        before = stored.select("game_id", _merge_rank().alias("before"))
+        states = states.join(before, "game_id", "left").withColumn("new", F.greatest("new", "before"))
+        states = states.withColumn("old", F.coalesce(F.lag("new").over(by_pull), "before"))
+    same = F.lit(True)
+    for name in CHANGE_FIELDS:
+        same &= F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
+    return states.filter(F.col("old").isNull() | ~same).select(
+        F.col("pulled_at").alias("published_at"), "game_id",
+        F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"),
+        *[F.col(f"{state}.{name}").alias(f"{state}_{name}") for name in CHANGE_FIELDS for state in ("old", "new")],
+    )
+
+
 def postponed_games(schedule_feed: DataFrame, merged: DataFrame, usable_gids: DataFrame) -> DataFrame:
     """Games ever listed as postponed: first postponed listing, the new listing, and whether played."""
     entries = schedule_entries(schedule_feed)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.operators import games, health, lineups, models, players, ratings, roster, schedule
+from courtline.operators import games, health, lineups, models, players, ratings, roster, schedule, units
 from courtline.operators.documents import document_periods, game_plays as attach_game_context
 from courtline.operators.extract import scheduled_final_documents, scheduled_final_documents_from_landing
 from courtline.plans import star
@@ -280,7 +280,8 @@ def _lineup_plays(spark: SparkSession, landing_dir: str) -> DataFrame:
     branches, and a checkpoint keeps each branch from parsing the documents again."""
     checkpoint_dir(spark)
     return game_plays(spark, landing_dir).select(
-        "game_id", "season", "period_idx", "play_idx", "p", "cl", "etype", "opt1", "opid", "pid", "tid"
+        "game_id", "season", "period_idx", "play_idx", "p", "cl", "etype", "opt1", "opid", "pid", "tid",
+        "home_team_id", "visitor_team_id",
     ).checkpoint(eager=True)
 
 
@@ -294,3 +295,28 @@ def team_four_factors(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def player_game_minutes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return lineups.player_game_minutes(_lineup_plays(spark, landing_dir))
+
+
+def _unit_plays(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return units.plays_with_units(_lineup_plays(spark, landing_dir), landing.read_game_sheets(spark, landing_dir))
+
+
+def lineup_net_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return units.lineup_net_ratings(_unit_plays(spark, landing_dir))
+
+
+def adjusted_plus_minus(spark: SparkSession, landing_dir: str, penalty: float = 2000.0) -> DataFrame:
+    return units.adjusted_plus_minus(_unit_plays(spark, landing_dir), penalty)
+
+
+def referee_foul_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return units.referee_foul_rates(game_plays(spark, landing_dir), landing.read_game_sheets(spark, landing_dir))
+
+
+def shot_making_over_expected(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return players.shot_making_over_expected(game_plays(spark, landing_dir))
+
+
+def assist_network_by_team(spark: SparkSession, landing_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return ratings.assist_network_by_team(players.team_assist_pairs(game_plays(spark, landing_dir)).checkpoint(eager=True))

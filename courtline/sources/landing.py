@@ -1,4 +1,4 @@
-"""Readers for the four landing tables of the feed.
+"""Readers for the landing tables of the feed.
 
 Each table is one Parquet dataset named ``<name>.parquet`` inside a landing folder.  Reading through
 ``spark.read.parquet`` keeps column pruning and filter pushdown: jobs that need a few columns of the
@@ -14,6 +14,7 @@ PBP_DOCUMENTS = "pbp_documents"
 SCHEDULE_FEED = "schedule_feed"
 PLAYER_FEED = "player_feed"
 TEAM_FEED = "team_feed"
+GAME_SHEETS = "game_sheets"
 
 _TEAM_REF = T.StructType([T.StructField("tid", T.LongType()), T.StructField("ta", T.StringType())])
 
@@ -102,11 +103,44 @@ PBP_DOCUMENTS_SCHEMA = T.StructType(
     ]
 )
 
+GAME_SHEETS_SCHEMA = T.StructType(
+    [
+        T.StructField("sheet_id", T.LongType()),
+        T.StructField("gid", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField(
+            "officials",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("official_id", T.LongType()),
+                        T.StructField("name", T.StringType()),
+                        T.StructField("role", T.StringType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField(
+            "starters",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("p", T.IntegerType()),
+                        T.StructField("tid", T.LongType()),
+                        T.StructField("players", T.ArrayType(T.LongType())),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
 SCHEMAS = {
     PBP_DOCUMENTS: PBP_DOCUMENTS_SCHEMA,
     SCHEDULE_FEED: SCHEDULE_FEED_SCHEMA,
     PLAYER_FEED: PLAYER_FEED_SCHEMA,
     TEAM_FEED: TEAM_FEED_SCHEMA,
+    GAME_SHEETS: GAME_SHEETS_SCHEMA,
 }
 
 
@@ -135,6 +169,10 @@ def read_team_feed(spark: SparkSession, landing_dir: str) -> DataFrame:
     return read_table(spark, landing_dir, TEAM_FEED)
 
 
+def read_game_sheets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return read_table(spark, landing_dir, GAME_SHEETS)
+
+
 def read_json_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read landed whole-file JSON feed documents (one document per file) with an explicit schema."""
     return spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
