@@ -1,7 +1,8 @@
 """Repeated lines across a corpus, also when they differ a little, of which one each is kept.
 
-Lines are compared by their character shingles: MinHash bands propose pairs, their exact Jaccard similarity confirms
-them, and connected components make groups, of which the first line in the order of documents stays.
+Equal lines are found by the hash of their whole text, however short they are.  Longer lines are also compared by their
+character shingles: MinHash bands propose pairs, their exact Jaccard similarity confirms them, and connected components
+make groups.  Of each group the first line in the order of documents stays.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from courtline.llm.tables import written
 
 #: Characters of a shingle.
 SHINGLE = 10
-#: Lines with fewer characters, without the white space around them, say too little to be copies: they stay.
+#: Lines with fewer characters, without the white space around them, have too few shingles to be alike: only equal ones are copies.
 LEAST_CHARS = 30
 #: 10 bands of 4 samples: lines with similarity 0.8 share none in 1 of 190 cases, with 0.9 in 1 of 43,000.
 BANDS, ROWS = 10, 4
@@ -29,7 +30,7 @@ FILTER_BITS = 1 << 25
 
 
 class Lines:
-    """The lines of a slice of texts that are long enough to be compared."""
+    """The lines of a slice of texts that are not blank."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, (self.sums, self.down) = data, words.running_sums(data)
@@ -42,15 +43,20 @@ class Lines:
         number = np.arange(len(text)) - np.searchsorted(text, text)
         solid = np.append(np.flatnonzero(words.NOT_SPACE[data]), len(data))
         begin = np.minimum(solid[np.searchsorted(solid, starts)], ends)
-        end = np.maximum(solid[np.maximum(np.searchsorted(solid, ends) - 1, 0)] + 1, begin)
+        end = np.clip(solid[np.maximum(np.searchsorted(solid, ends) - 1, 0)] + 1, begin, ends)
         #: Where characters begin, and the place of each line's first and last among them.
         self.chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
         first, last = np.searchsorted(self.chars, begin), np.searchsorted(self.chars, end)
-        long = last - first >= LEAST_CHARS
-        self.text, self.number, self.first, self.last = text[long], number[long], first[long], last[long]
-        self.begin, self.end = begin[long], end[long]
+        some = last > first
+        self.text, self.number, self.first, self.last = text[some], number[some], first[some], last[some]
+        self.begin, self.end = begin[some], end[some]
         self.hashes = words.hash_runs(self.sums, self.down, self.begin, self.end).view(np.int64)
 
+    def distinct_long(self) -> np.ndarray:
+        """The first of each group of equal lines that are long enough for shingles, in the order of their hashes."""
+        long = np.flatnonzero(self.last - self.first >= LEAST_CHARS)
+        return long[np.unique(self.hashes[long], return_index=True)[1]]
+
     def shingles(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the shingles of the chosen lines, one line after another, and where each line's begin."""
         counts = self.last[chosen] - self.first[chosen] - SHINGLE + 1
@@ -60,9 +66,9 @@ class Lines:
 
 
 def _line_features(docs: DataFrame) -> DataFrame:
-    """(doc_id, row_key, line, node, keys, sketch) for each long line; equal lines have one node.
+    """(doc_id, row_key, line, node, keys, sketch) for each line that is not blank; equal lines have one node.
 
-    Of equal lines in a slice of texts only the first has keys and a sketch.
+    Only long lines have keys and a sketch, and of equal ones in a slice of texts only the first.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +77,7 @@ def _line_features(docs: DataFrame) -> DataFrame:
                 lines = Lines(data, offsets)
                 if not len(lines.hashes):
                     continue
-                chosen = np.unique(lines.hashes, return_index=True)[1]
+                chosen = lines.distinct_long()
                 keys, sketches = signatures(*lines.shingles(chosen), BANDS, ROWS)
                 place = np.full(len(lines.hashes), -1)
                 place[chosen] = np.arange(len(chosen))
@@ -104,7 +110,8 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         for batch in batches:
             for _, data, offsets in words.slices(batch.column("text")):
                 lines = Lines(data, offsets)
-                nodes, first = np.unique(lines.hashes, return_index=True)
+                first = lines.distinct_long()
+                nodes = lines.hashes[first]
                 bit = nodes & (FILTER_BITS - 1)
                 likely = (shared.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
                 yield pa.RecordBatch.from_arrays(
@@ -128,11 +135,11 @@ def _shingle_sets(rows: list[bytes]) -> list[np.ndarray]:
 def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> DataFrame:
     """``docs`` without the lines that repeat earlier ones, and with a column ``removed`` that counts them.
 
-    Lines end at a line feed.  Two are the same when, without the white space around them and in lower case (A-Z), at
-    least 0.8 of their distinct shingles of 10 characters are shared.  Of each group that such pairs link, the first
-    line stays, in the order of doc_id, then of lines; rows without an id come first.  Blank lines and lines
-    of fewer than 30 characters stay.  A null or empty text stays as it is.  Rows that share an id and a text
-    are one document and lose the same lines.  Other columns are unchanged.
+    Lines end at a line feed.  Two are the same when, without the white space around them and in lower case (A-Z), they
+    are equal or, from 30 characters on, at least 0.8 of their distinct shingles of 10 characters are shared.  Of each
+    group that such pairs link, the first line stays, in the order of doc_id, then of lines; rows without an id come
+    first.  Blank lines stay.  A null or empty text stays as it is.  Rows that share an id and a text are one document
+    and lose the same lines.  Other columns are unchanged.
     """
     key = "row_key"
     while key in docs.columns:

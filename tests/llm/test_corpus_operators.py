@@ -133,12 +133,18 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
     rows = [(1, f"own words of the first document, long enough\n{line}\nshort"), (2, f"{line}\n  {line.upper()} \nshort\n"),
             (3, line.replace("hill.", "hills")), (4, None), (5, ""), (None, "a line of a document that has no id at all")]
     found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.without_repeated_lines(_docs(spark, rows)).collect()}
-    assert found == {1: (rows[0][1], 0), 2: ("short\n", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (rows[5][1], 0)}
+    assert found == {1: (rows[0][1], 0), 2: ("", 3), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (rows[5][1], 0)}
     kept = line_dedup.keep_new_lines(_docs(spark, rows))
-    assert {r["doc_id"] for r in kept.collect()} == {1, 2, 4, 5, None} and kept.columns == ["doc_id", "text", "spans", "row_key"]
+    assert {r["doc_id"] for r in kept.collect()} == {1, 4, 5, None} and kept.columns == ["doc_id", "text", "spans", "row_key"]
     assert line_dedup.without_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_short_lines_go_only_when_equal(spark):
+    rows = [(1, "All rights kept.\n\none\nOne more"), (2, " all rights KEPT. \n\nAll rights kept!\none"), (3, "one\n\n"), (4, "é")]
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.without_repeated_lines(_docs(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\nAll rights kept!", 2), 3: ("\n", 1), 4: ("é", 0)}
+
+
 # --- benchmark passages
 
 def _overlap(text, items):
