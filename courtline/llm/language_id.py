@@ -2,7 +2,8 @@
 
 Each language is a raw-content zstandard dictionary made of labelled texts.  A text belongs to the
 language whose dictionary lets it be written in the fewest bytes; the margin to the next language tells how
-sure that is.  Texts are compared by their letters alone, in lower case, so that digits, markup and
+sure that is.  What margin is usual depends on the language and on the length of the text, and is measured on labelled
+texts that the dictionaries do not hold; texts of mixed or unknown languages stay far below it.  Texts are compared by their letters alone, in lower case, so that digits, markup and
 addresses say nothing about the language.
 """
 
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LEVEL = 6
+#: One in so many of the sampled documents measures the usual margins, by its first characters.
+MEASURED, MEASURED_CHARS = 4, 8000
+#: Fewer texts of a length do not tell what margin is usual.
+LEAST_TEXTS = 20
+#: Halves of a text with fewer bytes of letters are not judged by themselves.
+LEAST_HALF = 128
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
@@ -26,6 +33,22 @@ class Profiles(NamedTuple):
 
     languages: list[str]
     dictionaries: list[bytes]
+    #: For each language (bytes of letters, least margin of a clear text of this length), the shortest first.
+    margins: dict[str, list[tuple[int, float]]] = {}
+
+    def least_margin(self, language: str, size: int) -> float:
+        """The margin from which a text with ``size`` bytes of letters is clearly of this language.
+
+        Between two measured lengths the lower margin holds.  Beyond the longest one the bytes that the dictionary
+        saves stay the same, so their share falls.  Texts too short to be measured are clear with any margin.
+        """
+        known = self.margins.get(language, [])
+        below = [m for m in known if m[0] <= size]
+        if not below:
+            return 0.0
+        if len(below) == len(known):
+            return below[-1][1] * below[-1][0] / size
+        return min(below[-1][1], known[len(below)][1])
 
 
 def letters(text: str) -> bytes:
@@ -39,20 +62,45 @@ def fit_profiles(labelled: DataFrame, documents_per_language: int = 600, chars_p
 
     The sample is the ``documents_per_language`` documents of each language with the smallest hashed ids.
     Only ids and labels are read to choose it.  Rows without an id, a text or a label are not learned from.
+    A quarter of the sample also measures the usual margins, against dictionaries made of the rest.
     """
     ids = labelled.filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = [r[0] for r in ids.withColumn("n", F.row_number().over(order))
-              .filter(F.col("n") <= documents_per_language).select("doc_id").collect()]
+    sample = ids.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents_per_language).select("doc_id", "n").collect()
+    chosen, measured = [r[0] for r in sample], {r[0] for r in sample if r[1] % MEASURED == 0}
     counts = {r["lang"]: r["count"] for r in ids.groupBy("lang").count().collect()}
     rows = labelled.filter(F.col("doc_id").isin(chosen) & F.col("text").isNotNull()).select(
-        "lang", F.xxhash64("doc_id").alias("key"), F.substring("text", 1, chars_per_document).alias("text")
+        "lang", "doc_id", F.xxhash64("doc_id").alias("key"), F.substring("text", 1, chars_per_document).alias("text"),
+        F.when(F.col("doc_id").isin(list(measured)), F.substring("text", 1, MEASURED_CHARS)).alias("more")
     ).filter(F.col("lang").isNotNull()).collect() if chosen else []
     parts: dict[str, list[bytes]] = {}
+    others: dict[str, list[bytes]] = {}
     for row in sorted(rows, key=lambda r: (r["key"], r["text"])):
         parts.setdefault(row["lang"], []).append(letters(row["text"]))
+        if row["doc_id"] not in measured:
+            others.setdefault(row["lang"], []).append(parts[row["lang"]][-1])
     languages = sorted((lang for lang, p in parts.items() if b"".join(p).strip()), key=lambda x: (-counts[x], x))
-    return Profiles(languages, [b"".join(parts[lang])[:dictionary_bytes] for lang in languages])
+    rest = Profiles(languages, [b"".join(others.get(lang, []))[:dictionary_bytes] for lang in languages])
+    margins = usual_margins(rest, [(row["lang"], letters(row["more"])) for row in rows if row["more"]]) if all(rest.dictionaries) else {}
+    return Profiles(languages, [b"".join(parts[lang])[:dictionary_bytes] for lang in languages], margins)
+
+
+def usual_margins(profiles: Profiles, labelled: list[tuple[str, bytes]]) -> dict[str, list[tuple[int, float]]]:
+    """For each language and length half the margin that 19 of 20 of the ``labelled`` texts (language, letters) reach.
+
+    The lengths are powers of two; each text counts at all that it reaches, by its beginning.  A text that is taken
+    for another language has no margin.
+    """
+    model, found = Classifier(profiles), {}
+    for language, plain in labelled:
+        for power in range(5, len(plain).bit_length()):
+            guess, margin = model.compare(plain[: 1 << power])
+            found.setdefault((language, 1 << power), []).append(margin if guess == language else 0.0)
+    margins: dict[str, list[tuple[int, float]]] = {}
+    for (language, size), reached in sorted(found.items()):
+        if len(reached) >= LEAST_TEXTS:
+            margins.setdefault(language, []).append((size, sorted(reached)[len(reached) // 20] / 2))
+    return margins
 
 
 class Classifier:
@@ -71,10 +119,14 @@ class Classifier:
         if not self.languages or text is None or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0
         plain = letters(text)
+        return *self.compare(plain), len(plain)
+
+    def compare(self, plain: bytes) -> tuple[str, float]:
+        """(language, margin) of the letters of a text."""
         sizes = [len(c.compress(plain)) for c in self.compressors]
         best = min(range(len(sizes)), key=sizes.__getitem__)
         others = sizes[:best] + sizes[best + 1 :]
-        return self.languages[best], 1 - sizes[best] / min(others) if others else 1.0, len(plain)
+        return self.languages[best], 1 - sizes[best] / min(others) if others else 1.0
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -99,21 +151,30 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
         run, f"doc_id {kind}, language string, margin double, letters bigint")
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, min_margin: float = 0.001, min_letters: int = 200) -> DataFrame:
+def is_clear(model: Classifier, profiles: Profiles, text: str | None) -> bool:
+    """Whether a text has a usual margin for its language and length, and both of its halves are in that language."""
+    language, margin, size = model.classify(text)
+    if language == UNDETERMINED or margin < profiles.least_margin(language, size):
+        return False
+    if size < 2 * LEAST_HALF:
+        return True
+    plain = letters(text)
+    middle = plain.find(b" ", size // 2) + 1
+    return all(model.compare(half)[0] == language for half in (plain[:middle], plain[middle:]) if len(half) >= LEAST_HALF)
+
+
+def keep_identified(docs: DataFrame, profiles: Profiles) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose language is clear.
 
-    Rejected are texts without letters, and texts of at least ``min_letters`` bytes of letters whose margin
-    is below ``min_margin``.  For shorter texts a margin of one byte means nothing, so they stay.
+    Rejected are texts without letters, texts whose margin is far below what is usual for their language and length,
+    as it is for those in a language that was not learned, and texts whose halves are in different languages.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Classifier(shared.value)
         for batch in batches:
-            found = [model.classify(text.as_py()) for text in batch.column("text")]
-            yield batch.filter(pa.array([
-                language != UNDETERMINED and (size < min_letters or margin >= min_margin)
-                for language, margin, size in found], pa.bool_()))
+            yield batch.filter(pa.array([is_clear(model, shared.value, text.as_py()) for text in batch.column("text")], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -234,6 +234,22 @@ def test_languages_of_small_rows(spark, small_dir):
     assert language_id.identify_languages(_docs(spark, [(1, "words")]), none).first()["language"] == "und"
 
 
+def test_mixed_and_unlearned_languages_are_not_clear(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    learned, aside = docs.filter(~language_id.held_out(5)), docs.filter(language_id.held_out(5) & (F.length("text") > 500))
+    profiles = language_id.fit_profiles(learned)
+
+    def kept(rows, known=profiles):
+        return language_id.keep_identified(rows, known).count() / rows.count()
+
+    assert kept(aside) > 0.95
+    texts = {lang: [r[0] for r in aside.filter(F.col("lang") == lang).select("text").collect()] for lang in ("en", "fr")}
+    mixed = [(i, f"{a[:n]} {b[:n]}") for i, (a, b) in enumerate(zip(texts["en"], texts["fr"])) for n in [min(len(a), len(b))]]
+    assert kept(_docs(spark, mixed)) < 0.4
+    unlearned = language_id.fit_profiles(learned.filter("lang != 'fr'"))
+    assert kept(aside.filter("lang = 'fr'"), unlearned) < 0.2 and kept(aside.filter("lang = 'en'"), unlearned) > 0.95
+
+
 def test_scores_follow_the_counts_and_do_not_depend_on_neighbours(spark):
     rng = random.Random(3)
     rows = [(i, _words(rng, rng.randrange(1, 200))) for i in range(60)] + [(100, None), (101, ""), (102, "qqqq zzzz")]
