@@ -1,9 +1,13 @@
 """How probable texts are under a model that mixes the predictions of several contexts, bit by bit.
 
 The model predicts each bit of the next byte from several contexts: the last two, three and five bytes, and the word so
-far.  Each context, hashed together with the bits of the byte already known, has counts of ones and zeros from the
-training texts.  The log odds of these counts are added up with weights, one set for each place of a bit in its byte.
-The weights start from a common value and follow each text as it goes on, by the gradient of the coding cost.
+far.  Each context has the counts of the bytes that follow it in the training texts, and so of ones and zeros for each
+bit after those already known.  The log odds of these counts are added up with weights, one set for each place of a bit
+in its byte.  The weights start from a common value and follow each text as it goes on, by the gradient of the coding cost.
+
+The counts grow with the training texts and are never in one place.  Texts are dealt to blocks; each block asks for the
+odds of the pairs of a context and its next byte that occur in it, and tells how often they do.  The pairs are dealt by
+their context to tasks that add up the counts of all blocks and answer each with its odds.
 
 Beside the model stands a unigram baseline with add-one smoothing over the words of the training texts.
 """
@@ -15,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +30,21 @@ from courtline.llm.tables import written
 #: Bytes that the longest context reaches back.
 REACH = 5
 CONTEXTS = 4
-SLOT_BITS = 20
-#: Slots of the table that are summed and moved together.
-CHUNK = 1 << 14
-#: Log odds are kept in so many parts of one, which lets the table of a model stay in a core's cache.
+#: Log odds are kept in so many parts of one, as whole numbers of one byte.
 PARTS = 8
 #: Bytes of text for which the weights follow on before they start anew.
 SEGMENT = 512
 RATE = 0.004 / PARTS**2
-SLICE_BYTES = 1 << 21
-#: Bytes whose bits are counted at a time.
-STEP = 1 << 14
+#: Bytes of the texts that are scored side by side.
+BLOCK_BYTES = 6 << 20
+#: Blocks whose pairs, as many as they have together, are counted in one task at a time.
+BLOCKS_A_SHARE = 4
 #: Words counted in a task before the counts are passed on.
 COUNTED = 1 << 22
 #: At most so many words can make up one in as many of all tokens; they are sent to all executors.
 COMMON = 1 << 22
 END = int(words.mix(np.array([0x656E64], dtype=np.uint64)).view(np.int64)[0])
-_SPREAD = np.uint32(0x9E3779B1)
-_SIGNS = np.array([1, -1], dtype=np.float32)
+_KIND = 61  # the bits of a pair from here on tell the kind of its context
 
 
 def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,74 +52,128 @@ def _stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.insert(data, np.repeat(offsets[1:], REACH), 0), offsets[:-1] + REACH * np.arange(len(offsets) - 1)
 
 
-def _contexts(stream: np.ndarray) -> np.ndarray:
-    """For each byte the hashes of its contexts."""
-    back = np.concatenate([np.zeros(REACH, np.uint8), stream]).astype(np.uint32)
-    one, two, three, four, five = (back[REACH - i : len(back) - i] for i in range(1, REACH + 1))
-    pair = one | two << np.uint32(8)
-    most = pair | three << np.uint32(16) | four << np.uint32(24)
-    sums, down = words.running_sums(stream)
-    at = np.arange(len(stream))
+def _pairs(stream: np.ndarray) -> Iterator[np.ndarray]:
+    """For each kind of context, the pairs of context and next byte at all places; the byte is in the lowest bits."""
+    back = np.concatenate([np.zeros(REACH, np.uint8), stream])
+    for kind, reach in enumerate((2, 3, 5)):
+        pair = np.full(len(stream), kind << _KIND - 8 * reach - 8, dtype=np.uint64)
+        for i in range(reach, -1, -1):
+            pair <<= np.uint64(8)
+            pair |= back[REACH - i : len(back) - i]
+        yield pair
     outside = np.concatenate([[True], ~(words.NOT_SPACE[stream[:-1]] & (stream[:-1] != 0))])
+    at = np.arange(len(stream))
     begin = np.maximum.accumulate(np.where(outside, at, 0))
-    word = ((sums[at] - sums[begin]) * down[begin] >> np.uint64(17)).astype(np.uint32)
-    seeds = (pair + np.uint32(1 << 16), (most & np.uint32(0xFFFFFF)) + np.uint32(1 << 24), most * np.uint32(0x27D4EB2F) + five, word + np.uint32(77))
-    out = np.stack(seeds) * _SPREAD
-    out ^= out >> np.uint32(15)
-    out *= np.uint32(0x85EBCA6B)
-    return out
+    pair = words.hash_runs(*words.running_sums(stream), begin, at) >> np.uint64(72 - _KIND) << np.uint64(8)
+    yield pair | np.uint64(3 << _KIND) | stream
 
 
-def _slots(contexts: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Places in the table for contexts together with the bits known so far."""
-    return (contexts ^ known * _SPREAD) >> np.uint32(32 - SLOT_BITS)
+def distinct_pairs(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(pairs of the texts and their ends in ascending order, how often each occurs in the ``learned`` texts)."""
+    stream, sizes = _stream(data, offsets)[0], np.diff(offsets) + 1
+    lengths = np.column_stack([sizes, np.full(len(sizes), REACH - 1)]).ravel()
+    inside = np.repeat(np.tile([True, False], len(sizes)), lengths)
+    counted = np.repeat(np.column_stack([learned, np.zeros(len(sizes), bool)]).ravel(), lengths)
+    pairs, counts = [], []
+    for own in _pairs(stream):
+        pairs.append(np.unique(own[inside]))
+        seen, n = np.unique(own[counted], return_counts=True)
+        counts.append(np.zeros(len(pairs[-1]), dtype=np.uint32))
+        counts[-1][np.searchsorted(pairs[-1], seen)] = n
+    return np.concatenate(pairs), np.concatenate(counts)
 
 
-def learn(training: DataFrame) -> np.ndarray:
-    """Log odds of a one for each slot, from every text of ``training``.
+def odds_against(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each pair the log odds against each bit of its byte, the lowest bit first, as eight bytes in one number.
 
-    All contexts share one table of a fixed size.  Each task sums its texts into tables of a fixed size; these are added up on the executors, piece by piece.
+    ``pairs`` are distinct, in ascending order, and hold all that are known of their contexts.
     """
+    sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    odds = np.empty((len(pairs), 8), dtype=np.int8)
+    after = None
+    for bit in range(8, -1, -1):
+        low = pairs >> np.uint64(bit) << np.uint64(bit)
+        same = sums[np.searchsorted(pairs, low | np.uint64((1 << bit) - 1), side="right")] - sums[np.searchsorted(pairs, low)]
+        if after is not None:
+            odds[:, bit] = np.clip(np.rint(PARTS * np.log((after - same + 0.4) / (same + 0.4))), -127, 127)
+        after = same
+    return odds.view(np.int64).ravel()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for _, data, offsets in words.slices(batch.column("text"), SLICE_BYTES):
-                total = np.zeros(2 << SLOT_BITS, dtype=np.uint32) if total is None else total
-                stream = _stream(data, offsets)[0]
-                contexts = _contexts(stream)
-                for at in range(0, len(stream), STEP):
-                    byte, own = stream[at : at + STEP].astype(np.uint32), contexts[:, at : at + STEP]
-                    for bit in range(7, -1, -1):
-                        known = (byte | np.uint32(256)) >> np.uint32(bit)
-                        slots = _slots(own, known >> np.uint32(1))
-                        slots <<= np.uint32(1)
-                        slots |= known & np.uint32(1)
-                        np.add.at(total, slots.ravel().astype(np.intp), np.uint32(1))
-        if total is not None:
-            parts, pack = total.reshape(-1, 2 * CHUNK), zstandard.ZstdCompressor(level=1)
-            some = np.flatnonzero(parts.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array([pack.compress(parts[i].tobytes()) for i in some], pa.binary())], ["part", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        unpack = zstandard.ZstdDecompressor()
-        for batch in batches:
-            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
-                own = np.frombuffer(unpack.decompress(counts.as_py()), dtype=np.uint32)
-                totals[part] = totals.get(part, 0) + own.astype(np.uint64)
-        odds = [np.clip(np.rint(PARTS * np.log((t[1::2] + 0.4) / (t[::2] + 0.4))), -127, 127).astype(np.int8).tobytes() for t in totals.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(odds, pa.binary())], ["part", "odds"])
 
-    counted = training.select("text").mapInArrow(count, "part int, counts binary")
-    model = np.zeros(1 << SLOT_BITS, dtype=np.int8).reshape(-1, CHUNK)
-    for part, odds in counted.repartition("part").mapInArrow(add, "part int, odds binary").collect():
-        model[part] = np.frombuffer(odds, dtype=np.int8)
-    return model.ravel()
+def _shares(pairs: np.ndarray, shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order of the pairs by the share that their context belongs to, where each share begins and the last ends)."""
+    share = words.mix(pairs >> np.uint64(8)) % np.uint64(shares)
+    order = np.argsort(share, kind="stable")
+    return order, np.searchsorted(share[order], np.arange(shares + 1, dtype=np.uint64))
+
+
+def _whole(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of all texts of a block."""
+    return next(words.slices(pa.concat_arrays(table["text"].chunks), 1 << 62))[1:]
+
 
+def in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """``texts`` with the number of a block for each, and how many blocks there are.
 
-def costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(nats that each text of a slice costs, with its end; mean of the weights at the ends of segments).
+    Those of a block are of similar length, so that they can be scored side by side to their ends.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    level = F.floor(2 * F.log2(size + 64)).cast("int")
+    first, total = {}, 0
+    for found, n in texts.groupBy(level.alias("level")).agg(F.sum(size)).orderBy("level").collect():
+        first[found] = (total, n // BLOCK_BYTES + 1)
+        total += first[found][1]
+    block = F.lit(0)
+    for found, (begin, blocks) in first.items():
+        block = F.when(level == found, begin + F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).otherwise(block)
+    return texts.withColumn("block", block.cast("int")), total
+
+
+def learn(texts: DataFrame, blocks: int) -> DataFrame:
+    """(block, share, odds) of the pairs in each block of ``texts``, from all those that are ``learned``."""
+    shares = -(-blocks // BLOCKS_A_SHARE)
+
+    def ask(table: pa.Table) -> pa.Table:
+        pairs, counts = distinct_pairs(*_whole(table), table["learned"].to_numpy())
+        order, ends = _shares(pairs, shares)
+        pack, rows = zstandard.ZstdCompressor(level=1), []
+        for share in np.flatnonzero(np.diff(ends)).tolist():
+            own = order[ends[share] : ends[share + 1]]
+            steps = np.diff(pairs[own], prepend=np.uint64(0))
+            rows.append((share, pack.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes()), pack.compress(counts[own].tobytes())))
+        share, packed, n = zip(*rows, strict=True)
+        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(rows), pa.int32()), "share": pa.array(share, pa.int32()),
+                         "pairs": pa.array(packed, pa.binary()), "counts": pa.array(n, pa.binary())})
+
+    def answer(table: pa.Table) -> pa.Table:
+        unpack, pack = zstandard.ZstdDecompressor(), zstandard.ZstdCompressor(level=1)
+        asked = [np.cumsum(np.frombuffer(unpack.decompress(p), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+                 for p in table["pairs"].to_pylist()]
+        counts = np.concatenate([np.frombuffer(unpack.decompress(n), np.uint32) for n in table["counts"].to_pylist()])
+        every = np.concatenate(asked)
+        order = np.argsort(every)
+        every = every[order]
+        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        pairs = every[first]
+        odds = odds_against(pairs, np.add.reduceat(counts[order].astype(np.int64), first))
+        packed = [pack.compress(odds[np.searchsorted(pairs, own)].tobytes()) for own in asked]
+        return pa.table({"block": table["block"], "share": table["share"], "odds": pa.array(packed, pa.binary())})
+
+    asked = texts.select("block", "learned", "text").groupBy("block").applyInArrow(ask, "block int, share int, pairs binary, counts binary")
+    return asked.groupBy("share").applyInArrow(answer, "block int, share int, odds binary")
+
+
+def _answers(pairs: np.ndarray, table: pa.Table) -> np.ndarray:
+    """The odds that a block was answered, in the order of its pairs."""
+    odds, unpack = np.empty(len(pairs), dtype=np.int64), zstandard.ZstdDecompressor()
+    packed = dict(zip(table["share"].to_pylist(), table["odds"].to_pylist(), strict=True))
+    order = _shares(pairs, table["shares"][0].as_py())[0]
+    odds[order] = np.frombuffer(b"".join(unpack.decompress(packed[share]) for share in sorted(packed)), np.int64)
+    return odds
+
+
+def costs(data: np.ndarray, offsets: np.ndarray, pairs: np.ndarray, odds: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(nats that each text costs, with its end; sum of the weights at the ends of segments, each times its bytes).
 
     ``start`` has the first weights, for each place of a bit and each context.  All segments go on side by side, the
     longest first, so that those that have ended are left out at no cost.
@@ -130,46 +186,49 @@ def costs(data: np.ndarray, offsets: np.ndarray, model: np.ndarray, start: np.nd
     at, length = begins[text] + within, np.minimum(sizes[text] - within, SEGMENT)
     order = np.argsort(-length, kind="stable")
     at, length, text = at[order], length[order], text[order]
-    contexts = _contexts(stream)
+    known = np.empty((len(stream), CONTEXTS), dtype=np.int32)
+    for kind, own in enumerate(_pairs(stream)):
+        low, high = np.searchsorted(pairs, np.array([kind << _KIND, (kind + 1) << _KIND], dtype=np.uint64))
+        known[:, kind] = pc.index_in(pa.array(own), value_set=pa.array(pairs[low:high])).fill_null(0).to_numpy() + low
     short = -length
     weights = np.repeat(start[:, :, None].astype(np.float32), len(at), axis=2)
     cost = np.zeros(len(at))
     for step in range(int(length.max(initial=0))):
         n = int(np.searchsorted(short, -step, side="left"))
-        places = at[:n] + step
-        byte, own = stream[places].astype(np.uint32) | np.uint32(256), contexts.take(places, axis=1)
+        found = odds.take(known.take(at[:n] + step, axis=0).T)
+        against = found.view(np.int8).reshape(CONTEXTS, n, 8).transpose(2, 0, 1).astype(np.float32, order="C")
         for bit in range(7, -1, -1):
-            known = byte >> np.uint32(bit)
-            odds = model.take(_slots(own, known >> np.uint32(1)).astype(np.intp)).astype(np.float32)
-            weight = weights[bit, :, :n]
-            sign = _SIGNS.take(known & np.uint32(1))
-            wrong = np.exp(np.minimum(sign * np.einsum("ij,ij->j", weight, odds), np.float32(20)))
+            weight, own = weights[bit, :, :n], against[bit]
+            wrong = np.exp(np.minimum(np.einsum("ij,ij->j", weight, own), np.float32(20)))
             # The cost is the logarithm of all factors; four of them at most stay within single precision.
             factor = wrong + np.float32(1)
             factors = factor if bit in (7, 3) else factors * factor
             if bit in (4, 0):
                 cost[:n] += np.log(factors)
             wrong /= factor
-            wrong *= sign
             wrong *= np.float32(-RATE)
-            odds *= wrong
-            weight += odds
-    return np.bincount(text, cost, minlength=len(sizes)), weights.mean(axis=2) if len(at) else start
-
+            own *= wrong
+            weight += own
+    return np.bincount(text, cost, minlength=len(sizes)), weights @ length.astype(np.float64)
 
-def first_weights(training: DataFrame, model: np.ndarray, documents: int = 300, chars: int = 2000) -> np.ndarray:
-    """The weights with which every segment starts, from the ``documents`` training rows with the smallest hashed ids.
 
-    They are the means that the weights reach over the first ``chars`` characters of these texts, taken four times.
-    """
-    ids = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    rows = training.filter(F.col("doc_id").isin([row[0] for row in ids.collect()])).select(
-        F.substring("text", 1, chars)).limit(2 * documents).collect()
+def first_weights(texts: DataFrame, answers: DataFrame) -> np.ndarray:
+    """The weights with which every text starts: the mean of those reached over all ``learned`` texts, by their bytes."""
     start = np.full((8, CONTEXTS), 0.3 / PARTS, dtype=np.float32)
-    for _ in range(4):
-        for _, data, offsets in words.slices(pa.array([row[0] for row in rows], pa.string()), SLICE_BYTES):
-            start = costs(data, offsets, model, start)[1]
-    return start
+
+    def reach(table: pa.Table, answered: pa.Table) -> pa.Table:
+        learned = table.filter(table["learned"])
+        total = np.zeros(8 * CONTEXTS + 1)
+        if len(learned):
+            pairs = distinct_pairs(*_whole(table), np.zeros(len(table), bool))[0]
+            data, offsets = _whole(learned)
+            total[:-1] = costs(data, offsets, pairs, _answers(pairs, answered), start)[1].ravel()
+            total[-1] = len(data) + len(learned)
+        return pa.table({"place": pa.array(np.arange(len(total), dtype=np.int32)), "total": total})
+
+    reached = texts.select("block", "learned", "text").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(reach, "place int, total double")
+    total = np.array([row[1] for row in reached.groupBy("place").agg(F.sum("total")).orderBy("place").collect()])
+    return (total[:-1] / total[-1]).reshape(start.shape).astype(np.float32) if len(total) and total[-1] else start
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -208,32 +267,33 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     counts = written(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.filter(F.col("n") * COMMON >= total).toPandas().sort_values("word")
-    model = learn(training)
-    shared = spark.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.float64), model, first_weights(training, model)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, n, model, start = shared.value
-        for batch in batches:
-            for low, data, offsets in words.slices(batch.column("text"), SLICE_BYTES):
-                found = words.words(data, offsets, words.NOT_SPACE)
-                texts = len(offsets) - 1
-                token = np.insert(found.hashes.view(np.int64), found.first[1:], END)
-                owner = np.repeat(np.arange(texts), np.diff(found.first) + 1)
-                place = np.minimum(np.searchsorted(known, token), max(len(known) - 1, 0))
-                seen = known[place] == token if len(known) else np.zeros(len(token), dtype=bool)
-                logs = np.log10(n[place[seen]] + 1)
-                rare = token[~seen]
-                ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~seen], minlength=texts))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(low, texts), batch.column("doc_id").slice(low, texts), pa.array(np.diff(found.first) + 1),
-                     pa.array(np.bincount(owner[seen], minlength=texts)), pa.array(np.bincount(owner[seen], logs, minlength=texts)),
-                     pa.array(-costs(data, offsets, model, start)[0] / math.log(10)), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))],
-                    ["row", "doc_id", "n_tokens", "n_common", "common_logs", "score", "rare"])
-
-    # Row numbers are made once, here, and read from the written table from then on.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    scored = written(rows.mapInArrow(
-        run, "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_logs double, score double, rare array<bigint>"), "scored-texts")
+    # Row numbers are made once, where texts are scored, and read from the written table from then on.
+    texts, blocks = in_blocks(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce(is_training, F.lit(False)).alias("learned")))
+    answers = written(learn(texts, blocks), "context-odds").withColumn("shares", F.lit(-(-blocks // BLOCKS_A_SHARE)))
+    shared = spark.sparkContext.broadcast((common["word"].to_numpy(np.int64), common["n"].to_numpy(np.float64), first_weights(texts, answers)))
+
+    def run(table: pa.Table, answered: pa.Table) -> pa.Table:
+        known, n, start = shared.value
+        data, offsets = _whole(table)
+        found = words.words(data, offsets, words.NOT_SPACE)
+        texts = len(offsets) - 1
+        token = np.insert(found.hashes.view(np.int64), found.first[1:], END)
+        owner = np.repeat(np.arange(texts), np.diff(found.first) + 1)
+        place = np.minimum(np.searchsorted(known, token), max(len(known) - 1, 0))
+        seen = known[place] == token if len(known) else np.zeros(len(token), dtype=bool)
+        logs = np.log10(n[place[seen]] + 1)
+        rare = token[~seen]
+        ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~seen], minlength=texts))]).astype(np.int32)
+        pairs = distinct_pairs(data, offsets, np.zeros(texts, bool))[0]
+        cost = costs(data, offsets, pairs, _answers(pairs, answered), start)[0]
+        return pa.table({
+            "doc_id": table["doc_id"], "n_tokens": np.diff(found.first) + 1, "n_common": np.bincount(owner[seen], minlength=texts),
+            "common_logs": np.bincount(owner[seen], logs, minlength=texts), "score": -cost / math.log(10),
+            "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))})
+
+    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        run, "doc_id bigint, n_tokens bigint, n_common bigint, common_logs double, score double, rare array<bigint>")
+    scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     nothing = F.lit(0)

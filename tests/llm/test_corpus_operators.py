@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtline.llm import (context_mixing, decontaminate, language_id, line_dedup, near_dedup, pii, sentence_pieces, token_files,
-                           vector_search, web_archive)
+                           vector_search, web_archive, words)
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 DOCS = "doc_id long, text string, spans string, row_key int"  # with columns whose names the operators use themselves
@@ -268,11 +268,61 @@ def test_scores_follow_the_counts_and_do_not_depend_on_neighbours(spark):
     assert found[100]["score"] == found[101]["score"] < 0
     known, strange = (found[55]["score"] / len(rows[55][1]), found[102]["score"] / len(rows[62][1]))
     assert known > 3 * strange
-    model, start = np.arange(1 << context_mixing.SLOT_BITS).astype(np.int8) // 8, np.full((8, context_mixing.CONTEXTS), 0.04, np.float32)
-    alone = [context_mixing.costs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())]), model, start)[0][0] for _, t in rows[:8]]
-    joined = "".join(t for _, t in rows[:8]).encode()
-    ends = np.cumsum([0, *(len(t.encode()) for _, t in rows[:8])])
-    assert np.allclose(context_mixing.costs(np.frombuffer(joined, np.uint8), ends, model, start)[0], alone)
+    start = np.full((8, context_mixing.CONTEXTS), 0.04, np.float32)
+
+    def cost(texts):
+        data, ends = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)])
+        pairs = context_mixing.distinct_pairs(data, ends, np.ones(len(texts), bool))[0]
+        return context_mixing.costs(data, ends, pairs, words.mix(pairs).view(np.int64), start)[0]
+
+    texts = [t for _, t in rows[:8]]
+    assert np.allclose(cost(texts), [cost([t])[0] for t in texts])
+
+
+def _plain_cost(text, counts, weights, segment):
+    """Nats of a text, bit by bit, and the weights at its end."""
+    data, nats, first = text.encode() + b"\0", 0.0, weights
+    weights = weights.copy()
+    for i, byte in enumerate(data):
+        if i % segment == 0:
+            weights = first.copy()
+        for bit in range(7, -1, -1):
+            odds = []
+            for context in _plain_contexts(data, i):
+                follow = [(b, n) for b, n in counts.get(context, {}).items() if b >> bit + 1 == byte >> bit + 1]
+                same = sum(n for b, n in follow if b >> bit == byte >> bit)
+                odds.append(np.clip(np.rint(context_mixing.PARTS * np.log((same + 0.4) / (sum(n for _, n in follow) - same + 0.4))), -127, 127))
+            wrong = 1 / (1 + np.exp(weights[bit] @ odds))
+            nats -= np.log(1 - wrong)
+            weights[bit] += context_mixing.RATE * wrong * np.array(odds)
+    return nats, weights
+
+
+def _plain_contexts(data, i):
+    before = b"\0" * 5 + data[:i]
+    return [(2, before[-2:]), (3, before[-3:]), (5, before[-5:]), ("word", re.split(rb"[\s\0]", before)[-1].lower())]
+
+
+def test_scores_equal_a_plain_model_with_all_counts(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 3000)  # several blocks and shares
+    rng = random.Random(5)
+    texts = [_words(rng, n) for n in (1, 5, 30, 80, 250, 300, 400, 20, 20, 260)] + ["".join(rng.choice("abcdefgh ") for _ in range(900))]
+    found = {r["doc_id"]: r for r in context_mixing.score_texts(_docs(spark, enumerate(texts)), F.col("doc_id") != 4).collect()}
+    counts: dict = {}
+    learned = [t for i, t in enumerate(texts) if i != 4]
+    for data in (t.encode() + b"\0" for t in learned):
+        for i, byte in enumerate(data):
+            for context in _plain_contexts(data, i):
+                own = counts.setdefault(context, {})
+                own[byte] = own.get(byte, 0) + 1
+    start = context_mixing.first_weights(*_answered(_docs(spark, enumerate(texts))))
+    for i, text in enumerate(texts):
+        assert found[i]["score"] == pytest.approx(-_plain_cost(text, counts, start.astype(float), context_mixing.SEGMENT)[0] / np.log(10), rel=1e-3)
+
+
+def _answered(docs):
+    texts, blocks = context_mixing.in_blocks(docs.select("doc_id", "text", (F.col("doc_id") != 4).alias("learned")))
+    return texts, context_mixing.learn(texts, blocks).withColumn("shares", F.lit(-(-blocks // context_mixing.BLOCKS_A_SHARE)))
 
 
 # --- web archives
