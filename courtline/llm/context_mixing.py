@@ -32,8 +32,6 @@ REACH = 5
 CONTEXTS = 4
 #: Log odds are kept in so many parts of one, as whole numbers of one byte.
 PARTS = 8
-#: Bytes of text for which the weights follow on before they start anew.
-SEGMENT = 512
 RATE = 0.004 / PARTS**2
 #: Bytes of the texts that are scored side by side.
 BLOCK_BYTES = 6 << 20
@@ -61,11 +59,26 @@ def _pairs(stream: np.ndarray) -> Iterator[np.ndarray]:
             pair <<= np.uint64(8)
             pair |= back[REACH - i : len(back) - i]
         yield pair
+    pair = _words_so_far(stream)
+    pair >>= np.uint64(72 - _KIND)
+    pair <<= np.uint64(8)
+    pair |= np.uint64(3 << _KIND)
+    pair |= stream
+    yield pair
+
+
+def _words_so_far(stream: np.ndarray) -> np.ndarray:
+    """For each byte the hash of its word up to there, made in pieces that end between words to save memory."""
     outside = np.concatenate([[True], ~(words.NOT_SPACE[stream[:-1]] & (stream[:-1] != 0))])
-    at = np.arange(len(stream))
-    begin = np.maximum.accumulate(np.where(outside, at, 0))
-    pair = words.hash_runs(*words.running_sums(stream), begin, at) >> np.uint64(72 - _KIND) << np.uint64(8)
-    yield pair | np.uint64(3 << _KIND) | stream
+    hashes, low = np.empty(len(stream), dtype=np.uint64), 0
+    while low < len(stream):
+        rest = outside[low + words.SLICE_BYTES :]
+        high = low + words.SLICE_BYTES + int(rest.argmax()) if rest.any() else len(stream)
+        at = np.arange(high - low)
+        begin = np.maximum.accumulate(np.where(outside[low:high], at, 0))
+        hashes[low:high] = words.hash_runs(*words.running_sums(stream[low:high]), begin, at)
+        low = high
+    return hashes
 
 
 def distinct_pairs(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,19 +186,15 @@ def _answers(pairs: np.ndarray, table: pa.Table) -> np.ndarray:
 
 
 def costs(data: np.ndarray, offsets: np.ndarray, pairs: np.ndarray, odds: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(nats that each text costs, with its end; sum of the weights at the ends of segments, each times its bytes).
+    """(nats that each text costs, with its end; sum of the weights at the ends of texts, each times its bytes).
 
-    ``start`` has the first weights, for each place of a bit and each context.  All segments go on side by side, the
+    ``start`` has the first weights, for each place of a bit and each context.  All texts go on side by side, the
     longest first, so that those that have ended are left out at no cost.
     """
     stream, begins = _stream(data, offsets)
     sizes = np.diff(offsets) + 1
-    counts = -(-sizes // SEGMENT)
-    text = np.repeat(np.arange(len(sizes)), counts)
-    within = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * SEGMENT
-    at, length = begins[text] + within, np.minimum(sizes[text] - within, SEGMENT)
-    order = np.argsort(-length, kind="stable")
-    at, length, text = at[order], length[order], text[order]
+    order = np.argsort(-sizes, kind="stable")
+    at, length = begins[order], sizes[order]
     known = np.empty((len(stream), CONTEXTS), dtype=np.int32)
     for kind, own in enumerate(_pairs(stream)):
         low, high = np.searchsorted(pairs, np.array([kind << _KIND, (kind + 1) << _KIND], dtype=np.uint64))
@@ -209,7 +218,9 @@ def costs(data: np.ndarray, offsets: np.ndarray, pairs: np.ndarray, odds: np.nda
             wrong *= np.float32(-RATE)
             own *= wrong
             weight += own
-    return np.bincount(text, cost, minlength=len(sizes)), weights @ length.astype(np.float64)
+    nats = np.empty(len(sizes))
+    nats[order] = cost
+    return nats, weights @ length.astype(np.float64)
 
 
 def first_weights(texts: DataFrame, answers: DataFrame) -> np.ndarray:
@@ -255,9 +266,9 @@ def word_counts(training: DataFrame) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
-    """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``, from its whole text.
+    """(doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte) for every row of ``docs``, from its whole text.
 
-    Both scores are log10 of the text's probability with its end; only rows with ``is_training`` are learned from.
+    Both scores are log10 of the text's probability with its end, which counts as a byte in bits_per_byte; only rows with ``is_training`` are learned from.
     Tokens are words parted by white space, lower-cased (A-Z), and one end; n_known of them occur in training.
     A null text is as an empty one.  Without training rows every token has baseline probability 1.  Rows keep their
     ids, repeated and null ones too.
@@ -275,10 +286,10 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     def run(table: pa.Table, answered: pa.Table) -> pa.Table:
         known, n, start = shared.value
         data, offsets = _whole(table)
-        found = words.words(data, offsets, words.NOT_SPACE)
-        texts = len(offsets) - 1
-        token = np.insert(found.hashes.view(np.int64), found.first[1:], END)
-        owner = np.repeat(np.arange(texts), np.diff(found.first) + 1)
+        found = [words.words(*part[1:], words.NOT_SPACE) for chunk in table["text"].chunks for part in words.slices(chunk)]
+        texts, sizes = len(offsets) - 1, np.concatenate([np.diff(part.first) for part in found])
+        token = np.insert(np.concatenate([part.hashes for part in found]).view(np.int64), np.cumsum(sizes), END)
+        owner = np.repeat(np.arange(texts), sizes + 1)
         place = np.minimum(np.searchsorted(known, token), max(len(known) - 1, 0))
         seen = known[place] == token if len(known) else np.zeros(len(token), dtype=bool)
         logs = np.log10(n[place[seen]] + 1)
@@ -287,19 +298,20 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         pairs = distinct_pairs(data, offsets, np.zeros(texts, bool))[0]
         cost = costs(data, offsets, pairs, _answers(pairs, answered), start)[0]
         return pa.table({
-            "doc_id": table["doc_id"], "n_tokens": np.diff(found.first) + 1, "n_common": np.bincount(owner[seen], minlength=texts),
+            "doc_id": table["doc_id"], "n_tokens": sizes + 1, "n_common": np.bincount(owner[seen], minlength=texts),
             "common_logs": np.bincount(owner[seen], logs, minlength=texts), "score": -cost / math.log(10),
+            "bits_per_byte": cost / math.log(2) / (np.diff(offsets) + 1),
             "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))})
 
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        run, "doc_id bigint, n_tokens bigint, n_common bigint, common_logs double, score double, rare array<bigint>")
+        run, "doc_id bigint, n_tokens bigint, n_common bigint, common_logs double, score double, bits_per_byte double, rare array<bigint>")
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     nothing = F.lit(0)
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", nothing)).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"), "score")
+        (F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"), "score", "bits_per_byte")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,4 +319,4 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     aside = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scored = score_texts(docs, ~aside)
-    return scored.select("doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", aside.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

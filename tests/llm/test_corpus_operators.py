@@ -279,13 +279,11 @@ def test_scores_follow_the_counts_and_do_not_depend_on_neighbours(spark):
     assert np.allclose(cost(texts), [cost([t])[0] for t in texts])
 
 
-def _plain_cost(text, counts, weights, segment):
-    """Nats of a text, bit by bit, and the weights at its end."""
-    data, nats, first = text.encode() + b"\0", 0.0, weights
+def _plain_cost(text, counts, weights):
+    """Nats of a text, bit by bit, with weights that follow it to its end."""
+    data, nats = text.encode() + b"\0", 0.0
     weights = weights.copy()
     for i, byte in enumerate(data):
-        if i % segment == 0:
-            weights = first.copy()
         for bit in range(7, -1, -1):
             odds = []
             for context in _plain_contexts(data, i):
@@ -295,7 +293,7 @@ def _plain_cost(text, counts, weights, segment):
             wrong = 1 / (1 + np.exp(weights[bit] @ odds))
             nats -= np.log(1 - wrong)
             weights[bit] += context_mixing.RATE * wrong * np.array(odds)
-    return nats, weights
+    return nats
 
 
 def _plain_contexts(data, i):
@@ -317,7 +315,9 @@ def test_scores_equal_a_plain_model_with_all_counts(spark, monkeypatch):
                 own[byte] = own.get(byte, 0) + 1
     start = context_mixing.first_weights(*_answered(_docs(spark, enumerate(texts))))
     for i, text in enumerate(texts):
-        assert found[i]["score"] == pytest.approx(-_plain_cost(text, counts, start.astype(float), context_mixing.SEGMENT)[0] / np.log(10), rel=1e-3)
+        nats = _plain_cost(text, counts, start.astype(float))
+        assert found[i]["score"] == pytest.approx(-nats / np.log(10), rel=1e-4)
+        assert found[i]["bits_per_byte"] == pytest.approx(nats / np.log(2) / (len(text.encode()) + 1), rel=1e-4)
 
 
 def _answered(docs):
