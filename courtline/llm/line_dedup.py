@@ -22,8 +22,8 @@ from courtline.llm.tables import written
 SHINGLE = 10
 #: Lines with fewer characters, without the white space around them, have too few shingles to be alike: only equal ones are copies.
 LEAST_CHARS = 30
-#: 10 bands of 4 samples: lines with similarity 0.8 share none in 1 of 190 cases, with 0.9 in 1 of 43,000.
-BANDS, ROWS = 10, 4
+#: 18 bands of 4 samples: lines with similarity 0.8 share none in 1 of 13,000 cases.
+BANDS, ROWS = 18, 4
 PERCENT = 80
 #: Bits of the filter that tells which lines' texts are worth moving: 4 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 25

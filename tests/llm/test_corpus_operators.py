@@ -145,6 +145,14 @@ def test_short_lines_go_only_when_equal(spark):
     assert found == {1: (rows[0][1], 0), 2: ("\nAll rights kept!", 2), 3: ("\n", 1), 4: ("é", 0)}
 
 
+def test_bands_find_nearly_all_lines_at_the_limit():
+    sets = np.random.default_rng(7).integers(0, 1 << 63, (4000, 100), dtype=np.uint64)
+    one, other = (np.ascontiguousarray(np.delete(sets, part, axis=1)) for part in (np.s_[:10], np.s_[-10:]))  # 80 of 100 are shared
+    first = np.arange(len(sets)) * 90
+    keys = [line_dedup.signatures(rows.ravel(), first, line_dedup.BANDS, line_dedup.ROWS)[0] for rows in (one, other)]
+    assert (~(keys[0] == keys[1]).any(axis=1)).sum() <= 2
+
+
 # --- benchmark passages
 
 def _overlap(text, items):
