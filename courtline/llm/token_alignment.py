@@ -4,8 +4,8 @@ Both tokenizers end a token at certain bytes of a text.  Where both do, the text
 tokens of each.  To find these bytes, each end of the tokenizer with fewer of them is searched for in the other's list by
 steps of doubling width and then by halving.  A group is a range of ranks in each list.
 
-Neither tokenizer joins a character to a space or line feed after it, so a text is aligned stretch by stretch, and a
-worker aligns each stretch only once.  Pairs of tokens that end together are counted over all documents.  For that, texts
+Neither tokenizer joins a character to a space after it, so a text is aligned stretch by stretch, and a worker aligns
+each stretch only once.  Pairs of tokens that end together are counted over all documents.  For that, texts
 are kept in blocks as numbers of pairs, and each block gets back the counts of its own pairs.
 """
 
@@ -16,20 +16,26 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
-from tokenizers import Tokenizer
 
 from courtline.llm.tables import written
 
+#: The mark that stands for a space in pieces.
+SPACE = "▁"
+#: Begins the key of a stretch that does not begin with a space; no text holds this character.
+NO_SPACE = "\ud800"
+#: How byte-level tokenizers split texts into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where texts may be cut: after a character that is no white space, before a space or line feed.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 #: Stretches remembered in a worker before it starts anew; a few hundred bytes each.
@@ -65,13 +71,6 @@ def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-class Group(NamedTuple):
-    """Tokens of each tokenizer that stand for the same bytes."""
-
-    a: list[int]
-    b: list[int]
-
-
 class Stretch(NamedTuple):
     """What a worker remembers of a stretch of text."""
 
@@ -85,61 +84,94 @@ class Aligner:
     """Aligns texts for one pair of tokenizers; made once for each worker."""
 
     def __init__(self, definition: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        vocabulary = self.a.get_vocab(with_added_tokens=False)
-        letters = _byte_letters()
-        self.bytes_a = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items()}
-        if json.loads(definition)["pre_tokenizer"] != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}:
-            raise ValueError("the first tokenizer must be byte-level and split texts into words")
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.a = _byte_level(json.loads(definition))
+        self.sizes_a = np.array([len(self.a.decode_single_token_bytes(i)) for i in range(self.a.n_vocab)])
         spec = model_format.ModelProto.FromString(model)
         kinds, rules = model_format.ModelProto.SentencePiece, spec.normalizer_spec
-        self.bytes_b = [bytes([int(p.piece[1:-1], 16)]) if p.type == kinds.BYTE else p.piece.replace("▁", " ").encode()
-                        for p in spec.pieces]
-        if (spec.trainer_spec.model_type != model_format.TrainerSpec.BPE or rules.precompiled_charsmap or not rules.add_dummy_prefix
-                or rules.remove_extra_whitespaces or any(re.search(rb"[^ ][ \n]", p) for p in self.bytes_b)):
+        pieces = [b"." if p.type == kinds.BYTE else p.piece.replace(SPACE, " ").encode() for p in spec.pieces]
+        if (spec.trainer_spec.model_type != model_format.TrainerSpec.BPE or not spec.trainer_spec.byte_fallback
+                or rules.precompiled_charsmap or not rules.add_dummy_prefix or rules.remove_extra_whitespaces
+                or any(re.search(rb"[^ ][ \n]", p) for p in pieces)):
             raise ValueError("the second tokenizer must keep texts as they are and begin pieces at spaces")
+        self.sizes_b = np.array(list(map(len, pieces)))
         rules.add_dummy_prefix = False
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
+        #: Ids as text with what follows them: other tokens of the group, or its end.
+        self.words = pa.array([f"{i}{end}" for sizes, ends in ((self.sizes_a, ",|"), (self.sizes_b, ",;"))
+                               for i in range(len(sizes)) for end in ends], pa.large_string())
         self.known: dict[str, Stretch | None] = {}
-        self.pairs: dict[tuple[int, int], int] = {}
-
-    def groups(self, stretches: list[str]) -> list[list[Group] | None]:
-        """The groups of each stretch; None where a tokenizer does not give back its bytes."""
-        found = []
-        for text, a, b in zip(stretches, self.a.encode_batch_fast(stretches, add_special_tokens=False),
-                              self.pieces.encode(stretches, num_threads=1), strict=True):
-            a = a.ids
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            if not b"".join(parts_a) == b"".join(parts_b) == text.encode():
-                found.append(None)
-                continue
-            groups, from_a, from_b = [], 0, 0
-            for i, j in common_ends(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))):
-                groups.append(Group(a[from_a : i + 1], b[from_b : j + 1]))
-                from_a, from_b = i + 1, j + 1
-            found.append(groups)
-        return found
+        self.pairs: dict[int, int] = {}
+
+    @staticmethod
+    def stretches(text: str) -> list[str]:
+        """The stretches of a space and the text, each without the space it begins with, or with a mark if it has none."""
+        if "  " not in text and text[0] != " " and text[-1] != " ":
+            return text.split(" ")
+        return [part[1:] if part[0] == " " else NO_SPACE + part for part in CUT.split(" " + text)]
 
     def learn(self, stretches: set[str]) -> None:
-        """Align the stretches that the worker has not met."""
+        """Align the stretches that the worker has not met, all of them as one long text.
+
+        A text with the mark that stands for spaces in pieces is not given back as it was, so it has no groups.
+        """
         new = list(stretches.difference(self.known))
-        for text, groups in zip(new, self.groups(new), strict=True):
-            if groups is None:
-                self.known[text] = None
-                continue
-            links = [self.pairs.setdefault((a[-1], b[-1]), len(self.pairs)) for a, b in groups]
-            told = "".join(f"{','.join(map(str, a))}|{','.join(map(str, b))};" for a, b in groups)
-            self.known[text] = Stretch(told.encode(), np.array(links, np.int32).tobytes(),
-                                       sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups))
+        texts = [part[1:] if part.startswith(NO_SPACE) else " " + part for part in new]
+        self.known |= {key: None for key, text in zip(new, texts) if SPACE in text}
+        new, texts = [key for key in new if key not in self.known], [text for text in texts if SPACE not in text]
+        if not new:
+            return
+        (ids_a, upto_a), (ids_b, upto_b) = map(_flat, (list(map(self.a.encode_ordinary, texts)), self.b.encode(texts, num_threads=1)))
+        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        if (ends_a[upto_a - 1] != ends_b[upto_b - 1]).any():
+            raise ValueError("a tokenizer does not give back the bytes of a text")
+        last_a, last_b = np.array(common_ends(ends_a.tolist(), ends_b.tolist())).T
+        links = self._numbers(ids_a[last_a], ids_b[last_b]).tobytes()
+        told, places = self._told(ids_a, ids_b, last_a, last_b)
+        groups = np.searchsorted(last_a, upto_a - 1) + 1
+        start = link = a = b = 0
+        for key, end, group, to_a, to_b in zip(new, places[upto_a + upto_b].tolist(), groups.tolist(), upto_a.tolist(), upto_b.tolist()):
+            self.known[key] = Stretch(told[start:end], links[4 * link : 4 * group], to_a - a, to_b - b)
+            start, link, a, b = end, group, to_a, to_b
+
+    def _numbers(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The worker's numbers of pairs of tokens."""
+        keys, places = np.unique(a << 32 | b, return_inverse=True)
+        return np.array([self.pairs.setdefault(key, len(self.pairs)) for key in keys.tolist()], np.int32)[places]
+
+    def _told(self, ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The groups as text, and where each token begins in it: a group's tokens of a, then those of b."""
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        for ids, last, other, shift in ((ids_a, last_a, np.concatenate([[0], last_b + 1]), 0),
+                                        (ids_b, last_b, last_a + 1, 2 * len(self.sizes_a))):
+            group = np.searchsorted(last, np.arange(len(ids)))
+            closes = np.zeros(len(ids), np.int64)
+            closes[last] = 1
+            order[np.arange(len(ids)) + other[group]] = 2 * ids + closes + shift
+        words = self.words.take(pa.array(order))
+        offsets = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
+        return words.buffers()[2].to_pybytes(), offsets
 
     def forget(self) -> None:
         self.known.clear()
         self.pairs.clear()
 
 
+def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and how many there are up to the end of each row."""
+    return np.fromiter(chain.from_iterable(rows), np.int64), np.cumsum(list(map(len, rows)))
+
+
+def _byte_level(definition: dict) -> tiktoken.Encoding:
+    """The byte-level tokenizer that a definition file describes, whose ids are in the order of its merges."""
+    vocabulary, merges, letters = definition["model"]["vocab"], definition["model"]["merges"], _byte_letters()
+    splits = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    if (definition["normalizer"] is not None or definition["pre_tokenizer"] != splits
+            or any(vocabulary[left + right] != 256 + i for i, (left, right) in enumerate(merges))):
+        raise ValueError("the first tokenizer must be byte-level, split texts into words and number its merges in turn")
+    ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if i < 256 + len(merges)}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
 def _byte_letters() -> dict[str, int]:
     """The byte that each letter of a byte-level vocabulary stands for: printable ones stand for themselves, the others
     for the letters from 256 on, in turn."""
@@ -172,8 +204,8 @@ def _block(name: str, aligner: Aligner, documents: list[dict], links: list[bytes
     held = np.flatnonzero(counts)
     own = np.zeros(len(counts), np.int32)
     own[held] = np.arange(len(held))
-    ids = np.array(list(aligner.pairs), np.int32).reshape(-1, 2)[held]
-    pairs = pa.StructArray.from_arrays([pa.array(ids[:, 0]), pa.array(ids[:, 1]), pa.array(counts[held].astype(np.int64))], ["a", "b", "n"])
+    ids = np.fromiter(aligner.pairs, np.int64)[held]
+    pairs = pa.StructArray.from_arrays([pa.array((ids >> 32).astype(np.int32)), pa.array(ids.astype(np.int32)), pa.array(counts[held].astype(np.int64))], ["a", "b", "n"])
     return pa.RecordBatch.from_arrays(
         [pa.array([name]), pa.array([documents], pa.list_(_DOCUMENT)), pa.array([own[numbers].tobytes()], pa.binary()),
          pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), pairs)], ["block", "documents", "links", "pairs"])
@@ -192,7 +224,7 @@ def align_blocks(docs: DataFrame, tokenizer_path: str, model_path: str, told: bo
         documents, links, size, number = [], [], 0, 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                parts = CUT.split(" " + text) if (text := text.as_py()) else []
+                parts = aligner.stretches(text) if (text := text.as_py()) else []
                 try:
                     found = [aligner.known[part] for part in parts]
                 except KeyError:
@@ -217,7 +249,6 @@ def align_blocks(docs: DataFrame, tokenizer_path: str, model_path: str, told: bo
                     documents, links, size, number = [], [], 0, number + 1
         if documents:
             yield _block(f"{TaskContext.get().partitionId()}-{number}", aligner, documents, links)
-        aligner.forget()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, _BLOCKS)
 
