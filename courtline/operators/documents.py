@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import game_code_date, season_of
-from courtline.sources.documents import PLAY_FIELDS, fetch_status, parse_documents, spread_for_parsing
+from courtline.sources.documents import PLAY_FIELDS, fetch_status, parse_documents
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -47,13 +47,11 @@ def final_documents_from_landing(documents: DataFrame, listed_gids: DataFrame |
     The choice runs on the cheap status parse; landed rows are then narrowed to the chosen doc_ids with a
     semi join (the chosen ids are small next to the bodies) and only those bodies get the full parse.
     """
-    spread = spread_for_parsing(documents)
-    status = fetch_status(spread)
-    candidates = usable(status).select("gid", "fetched_at", "doc_id")
+    candidates = usable(fetch_status(documents)).select("gid", "fetched_at", "doc_id")
     if listed_gids is not None:
         candidates = candidates.join(listed_gids.select("gid"), "gid", "left_semi")
     chosen = latest_fetch_ids(candidates)
-    return parse_documents(spread.join(chosen, ["gid", "doc_id"], "left_semi"))
+    return parse_documents(documents.join(chosen, ["gid", "doc_id"], "left_semi"))
 
 
 def document_plays(documents: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from courtline.functions.text import blank_as_null_text
 from courtline.operators.documents import document_plays, final_documents, final_documents_from_landing
 from courtline.operators.schedule import schedule_entries
 
+#: Outcomes of staged rows; other modules add more reasons why rows are left out.
+LOADED, BAD_TRICODE = "loaded", "bad tricode"
+
 STAGING_PLAY_COLUMNS = [
     "description",
     "game_code",
@@ -128,18 +131,16 @@ def _teams_with_trimmed_tricode(team_feed: DataFrame) -> DataFrame:
     )
 
 
-def _valid_tricode():
-    return F.coalesce(F.length("tricode") == 3, F.lit(False))
+def team_outcomes(team_feed: DataFrame) -> DataFrame:
+    """Staging teams with their ``outcome``: rows whose tricode is not three characters after dropping trailing blanks
+    are left out."""
+    valid = F.coalesce(F.length("tricode") == 3, F.lit(False))
+    return _teams_with_trimmed_tricode(team_feed).withColumn("outcome", F.when(valid, LOADED).otherwise(BAD_TRICODE))
 
 
 def extract_teams(team_feed: DataFrame) -> DataFrame:
-    """Staging teams; rows whose tricode is not three characters after dropping trailing blanks are left out."""
-    return _teams_with_trimmed_tricode(team_feed).filter(_valid_tricode())
-
-
-def team_tricode_rejects(team_feed: DataFrame) -> DataFrame:
-    """Team rows left out of the staging teams because of their tricode."""
-    return _teams_with_trimmed_tricode(team_feed).filter(~_valid_tricode())
+    """Staging teams, without those that :func:`team_outcomes` leaves out."""
+    return team_outcomes(team_feed).filter(F.col("outcome") == LOADED).drop("outcome")
 
 
 # Cross-check SQL (DuckDB dialect) over the landing tables registered as views; tests compare the

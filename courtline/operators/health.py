@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.functions.dates import game_code_date, utc_date
-from courtline.sources.documents import REASON_EMPTY, REASON_STATUS, REASON_UNPARSABLE, fetch_status
+from courtline.sources.documents import REASON_EMPTY, REASON_STATUS, REASON_UNPARSABLE
 
 
-def fetch_health_daily(documents: DataFrame) -> DataFrame:
+def fetch_health_daily(statuses: DataFrame) -> DataFrame:
     """Per UTC fetch date: volume, usable, failed, empty and unparsable fetches, games touched and refetches.
 
-    A refetch is a usable fetch whose body equals an earlier usable fetch's body for the same game.
+    ``statuses`` has the status of every fetch and the ``digest`` of its body.  A refetch is a usable fetch whose body equals an earlier usable fetch's body for the same game.
     Bodies are compared by SHA-256 digest.  Instead of joining every fetch back to the first copy (which
     would gather a heavily refetched game in one task), copies are counted per (game, digest, date) and
     the first copy's date is found per (game, digest): both are partial aggregates.
     """
-    parsed = fetch_status(documents.withColumn("digest", F.sha2("body", 256)), keep=("digest",))
-    dated = parsed.withColumn("fetch_date", utc_date(F.col("fetched_at")))
+    dated = statuses.withColumn("fetch_date", utc_date(F.col("fetched_at")))
     daily = dated.groupBy("fetch_date").agg(
         F.count("*").alias("fetches"),
         F.count_if("ok").alias("usable"),

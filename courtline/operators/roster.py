@@ -36,73 +36,48 @@ def latest_records(player_feed: DataFrame) -> DataFrame:
     return latest.select("person_id", "r.*")
 
 
-def _versions(records: DataFrame) -> DataFrame:
-    w = Window.partitionBy("person_id").orderBy("season")
-    changed = F.lit(False)
-    for c in TRACKED:
-        changed = changed | ~F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    starts = F.lag("season").over(w).isNull() | (F.lag("season").over(w) != F.col("season") - 1) | changed
-    numbered = records.withColumn("version_no", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    latest_season = F.max("season").over(Window.partitionBy("person_id"))
-    numbered = numbered.withColumn("latest_season", latest_season)
-    versions = numbered.groupBy("person_id", "version_no").agg(
-        F.min("season").alias("valid_from"),
-        F.max("season").alias("valid_to"),
-        F.max_by(F.struct(*TRACKED, "first_name", "last_name"), F.col("season")).alias("v"),
-        F.max("latest_season").alias("latest_season"),
-    )
-    return versions.select(
-        "person_id", "valid_from", "valid_to", "v.team_id", "v.jersey", "v.pos", "v.is_active",
-        "v.first_name", "v.last_name", (F.col("valid_to") == F.col("latest_season")).alias("is_current"),
-    )
+NAMES = ["first_name", "last_name"]
+HISTORY_COLUMNS = ["person_id", "valid_from", "valid_to", *TRACKED, *NAMES, "is_current"]
+
+
+def _season_intervals(player_feed: DataFrame) -> DataFrame:
+    """Each person's record of each season, valid for that season alone."""
+    season = F.col("season")
+    return season_records(player_feed).select("person_id", season.alias("valid_from"), season.alias("valid_to"), *TRACKED, *NAMES)
+
+
+def _joined_intervals(intervals: DataFrame) -> DataFrame:
+    """Versions from disjoint intervals: those that follow on one another with the same tracked values become one."""
+    by_time = Window.partitionBy("person_id").orderBy("valid_from")
+    follows = F.lag("valid_to").over(by_time).eqNullSafe(F.col("valid_from") - 1)
+    for name in TRACKED:
+        follows = follows & F.lag(name).over(by_time).eqNullSafe(F.col(name))
+    numbered = intervals.withColumn("version", F.sum((~follows).cast("int")).over(by_time)).withColumn(
+        "latest", F.max("valid_to").over(Window.partitionBy("person_id")))
+    versions = numbered.groupBy("person_id", "version").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"),
+        F.max_by(F.struct(*TRACKED, *NAMES), "valid_to").alias("last"), F.first("latest").alias("latest"))
+    return versions.select("person_id", "valid_from", "valid_to", "last.*", (F.col("valid_to") == F.col("latest")).alias("is_current"))
 
 
 def player_history_scd2(player_feed: DataFrame) -> DataFrame:
     """Versioned player dimension: a new version on any change of team, jersey, position or active flag,
     or after a skipped season."""
-    return _versions(season_records(player_feed))
-
-
-HISTORY_COLUMNS = ["person_id", "valid_from", "valid_to", "team_id", "jersey", "pos", "is_active",
-                   "first_name", "last_name", "is_current"]
+    return _joined_intervals(_season_intervals(player_feed))
 
 
-def merge_season_into_history(history: DataFrame, season_feed: DataFrame) -> DataFrame:
-    """Merge one new season's feed records into a stored history.
+def merge_into_history(player_feed: DataFrame, history: DataFrame | None) -> DataFrame:
+    """A stored history with the seasons of a player feed merged in.
 
-    A person whose current version ends the season before and whose tracked values are unchanged has
-    that version extended; otherwise the current version is closed and a new one opened.  Persons
-    already holding the season keep their rows, so merging the same season again changes nothing.
+    Seasons may arrive in any order: one that fills a gap joins the versions on both sides if the tracked values are the
+    same.  A person's seasons that the history already covers are left as they are, so merging a feed again changes
+    nothing.
     """
-    new = season_records(season_feed)
-    season = new.select(F.max("season")).first()[0]
-    if season is None:
-        return history
-    new = new.filter(F.col("season") == season)
-    current = history.filter("is_current").alias("h")
-    already = history.filter(F.col("valid_to") >= season).select("person_id").distinct()
-    incoming = new.join(already, "person_id", "left_anti").alias("n")
-    joined = incoming.join(current, "person_id", "left")
-    same = F.lit(True)
-    for c in TRACKED:
-        same = same & F.col(f"h.{c}").eqNullSafe(F.col(f"n.{c}"))
-    extend = F.col("h.valid_to").isNotNull() & (F.col("h.valid_to") == season - 1) & same
-    extended = joined.filter(extend).select(
-        "person_id", F.col("h.valid_from").alias("valid_from"), F.lit(season).alias("valid_to"),
-        *[F.col(f"n.{c}").alias(c) for c in TRACKED], F.col("n.first_name"), F.col("n.last_name"),
-        F.lit(True).alias("is_current"),
-    )
-    opened = joined.filter(~extend).select(
-        "person_id", F.lit(season).alias("valid_from"), F.lit(season).alias("valid_to"),
-        *[F.col(f"n.{c}").alias(c) for c in TRACKED], F.col("n.first_name"), F.col("n.last_name"),
-        F.lit(True).alias("is_current"),
-    )
-    moved = incoming.select("person_id")
-    untouched = history.join(moved, "person_id", "left_anti")
-    closed = history.join(moved, "person_id", "left_semi")
-    extended_keys = extended.select("person_id", "valid_from")
-    closed = closed.join(extended_keys, ["person_id", "valid_from"], "left_anti").withColumn("is_current", F.lit(False))
-    return untouched.unionByName(closed).unionByName(extended).unionByName(opened).select(*HISTORY_COLUMNS)
+    if history is None:
+        return player_history_scd2(player_feed)
+    known = history.select("person_id", F.explode(F.sequence("valid_from", "valid_to")).alias("valid_from"))
+    new = _season_intervals(player_feed).join(known, ["person_id", "valid_from"], "left_anti")
+    return _joined_intervals(history.drop("is_current").unionByName(new))
 
 
 def _team_or_none(team: str):

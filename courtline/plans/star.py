@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.functions.dates import utc_date
-
 from courtline.operators import checks, extract, load, schedule
 from courtline.operators.documents import final_documents_from_landing
 from courtline.sources import landing
-from courtline.sources.documents import PARSED_COLUMNS, fetch_status, parse_documents
+from courtline.sources.documents import fetch_status, parse_documents
 
 DEFAULT_SEASON = 2024
 
@@ -29,22 +27,6 @@ def fetch_statuses(spark: SparkSession, landing_dir: str) -> DataFrame:
     return fetch_status(landing.read_documents(spark, landing_dir))
 
 
-def convert_documents_to_parquet(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each fetch parsed once into typed nested columns (see :func:`write_parsed_documents`)."""
-    return parsed_documents(spark, landing_dir).select(*[c for c in PARSED_COLUMNS if c != "body_chars"])
-
-
-def write_parsed_documents(parsed: DataFrame, path: str) -> None:
-    """Store parsed documents as Parquet partitioned by fetch date; reruns replace whole fetch dates."""
-    (
-        parsed.withColumn("fetch_date", utc_date(F.col("fetched_at")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fetch_date")
-        .parquet(path)
-    )
-
-
 # --- extracts -----------------------------------------------------------------------------------
 
 
@@ -101,10 +83,18 @@ def duplicate_game_codes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return checks.duplicate_keys(load_schedule_dim(spark, landing_dir), "game_code", distinct_dates="game_date")
 
 
-def fact_row_count_check(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Fact row count and whether it exceeds ten; counting needs no surrogate keys, so none are made."""
+def fact_row_count_check(spark: SparkSession, landing_dir: str, fail_on_check: bool = False) -> DataFrame:
+    """Fact row count and whether it exceeds ten; counting needs no surrogate keys, so none are made.
+
+    With ``fail_on_check`` a fact that is too small raises :class:`courtline.operators.checks.DataCheckFailed`.
+    """
     pairs = load.fact_pairs(extract_plays(spark, landing_dir), extract_schedule(spark, landing_dir))
-    return checks.fact_row_count(pairs)
+    result = checks.fact_row_count(pairs)
+    if fail_on_check:
+        row = result.first()
+        if not row["passed"]:
+            raise checks.DataCheckFailed(f"the play fact has only {row['fact_rows']} rows")
+    return result
 
 
 def run_data_checks(spark: SparkSession, landing_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
@@ -120,32 +110,29 @@ def run_data_checks(spark: SparkSession, landing_dir: str, season: int = DEFAULT
 def not_null_violations(spark: SparkSession, landing_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
     """Nulls in declared not-null columns, over the loads without their own null filters."""
     staging_schedule = extract_schedule(spark, landing_dir)
-    fact = load.with_surrogate_key(load.fact_pairs(extract_plays(spark, landing_dir), staging_schedule, keep_undated=True))
-    schedule_rows = staging_schedule.select(*load.SCHEDULE_DIM_COLUMNS)
-    team_rows = extract_teams(spark, landing_dir)
-    player_rows = extract_players(spark, landing_dir, season)
+    pairs = load.fact_pairs(extract_plays(spark, landing_dir), staging_schedule, keep_undated=True)
     return checks.not_null_counts(
         [
-            ("play_fact", "pk_id", fact),
-            ("play_fact", "game_date", fact),
-            ("schedule_dim", "game_code", schedule_rows),
-            ("team_dim", "team_id", team_rows),
-            ("player_dim", "player_id", player_rows),
+            # Keys are numbered without the sort that the stored fact gets.
+            ("play_fact", pairs.select("game_date", F.monotonically_increasing_id().alias("pk_id")), ["pk_id", "game_date"]),
+            ("schedule_dim", staging_schedule, ["game_code"]),
+            ("team_dim", extract_teams(spark, landing_dir), ["team_id"]),
+            ("player_dim", extract_players(spark, landing_dir, season), ["player_id"]),
         ]
     )
 
 
 def orphan_foreign_keys(spark: SparkSession, landing_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """Key values of the fact and the player dimension that the tables they refer to lack."""
     fact = load.fact_pairs(extract_plays(spark, landing_dir), extract_schedule(spark, landing_dir))
-    schedule_dim = load_schedule_dim(spark, landing_dir)
-    players = load_player_dim(spark, landing_dir, season)
-    teams = load_team_dim(spark, landing_dir)
-    return (
-        checks.orphans("fact.game_code->schedule", fact, "game_code", schedule_dim, "game_code")
-        .unionByName(checks.orphans("fact.player_id->players", fact, "player_id", players, "player_id"))
-        .unionByName(checks.orphans("fact.team_id->teams", fact, "team_id", teams, "team_id"))
-        .unionByName(checks.orphans("players.team_id->teams", players, "team_id", teams, "team_id"))
-    )
+    to_schedule, to_players = "fact.game_code->schedule", "fact.player_id->players"
+    to_teams, players_to_teams = "fact.team_id->teams", "players.team_id->teams"
+    return checks.orphans([
+        checks.Keys(fact, refers={to_schedule: "game_code", to_players: "player_id", to_teams: "team_id"}),
+        checks.Keys(load_schedule_dim(spark, landing_dir), referred={to_schedule: "game_code"}),
+        checks.Keys(load_player_dim(spark, landing_dir, season), {players_to_teams: "team_id"}, {to_players: "player_id"}),
+        checks.Keys(load_team_dim(spark, landing_dir), referred={to_teams: "team_id", players_to_teams: "team_id"}),
+    ])
 
 
 # --- document health ----------------------------------------------------------------------------

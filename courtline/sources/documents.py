@@ -1,10 +1,9 @@
 """Parsing of landed play-by-play documents.
 
 A document body is JSON ``{"g": {"mid", "gid", "gcode", "next", "pd": [{"p", "pla": [play, ...]}]}}``.
-Every leaf is read as text first and then converted with ``try_cast``: integer text such as ``"12"``
-becomes 12, while values of the wrong shape become null instead of making the whole document
-unreadable.  Truncated bodies and HTML error pages land in the corrupt-record column and are reported
-as unparsable.  The whole parse is a map-side projection: no shuffle.
+Each body is parsed once, into a VARIANT value that knows the type of every leaf.  Fields are then taken from it as
+text and converted with ``try_cast``: integer text such as ``"12"`` becomes 12, while values of the wrong shape become
+null instead of making the whole document unreadable.  The whole parse is a map-side projection: no shuffle.
 """
 
 from __future__ import annotations
@@ -29,65 +28,36 @@ PLAY_FIELDS = [
     ("vs", "int"),
 ]
 
-_TEXT = T.StringType()
-_RAW_PLAY = T.StructType([T.StructField(name, _TEXT) for name, _ in PLAY_FIELDS])
-_RAW_PERIOD = T.StructType([T.StructField("p", _TEXT), T.StructField("pla", T.ArrayType(_RAW_PLAY))])
-RAW_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "g",
-            T.StructType(
-                [
-                    T.StructField("mid", _TEXT),
-                    T.StructField("gid", _TEXT),
-                    T.StructField("gcode", _TEXT),
-                    T.StructField("next", _TEXT),
-                    T.StructField("pd", T.ArrayType(_RAW_PERIOD)),
-                ]
-            ),
-        ),
-        T.StructField("_corrupt_record", _TEXT),
-    ]
-)
-
 _SPARK_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "string": T.StringType()}
 PLAY_TYPE = T.StructType([T.StructField(n, _SPARK_TYPES[t]) for n, t in PLAY_FIELDS])
 PERIODS_TYPE = T.ArrayType(
     T.StructType([T.StructField("p", T.IntegerType()), T.StructField("pla", T.ArrayType(PLAY_TYPE))])
 )
+#: The lists of periods and plays with every field as text.
+_TEXT_PERIODS = f"array<struct<p:string,pla:array<struct<{','.join(f'{name}:string' for name, _ in PLAY_FIELDS)}>>>>"
 
 # Reasons a fetch cannot be loaded, checked in this order.
 REASON_STATUS, REASON_EMPTY, REASON_UNPARSABLE = "status", "empty", "unparsable"
 
 PARSED_COLUMNS = ["doc_id", "gid", "fetched_at", "status", "ok", "reason", "gcode", "mid", "periods", "body_chars"]
+STATUS_COLUMNS = ["doc_id", "gid", "fetched_at", "status", "ok", "reason", "gcode", "body_chars"]
 
 
 def _typed_play(raw: Column) -> Column:
     return F.struct(*[raw[name].try_cast(t).alias(name) for name, t in PLAY_FIELDS])
 
 
-def _typed_periods(raw_pd: Column) -> Column:
+def _typed_periods(raw: Column) -> Column:
+    """Typed periods and plays; entries of the lists that are no objects are left out."""
     return F.transform(
-        raw_pd,
+        F.filter(raw, lambda period: period.isNotNull()),
         lambda period: F.struct(
             period["p"].try_cast("int").alias("p"),
-            F.transform(period["pla"], _typed_play).alias("pla"),
+            F.transform(F.filter(period["pla"], lambda play: play.isNotNull()), _typed_play).alias("pla"),
         ),
     )
 
 
-def parse_body(body: Column, schema: T.StructType | None = None) -> Column:
-    """Parse body text with the raw document schema (corrupt text goes to ``_corrupt_record``).
-
-    The body is read as the one member of an object, so that text after the document makes it corrupt.
-    """
-    fields = schema or RAW_BODY_SCHEMA
-    outer = T.StructType([T.StructField("document", T.StructType(fields.fields[:-1])), fields.fields[-1]])
-    parsed = F.from_json(F.concat(F.lit('{"document":'), body, F.lit("}")), outer, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"})
-    return F.struct(parsed["document"]["g"].alias("g"), parsed["_corrupt_record"].alias("_corrupt_record"))
-
-
 def _evaluate_once(*columns: Column) -> Column:
     """Wrap expensive expressions in a one-row generator.
 
@@ -97,56 +67,26 @@ def _evaluate_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def spread_for_parsing(documents: DataFrame) -> DataFrame:
-    """Spread document text over all cores when the scan yields fewer splits than the session's
-    parallelism (a few large files, as in small landings); large landings already scan in many more
-    splits than cores and are parsed where they are read, without a shuffle.  Streaming frames are
-    left as they are."""
-    if documents.isStreaming:
-        return documents
-    try:
-        parallelism = documents.sparkSession.sparkContext.defaultParallelism
-        splits = documents.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) parse where the rows are read.
-        return documents
-    if splits >= parallelism:
-        return documents
-    # Hashing the unique fetch id spreads rows evenly and deterministically (safe to recompute).
-    return documents.repartition(parallelism, "doc_id")
-
-
-# Only what decides usability: the text code and the shape of the lists of periods and plays.  Parsing
-# still checks the syntax of the whole body, so usability is the same as with the full schema.
-STATUS_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "g",
-            T.StructType(
-                [
-                    T.StructField("gcode", _TEXT),
-                    T.StructField("pd", T.ArrayType(T.StructType(
-                        [T.StructField("p", _TEXT), T.StructField("pla", T.ArrayType(T.StructType([T.StructField("evt", _TEXT)])))]))),
-                ]
-            ),
-        ),
-        T.StructField("_corrupt_record", _TEXT),
-    ]
-)
+def _parsed(documents: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, Column]:
+    """The fetches with their body as VARIANT value ``_list``, and the reason why each is unusable (null if it is not).
 
-STATUS_COLUMNS = ["doc_id", "gid", "fetched_at", "status", "ok", "reason", "gcode", "body_chars"]
-
-
-def _classified(documents: DataFrame, schema: T.StructType, keep: tuple[str, ...]) -> tuple[DataFrame, Column]:
-    parsed = spread_for_parsing(documents).select(
+    The body is parsed as an element of a list, and a hash of the body is put after it.  Whatever follows the document
+    in the body breaks the list or takes the hash's place, so only a body that is one JSON value and nothing else has
+    the hash as second element.
+    """
+    # A repeated field is unusual but valid JSON; one of its values counts.
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    checksum = F.xxhash64("body")
+    text = F.concat(F.lit("["), "body", F.lit(","), checksum.cast("string"), F.lit("]"))
+    attempted = (F.col("status") == 200) & (F.col("body") != "")
+    parsed = documents.select(
         "doc_id", "gid", "fetched_at", "status", "body", *keep,
-        _evaluate_once(parse_body(F.col("body"), schema).alias("_j")),
+        _evaluate_once(F.when(attempted, F.try_parse_json(text)).alias("_list"), checksum.alias("_checksum")),
     )
     readable = (
-        F.col("_j._corrupt_record").isNull()
-        & F.col("_j.g.gcode").isNotNull()
-        & F.col("body").rlike(r'"gcode"\s*:\s*"')  # leaves are read as text, so a number must be told apart here
-        & F.col("_j.g.pd").isNotNull()
+        (F.try_variant_get("_list", "$[1]", "bigint") == F.col("_checksum"))
+        & (F.schema_of_variant(F.try_variant_get("_list", "$[0].g.gcode", "variant")) == "STRING")
+        & F.try_variant_get("_list", "$[0].g.pd", "array<variant>").isNotNull()
     )
     reason = (
         F.when(~F.coalesce(F.col("status") == 200, F.lit(False)), F.lit(REASON_STATUS))
@@ -156,6 +96,15 @@ def _classified(documents: DataFrame, schema: T.StructType, keep: tuple[str, ...
     return parsed, reason
 
 
+def _status(reason: Column) -> list[Column]:
+    return [
+        reason.isNull().alias("ok"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.try_variant_get("_list", "$[0].g.gcode", "string")).alias("gcode"),
+        F.length("body").cast("bigint").alias("body_chars"),
+    ]
+
+
 def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per fetch: its identity, whether it is usable, why not, and the typed document.
 
@@ -164,40 +113,27 @@ def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     document columns are null.  ``body_chars`` is the body length in characters; columns named in
     ``keep`` are passed through.
     """
-    parsed, reason = _classified(documents, RAW_BODY_SCHEMA, keep)
-    ok = reason.isNull()
-    return parsed.select(
-        "doc_id",
-        "gid",
-        "fetched_at",
-        "status",
-        *keep,
+    parsed, reason = _parsed(documents, keep)
+    typed = parsed.select(
+        "doc_id", "gid", "fetched_at", "status", *keep, "_list",
+        _evaluate_once(*_status(reason)),
+    ).select(
+        "*",
         _evaluate_once(
-            ok.alias("ok"),
-            reason.alias("reason"),
-            F.when(ok, F.col("_j.g.gcode")).alias("gcode"),
-            F.when(ok, F.col("_j.g.mid").try_cast("bigint")).alias("mid"),
-            F.when(ok, _typed_periods(F.col("_j.g.pd"))).alias("periods"),
-            F.length("body").cast("bigint").alias("body_chars"),
+            F.when(F.col("ok"), F.try_variant_get("_list", "$[0].g.mid", "string").try_cast("bigint")).alias("mid"),
+            F.when(F.col("ok"), _typed_periods(F.try_variant_get("_list", "$[0].g.pd", _TEXT_PERIODS))).alias("periods"),
         ),
-    ).select(*PARSED_COLUMNS, *keep)
+    )
+    return typed.select(*PARSED_COLUMNS, *keep)
 
 
 def fetch_status(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Usability, reason and game code of every fetch, without building the plays.
+    """Usability, reason and game code of every fetch, by the rule of :func:`parse_documents`, without the plays.
 
-    About half the cost of :func:`parse_documents`; jobs that only choose, count or set aside fetches
-    use this.
+    Jobs that only choose, count or set aside fetches use this: it takes a third of the time.
     """
-    parsed, reason = _classified(documents, STATUS_BODY_SCHEMA, keep)
-    ok = reason.isNull()
-    return parsed.select(
-        "doc_id", "gid", "fetched_at", "status", *keep,
-        ok.alias("ok"),
-        reason.alias("reason"),
-        F.when(ok, F.col("_j.g.gcode")).alias("gcode"),
-        F.length("body").cast("bigint").alias("body_chars"),
-    )
+    parsed, reason = _parsed(documents, keep)
+    return parsed.select("doc_id", "gid", "fetched_at", "status", *keep, _evaluate_once(*_status(reason))).select(*STATUS_COLUMNS, *keep)
 
 
 # Cross-check SQL (DuckDB dialect) over the document table registered as a view; tests compare the

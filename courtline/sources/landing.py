@@ -153,8 +153,15 @@ def read_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(landing_dir, name))
 
 
+#: Session setting: the number of partitions that landed documents are dealt to before they are parsed.  Unset, they are
+#: parsed where they are read.  It helps with a landing of few large row groups, which has fewer splits than cores.
+PARSE_PARTITIONS = "spark.courtline.parse.partitions"
+
+
 def read_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return read_table(spark, landing_dir, PBP_DOCUMENTS)
+    documents = read_table(spark, landing_dir, PBP_DOCUMENTS)
+    partitions = spark.conf.get(PARSE_PARTITIONS, None)
+    return documents.repartition(int(partitions), "doc_id") if partitions else documents
 
 
 def read_schedule_feed(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ A table keeps the partition columns of its first version.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from typing import NamedTuple
@@ -65,15 +66,28 @@ def _next(df: DataFrame, before: Version | None, partition_by: tuple[str, ...])
     return Version(number, f"version-{number}-{uuid.uuid4().hex}", nullable, partition_by)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
-    """Write ``df`` as a new version of the table and return the version number."""
+def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), **files: str) -> int:
+    """Write ``df`` as a new version of the table and return the version number.  ``files`` are Parquet options."""
     spark = df.sparkSession
     version = _next(df, latest(spark, path), partition_by)
-    df.write.partitionBy(*partition_by).parquet(f"{path}/{version.folder}")
+    df.write.partitionBy(*partition_by).options(**files).parquet(f"{path}/{version.folder}")
     _list(spark, path, version)
     return version.number
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: dt.date | int | str, **files: str) -> int:
+    """Overwrite the partition of the current version whose ``column`` is ``value`` with the rows of ``df``, all of
+    which belong there.  Without rows the partition becomes empty.  ``files`` are Parquet options."""
+    spark = df.sparkSession
+    before = latest(spark, path)
+    if before is None:
+        return replace_table(df, path, (column,), **files)
+    _next(df, before, (column,))
+    inside = df.select([name for name in before.schema.fieldNames() if name != column])
+    inside.write.mode("overwrite").options(**files).parquet(f"{path}/{before.folder}/{column}={value}")
+    return before.number
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> int:
     """Overwrite only the partitions of the current version that ``df`` holds rows for."""
     spark = df.sparkSession

@@ -105,12 +105,26 @@ def test_history_versions_and_gaps(spark):
     assert rows == [("1", 2021, 2022, "7", "1", False), ("1", 2023, 2023, "8", "9", False),
                     ("1", 2025, 2025, "8", "9", True), ("2", 2024, 2025, "7", "1", True)]
     history = roster.player_history_scd2(feed.filter("season < 2025"))
-    merged = roster.merge_season_into_history(history, feed.filter("season = 2025"))
+    merged = roster.merge_into_history(feed.filter("season = 2025"), history)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, roster.player_history_scd2(feed).collect()))
-    again = roster.merge_season_into_history(merged, feed.filter("season = 2025"))
+    again = roster.merge_into_history(feed.filter("season = 2025"), merged)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_seasons_merge_into_the_stored_history_in_any_order(spark, data_root, scratch):
+    from courtline.plans import nightly
+
+    feed = landing.read_player_feed(spark, f"{data_root}/odd")
+    seasons = [row[0] for row in feed.select("season").distinct().orderBy("season").collect()]
+    once = sorted(map(repr, roster.player_history_scd2(feed).collect()))
+    for number, order in enumerate((seasons[::-1], seasons[1::2] + seasons[::2])):
+        for season in order:
+            folder = f"{scratch}/landing-{number}-{season}"
+            feed.filter(feed.season == season).write.parquet(landing.table_path(folder, landing.PLAYER_FEED))
+            stored = nightly.player_history(spark, folder, f"{scratch}/warehouse-{number}")
+        assert sorted(map(repr, stored.collect())) == once
+
+
 def test_measurements_and_age(spark):
     feed = _feed(spark, [{"person_id": "1", "season": 2024, "first_name": " Ann\u00a0", "last_name": "de  la Cruz",
                           "height_feet": " 6", "height_inches": "x", "weight_pounds": "\t210 ",

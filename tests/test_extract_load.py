@@ -149,6 +149,10 @@ def test_team_tricodes(spark):
     assert sorted(r["team_id"] for r in extract.team_tricode_rejects(feed).collect()) == ["2", "3", "4"]
 
 
+def rows_without_key(fact, columns):
+    return fact.select(*columns).collect()
+
+
 def test_fact_multiplies_duplicate_codes_and_drops_undated(spark):
     plays = spark.createDataFrame(
         [("d1", "A", "1", 1, 2, "1", "9", "7")] * 2 + [("d2", "B", "2", None, None, "1", "9", "7"),
@@ -165,8 +169,11 @@ def test_fact_multiplies_duplicate_codes_and_drops_undated(spark):
     rows = fact.collect()
     assert len(rows) == 4 and {r["game_code"] for r in rows} == {"A"}
     assert len({r["pk_id"] for r in rows}) == 4 and all(r["pk_id"] is not None for r in rows)
-    report = {(r["reason"], r["game_code"]): r["plays"] for r in load.fact_load_report(plays, sched).collect()}
-    assert report == {("schedule_date_null", "B"): 1, ("no_schedule_row", "C"): 1}
+    marked = load.play_outcomes(plays, sched)
+    assert sorted((r["game_code"], r["outcome"], len(r["dates"] or [])) for r in marked.collect()) == [
+        ("A", "loaded", 2), ("A", "loaded", 2), ("B", "null game date", 0), ("C", "no schedule row", 0)]
+    dated = load.dated_plays(marked.filter("outcome = 'loaded'"))
+    assert sorted(map(repr, dated.collect())) == sorted(map(repr, rows_without_key(fact, dated.columns)))
 
 
 def test_fact_keys_are_unique_on_sample(spark, small_dir):

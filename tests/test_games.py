@@ -189,10 +189,10 @@ def test_approximate_quantiles_and_distinct(plays_df, plays_pd):
 
 
 def test_parsed_store_gives_the_same_game_plays(spark, small_dir, scratch, plays_df):
-    from courtline.plans import star
+    from courtline.sources import parsed_store
 
     store = f"{scratch}/parsed"
-    star.write_parsed_documents(star.parsed_documents(spark, small_dir), store)
+    assert parsed_store.update(spark, small_dir, store)
     from_store = analytics.game_final_scores(spark, small_dir, parsed_dir=store)
     direct = games.final_scores(plays_df)
     assert sorted(map(tuple, from_store.collect())) == sorted(map(tuple, direct.collect()))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from courtline.plans import nightly
-from courtline.sources import landing, tables
+from courtline.sources import landing, parsed_store, tables
 from courtline.sources.documents import fetch_status, parse_documents
 from tests.helpers import body, documents, game, play, schedule_feed, write_landing
 
@@ -39,7 +39,7 @@ def test_nightly_then_daily_then_nightly_in_one_warehouse(spark, tiny_dir, scrat
     plays, games = tables.read_current(spark, fact).count(), tables.read_current(spark, dim).count()
     day = tables.read_current(spark, fact).selectExpr("max(game_date)").first()[0]
     nightly.append_daily_games(spark, tiny_dir, day, "2030-01-01T00:00:00+00:00", scratch)
-    assert (nightly.read_stored_fact(spark, fact).count(), nightly.read_stored_schedule(spark, dim).count()) == (plays, games)
+    assert (tables.read_current(spark, fact).count(), tables.read_current(spark, dim).count()) == (plays, games)
     nightly.nightly_full_refresh(spark, tiny_dir, scratch)
     assert (tables.read_current(spark, fact).count(), tables.read_current(spark, dim).count()) == (plays, games)
 
@@ -69,16 +69,95 @@ def test_an_export_reports_only_the_games_of_its_run(spark, scratch):
     assert [r["game_id"] for r in nightly.export_per_game_csv(spark, folder, root).collect()] == ["0022100002"]
 
 
-@pytest.mark.parametrize("text, usable", [
-    ('{"g":{"gcode":"20211101/AAABBB","pd":[{"p":1,"pla":[{"evt":1}]}]}}', True),
-    ("{'g':{'gcode':'20211101/AAABBB','pd':[]}}", False),
-    ('{"g":{"gcode":"20211101/AAABBB","pd":[]}} and more', False),
-    ('{"g":{"gcode":20211101,"pd":[]}}', False),
-    ('{"g":{"gcode":"20211101/AAABBB","pd":[{"p":1,"pla":"none"}]}}', False),
-    ('{"g":{"gcode":"20211101/AAABBB","pd":[', False),
-    ("<html></html>", False),
+def test_an_update_parses_only_fetches_that_the_store_lacks(spark, scratch):
+    folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "root")
+    first = [_fetch(1, 1, "2021-11-02T12:00:00"), _fetch(2, 2, "2021-11-03T12:00:00")]
+    _landing(spark, folder, first)
+    assert nightly.append_daily_games(spark, folder, "2021-11-01", warehouse_dir=root).count() == 2
+    _landing(spark, folder, [*first, _fetch(3, 2, "2021-11-03T11:00:00"), (4, "0022100002", "2021-11-04T00:00:00", 500, None)])
+    assert nightly.append_daily_games(spark, folder, "2021-11-02", "2021-11-05T00:00:00", root).count() == 2
+    store = tables.read_current(spark, f"{root}/parsed_documents")
+    assert sorted((r["doc_id"], r["batch"]) for r in store.collect()) == [(1, 0), (2, 0), (3, 1), (4, 1)]
+    assert parsed_store.update(spark, folder, f"{root}/parsed_documents")
+    assert tables.read_current(spark, f"{root}/parsed_documents").count() == 4
+    _landing(spark, folder, first[:1])
+    assert [r["doc_id"] for r in parsed_store.read(spark, f"{root}/parsed_documents", folder).collect()] == [1]
+
+
+def test_a_day_that_loses_its_games_leaves_no_rows(spark, scratch):
+    folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "root")
+    fetches = [_fetch(1, 1, "2021-11-02T11:00:00"), _fetch(2, 2, "2021-11-02T11:00:00")]
+    _landing(spark, folder, fetches)
+    for day in ("2021-11-01", "2021-11-02"):
+        nightly.append_daily_games(spark, folder, day, warehouse_dir=root)
+    _landing(spark, folder, fetches[1:])
+    assert nightly.append_daily_games(spark, folder, "2021-11-01", warehouse_dir=root).count() == 0
+    fact = tables.read_current(spark, f"{root}/play_fact")
+    assert [str(r["game_date"]) for r in fact.collect()] == ["2021-11-02"] * 2
+
+
+def test_every_staged_row_is_accounted_for(spark, data_root, scratch):
+    from courtline.plans import star
+
+    odd = os.path.join(data_root, "odd")
+    report = {(r["table_name"], r["outcome"]): (r["staged_rows"], r["final_rows"]) for r in nightly.load_reconciliation(spark, odd, scratch).collect()}
+    assert len(report) == 9
+    staged = {"plays": star.extract_plays(spark, odd), "schedule": star.extract_schedule(spark, odd),
+              "players": star.extract_players(spark, odd), "teams": landing.read_team_feed(spark, odd)}
+    final = {"plays": star.load_play_fact(spark, odd), "schedule": star.load_schedule_dim(spark, odd),
+             "players": star.load_player_dim(spark, odd), "teams": star.load_team_dim(spark, odd)}
+    for name, rows in staged.items():
+        assert sum(n for (table, _), (n, _) in report.items() if table == name) == rows.count()
+        assert report[name, "loaded"][1] == final[name].count()
+        left_out = spark.read.parquet(f"{scratch}/left_out/{name}").groupBy("outcome").count().collect()
+        assert {r["outcome"]: r["count"] for r in left_out} == {o: n for (t, o), (n, _) in report.items() if t == name and o != "loaded" and n}
+
+
+def test_a_fact_that_is_too_small_fails_the_check(spark, scratch):
+    from courtline.operators.checks import DataCheckFailed
+    from courtline.plans import star
+
+    folder = _landing(spark, scratch, [_fetch(1, 1, "2021-11-03T12:00:00")])
+    assert tuple(star.fact_row_count_check(spark, folder).first()) == (2, False)
+    with pytest.raises(DataCheckFailed):
+        star.fact_row_count_check(spark, folder, fail_on_check=True)
+
+
+# Bodies made up for the tests, many of them deliberately broken.
+HEAD = '{"g":{"gcode":"20211101/AAABBB","pd":'
+
+
+@pytest.mark.parametrize("text, usable, plays", [
+    (HEAD + '[{"p":1,"pla":[{"evt":1}]}]}}', True, [1]),
+    (" " + HEAD + '[]}}\n', True, []),
+    ("{'g':{'gcode':'20211101/AAABBB','pd':[]}}", False, None),
+    (HEAD + '[]}} and more', False, None),
+    (HEAD + '[]}}} and more', False, None),
+    (HEAD + '[]}}] and more', False, None),
+    (HEAD + '[]}},{}', False, None),
+    (HEAD + '[]}},1] ', False, None),
+    ('{"g":{"gcode":20211101,"pd":[]}}', False, None),
+    ('{"gcode":"x","g":{"gcode":20211101,"pd":[{"gcode":"x"}]}}', False, None),
+    ('{"g":{"gcode":null,"pd":[]}}', False, None),
+    ('{"g":{"\\u0067code":"20211101/AAABBB","pd":[]}}', True, []),
+    ('{"g":{"gcode":"20211101/AAABBB","pd":{"p":1}}}', False, None),
+    (HEAD + '[{"p":1,"pla":"none"}]}}', True, []),
+    (HEAD + '[7,{"p":1,"pla":[5,null,{"evt":true},{"evt":2.5},{"evt":"3"}]}]}}', True, [None, None, 3]),
+    (HEAD + '[{"p":1,"p":1,"pla":[{"evt":4,"evt":4}]}]}}', True, [4]),
+    (HEAD + "[", False, None),
+    ("[" + HEAD + "[]}}]", False, None),
+    ("<html></html>", False, None),
 ])
-def test_both_parses_agree_on_what_is_usable(spark, text, usable):
+def test_both_parses_agree_on_what_is_usable(spark, text, usable, plays):
     rows = spark.createDataFrame([(1, "g", None, 200, text)], landing.PBP_DOCUMENTS_SCHEMA)
     assert fetch_status(rows).first()["ok"] is usable
-    assert parse_documents(rows).first()["ok"] is usable
+    parsed = parse_documents(rows).first()
+    assert parsed["ok"] is usable
+    assert plays == (parsed["periods"] if not usable else [play["evt"] for period in parsed["periods"] for play in period["pla"] or []])
+
+
+def test_a_body_is_parsed_once(spark, tiny_dir):
+    documents = landing.read_documents(spark, tiny_dir)
+    for rows in (parse_documents(documents).filter("ok AND periods IS NOT NULL"), fetch_status(documents).filter("ok")):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
