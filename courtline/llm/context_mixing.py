@@ -299,7 +299,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         cost = costs(data, offsets, pairs, _answers(pairs, answered), start)[0]
         return pa.table({
             "doc_id": table["doc_id"], "n_tokens": sizes + 1, "n_common": np.bincount(owner[seen], minlength=texts),
-            "common_logs": np.bincount(owner[seen], logs, minlength=texts), "score": -cost / math.log(10),
+            "common_logs": np.bincount(owner[seen], logs, minlength=texts).astype(np.float64), "score": -cost / math.log(10),
             "bits_per_byte": cost / math.log(2) / (np.diff(offsets) + 1),
             "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(rare))})
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.tables import unused
 from courtline.llm import words
 
 WINDOW = 13
@@ -216,9 +217,7 @@ def is_contaminated(overlap: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that are not contaminated; a null text is not."""
-    column = "overlap"
-    while column in docs.columns:
-        column += "_"
+    column = unused("overlap", docs.columns)
     return benchmark_overlap(docs, benchmark, column, docs.columns).filter(~is_contaminated(F.col(column))).drop(column)
 
 

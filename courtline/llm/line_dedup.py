@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm import words
 from courtline.llm.similar_sets import exact_groups, loose_groups, signatures
-from courtline.llm.tables import written
+from courtline.llm.tables import unused, written
 
 #: Characters of a shingle.
 SHINGLE = 10
@@ -133,7 +133,8 @@ def _shingle_sets(rows: list[bytes]) -> list[np.ndarray]:
 
 
 def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> DataFrame:
-    """``docs`` without the lines that repeat earlier ones, and with a column ``removed`` that counts them.
+    """``docs`` without the lines that repeat earlier ones, and with a column ``removed`` that counts them, in
+    place of one with that name.
 
     Lines end at a line feed.  Two are the same when, without the white space around them and in lower case (A-Z), they
     are equal or, from 30 characters on, at least 0.8 of their distinct shingles of 10 characters are shared.  Of each
@@ -141,9 +142,8 @@ def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> D
     first.  Blank lines stay.  A null or empty text stays as it is.  Rows that share an id and a text are one document
     and lose the same lines.  Other columns are unchanged.
     """
-    key = "row_key"
-    while key in docs.columns:
-        key += "_"
+    docs = docs.drop(removed)
+    key = unused("row_key", docs.columns)
     keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
     plain = keyed.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(key).alias("row_key"), "text")
     lines = written(_line_features(plain), "line-features")
@@ -182,9 +182,7 @@ def without_repeated_lines(docs: DataFrame, removed: str = "removed_lines") -> D
 
 def keep_new_lines(docs: DataFrame) -> DataFrame:
     """``docs``, with its own columns, without repeated lines and without the rows of which nothing else is left."""
-    removed = "removed_lines"
-    while removed in docs.columns:
-        removed += "_"
+    removed = unused("removed_lines", docs.columns)
     left = without_repeated_lines(docs, removed)
     return left.filter((F.col(removed) == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 

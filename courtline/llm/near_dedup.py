@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtline.llm import words
 from courtline.llm.similar_sets import exact_groups, loose_groups, signatures
-from courtline.llm.tables import written
+from courtline.llm.tables import unused, written
 
 #: 24 bands of 5 samples: sets with similarity 0.8 share none in 1 of 14,000 cases, with 0.85 in 1 of a million.
 BANDS, ROWS = 24, 5
@@ -103,9 +103,7 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     Of rows that share an id and a text one stays.  Rows without an id stay.
     """
     dropped = near_duplicates(docs, size, percent).filter(~F.col("kept")).select("doc_id").distinct()
-    key = "row_of_text"
-    while key in docs.columns:
-        key += "_"
+    key = unused("row_of_text", docs.columns)
     same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("text")
     once = docs.join(dropped, "doc_id", "left_anti").withColumn(key, F.row_number().over(same))
     return once.filter((F.col(key) == 1) | F.col("doc_id").isNull()).select(docs.columns)

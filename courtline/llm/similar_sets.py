@@ -23,7 +23,7 @@ from courtline.llm.words import mix
 from courtline.operators.components import connected_components
 
 SKETCH_BITS = 256
-#: How far below the wanted similarity the samples may estimate it, in standard deviations.
+#: How far sketches may differ beyond what is expected at the wanted similarity, in standard deviations.
 SLACK = 4.5
 
 Similar = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -48,6 +48,17 @@ def most_bits(similarity: float, samples: int) -> float:
     return SKETCH_BITS / 2 * (1 - math.exp(-4 * samples * (1 - similarity) / SKETCH_BITS))
 
 
+def bits_limit(similarity: float, samples: int) -> float:
+    """Bits in which the sketches of sets with this similarity hardly ever differ.
+
+    Two things vary: how many samples differ, and on how many bits these fall an odd number of times.
+    """
+    expected = most_bits(similarity, samples)
+    by_samples = most_bits(similarity - SLACK * math.sqrt(similarity * (1 - similarity) / samples), samples) - expected
+    by_bits = SLACK * math.sqrt(expected * (1 - expected / SKETCH_BITS))
+    return expected + math.hypot(by_samples, by_bits)
+
+
 def forest(cells: np.ndarray, similar: Similar) -> list[tuple[int, int]]:
     """Links that join all similar rows of each cell, no more than are needed.  Rows of a cell stand together.
 
@@ -121,7 +132,7 @@ def loose_groups(sets: DataFrame, similarity: float, samples: int, block_rows: i
 
     A node may have several rows, which are equal.
     """
-    limit = most_bits(similarity - SLACK * math.sqrt(similarity * (1 - similarity) / samples), samples)
+    limit = bits_limit(similarity, samples)
     keys = sets.select("node", F.explode("keys").alias("group")).repartition("group").dropDuplicates(["group", "node"])
     crowded = keys.withColumn("size", F.count("*").over(Window.partitionBy("group"))).filter(F.col("size") > 1)
 

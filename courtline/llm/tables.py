@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from courtline.session import work_dir
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until no column has it; Spark takes no notice of case."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the session's shared checkpoint folder.
 
