@@ -67,8 +67,8 @@ def _evaluate_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def _parsed(documents: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, Column]:
-    """The fetches with their body as VARIANT value ``_list``, and the reason why each is unusable (null if it is not).
+def _parsed(documents: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """The fetches with their body as VARIANT value ``_list``, and the ``reason`` why each is unusable (null if it is not).
 
     The body is parsed as an element of a list, and a hash of the body is put after it.  Whatever follows the document
     in the body breaks the list or takes the hash's place, so only a body that is one JSON value and nothing else has
@@ -93,16 +93,11 @@ def _parsed(documents: DataFrame, keep: tuple[str, ...]) -> tuple[DataFrame, Col
         .when(F.col("body").isNull() | (F.col("body") == ""), F.lit(REASON_EMPTY))
         .when(~F.coalesce(readable, F.lit(False)), F.lit(REASON_UNPARSABLE))
     )
-    return parsed, reason
-
-
-def _status(reason: Column) -> list[Column]:
-    return [
-        reason.isNull().alias("ok"),
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.try_variant_get("_list", "$[0].g.gcode", "string")).alias("gcode"),
-        F.length("body").cast("bigint").alias("body_chars"),
-    ]
+    return parsed.select("*", _evaluate_once(reason.alias("reason"))).withColumns({
+        "ok": F.col("reason").isNull(),
+        "gcode": F.when(F.col("reason").isNull(), F.try_variant_get("_list", "$[0].g.gcode", "string")),
+        "body_chars": F.length("body").cast("bigint"),
+    })
 
 
 def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -113,12 +108,8 @@ def parse_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     document columns are null.  ``body_chars`` is the body length in characters; columns named in
     ``keep`` are passed through.
     """
-    parsed, reason = _parsed(documents, keep)
-    typed = parsed.select(
-        "doc_id", "gid", "fetched_at", "status", *keep, "_list",
-        _evaluate_once(*_status(reason)),
-    ).select(
-        "*",
+    typed = _parsed(documents, keep).select(
+        *STATUS_COLUMNS, *keep,
         _evaluate_once(
             F.when(F.col("ok"), F.try_variant_get("_list", "$[0].g.mid", "string").try_cast("bigint")).alias("mid"),
             F.when(F.col("ok"), _typed_periods(F.try_variant_get("_list", "$[0].g.pd", _TEXT_PERIODS))).alias("periods"),
@@ -132,8 +123,7 @@ def fetch_status(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Jobs that only choose, count or set aside fetches use this: it takes a third of the time.
     """
-    parsed, reason = _parsed(documents, keep)
-    return parsed.select("doc_id", "gid", "fetched_at", "status", *keep, _evaluate_once(*_status(reason))).select(*STATUS_COLUMNS, *keep)
+    return _parsed(documents, keep).select(*STATUS_COLUMNS, *keep)
 
 
 # Cross-check SQL (DuckDB dialect) over the document table registered as a view; tests compare the
