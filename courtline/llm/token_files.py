@@ -14,8 +14,9 @@ all parts before it, which is the running sum of the sizes.  All numbers are lit
 from __future__ import annotations
 
 import os
+import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +45,58 @@ class WordTokenizer:
         if self.ids("a b") != self.ids("a") + self.ids("b") or self.ids(" \n "):
             raise ValueError("the tokenizer must drop white space")
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        #: Marks after a word that the tokenizer parts from it.  An apostrophe may belong to the word.
+        self.marks = string.punctuation.replace("'", "") if self.ids("a.") == self.ids("a") + self.ids(".") else ""
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        #: Which ids end a word.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_letters(self, words: list[str], at_once: int = 1000) -> Iterator[bytes]:
+        """The ids of each word, which consists of letters, as bytes of ``kind``.
+
+        One call for many words takes less than half the time of a call for each.  Every word has one end or more, so
+        when there are as many ends as words, they tell the words apart.
+        """
+        for low in range(0, len(words), at_once):
+            some = words[low : low + at_once]
+            ids = np.array(self.ids(" ".join(some)), dtype=self.kind)
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                data, places = ids.tobytes(), [0, *(ends * self.kind.itemsize).tolist()]
+                yield from (data[begin:end] for begin, end in zip(places[:-1], places[1:], strict=True))
+            else:
+                yield from self.encode_each(some)
+
+    def encode_each(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word as bytes of ``kind``."""
+        for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+            yield np.array(found.ids, dtype=self.kind).tobytes()
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of words that are not known yet."""
+        known, marked, letters, others = self.known, [], set(), set()
+        for word in words:
+            core = word.rstrip(self.marks)
+            # Other letters may turn into a letter and a sign, which would stay with the marks.
+            if core.isalpha() and (len(core) == len(word) or core[-1].isascii()):
+                letters.add(core)
+                if len(core) < len(word):
+                    marked.append((word, core, word[len(core) :]))
+                    others.add(marked[-1][2])
+            else:
+                others.add(word)
+        for unknown, encode in ((letters, self.encode_letters), (others, self.encode_each)):
+            unknown = [word for word in unknown if word not in known]
+            known.update(zip(unknown, encode(unknown), strict=True))
+        for word, core, marks in marked:
+            known[word] = known[core] + known[marks]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes of ``kind``."""
         parts = [text.replace("\n", " ").split(" ") for text in texts]
@@ -57,9 +105,7 @@ class WordTokenizer:
             if len(self.known) + len(new) > MEMORY:
                 self.known.clear()
                 new = words
-            new = list(new)
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, dtype=self.kind).tobytes()
+            self.learn(new)
         return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 

@@ -203,6 +203,16 @@ def test_token_files_round_trip(spark, scratch):
         start += len(ids)
 
 
+def test_words_encoded_together_equal_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        own, library, rng = token_files.WordTokenizer(file.read()), Tokenizer.from_file(path), random.Random(12)
+    signs = ["ab", "Thé", "ﬁ", "日本", "ΑΣ", "İ", "\u0958", "ª", "e\u0301", "'s", "'", "...", "<|", "|>", "endoftext", "7", "\x00", " ", " ", "\x1c", "\u200b"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(2000)]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        assert np.frombuffer(ids, own.kind).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_equal_the_library_and_cover_the_source():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
