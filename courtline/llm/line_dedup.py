@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm import words
-from courtline.llm.similar_sets import exact_groups, loose_groups, signatures
+from courtline.llm.similar_sets import exact_groups, filter_of, likely_among, loose_groups, signatures
 from courtline.llm.tables import unused, written
 
 #: Characters of a shingle.
@@ -25,8 +25,6 @@ LEAST_CHARS = 30
 #: 18 bands of 4 samples: lines with similarity 0.8 share none in 1 of 13,000 cases.
 BANDS, ROWS = 18, 4
 PERCENT = 80
-#: Bits of the filter that tells which lines' texts are worth moving: 4 MB, whatever the size of the corpus.
-FILTER_BITS = 1 << 25
 
 
 class Lines:
@@ -92,19 +90,9 @@ def _line_features(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, row_key bigint, line int, node bigint, keys array<bigint>, sketch binary")
 
 
-def _filter_of(nodes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a bit set for every node."""
-    bit = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1))
-    parts = nodes.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(F.lit(63)).cast("int")).alias("bits"))
-    found = parts.groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
-    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return bitmap
-
-
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, content) of lines that may be among ``nodes``; a bitmap keeps nearly all others from being moved."""
-    shared = docs.sparkSession.sparkContext.broadcast(_filter_of(nodes))
+    shared = docs.sparkSession.sparkContext.broadcast(filter_of(nodes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,8 +100,7 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 lines = Lines(data, offsets)
                 first = lines.distinct_long()
                 nodes = lines.hashes[first]
-                bit = nodes & (FILTER_BITS - 1)
-                likely = (shared.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
+                likely = likely_among(shared.value, nodes)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(nodes[likely]), pa.array([data[lines.begin[i] : lines.end[i]].tobytes() for i in first[likely]], pa.binary())],
                     ["node", "content"])

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.llm.tables import written
 from courtline.llm.words import mix
 from courtline.operators.components import connected_components
 
@@ -26,6 +27,9 @@ SKETCH_BITS = 256
 #: How far sketches may differ beyond what is expected at the wanted similarity, in standard deviations.
 SLACK = 4.5
 
+#: Bits of the filter that tells which nodes' rows are worth moving: 4 MB, whatever the size of the corpus.
+FILTER_BITS = 1 << 25
+
 Similar = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -123,6 +127,34 @@ def _links(members: DataFrame, block_rows: int, compare: Callable[[pa.Table], Si
     return cells.mapInArrow(run, "a bigint, b bigint")
 
 
+def filter_of(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit set for every node, for :func:`likely_among`."""
+    bit = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1))
+    parts = nodes.select(F.shiftright(bit, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.bitwiseAND(F.lit(63)).cast("int")).alias("bits"))
+    found = parts.groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return bitmap
+
+
+def likely_among(bitmap: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """True for every node of the bitmap and for few others."""
+    bit = nodes & (FILTER_BITS - 1)
+    return (bitmap[bit >> 6] >> (bit & 63) & 1).astype(bool)
+
+
+def _sketches_of(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, sketch) of sets that may be among ``nodes``, once each."""
+    shared = sets.sparkSession.sparkContext.broadcast(filter_of(nodes))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(likely_among(shared.value, batch.column("node").to_numpy())))
+
+    likely = sets.select("node", "sketch").mapInArrow(run, "node bigint, sketch binary")
+    return likely.groupBy("node").agg(F.any_value("sketch").alias("sketch"))
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint64).reshape(len(column), -1)
 
@@ -133,15 +165,18 @@ def loose_groups(sets: DataFrame, similarity: float, samples: int, block_rows: i
     A node may have several rows, which are equal.
     """
     limit = bits_limit(similarity, samples)
-    keys = sets.select("node", F.explode("keys").alias("group")).repartition("group").dropDuplicates(["group", "node"])
-    crowded = keys.withColumn("size", F.count("*").over(Window.partitionBy("group"))).filter(F.col("size") > 1)
+    # Most keys belong to one set alone.  They go before anything else is done, as sorting by key is all that this takes.
+    same = Window.partitionBy("group")
+    keys = sets.select("node", F.explode("keys").alias("group"))
+    ends = keys.withColumn("least", F.min("node").over(same)).withColumn("most", F.max("node").over(same))
+    shared = ends.filter(F.col("least") < F.col("most")).select("group", "node").dropDuplicates()
+    crowded = written(shared.withColumn("size", F.count("*").over(same)), "shared-keys")
 
     def compare(table: pa.Table) -> Similar:
         sketches = _matrix(table["sketch"])
         return lambda a, b: np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1) <= limit
 
-    sketches = sets.groupBy("node").agg(F.any_value("sketch").alias("sketch"))
-    links = _links(crowded.join(sketches, "node"), block_rows, compare)
+    links = _links(crowded.join(_sketches_of(sets, crowded), "node"), block_rows, compare)
     return connected_components(links).select("node", F.col("component").alias("group"))
 
 
