@@ -27,6 +27,8 @@ SKETCH_BITS = 256
 #: How far sketches may differ beyond what is expected at the wanted similarity, in standard deviations.
 SLACK = 4.5
 
+#: Bits of the maps by which :func:`exact_groups` sees that two sets differ too much.
+MAP_BITS = 2048
 #: Bits of the filter that tells which nodes' rows are worth moving: 4 MB, whatever the size of the corpus.
 FILTER_BITS = 1 << 25
 
@@ -180,6 +182,17 @@ def loose_groups(sets: DataFrame, similarity: float, samples: int, block_rows: i
     return connected_components(links).select("node", F.col("component").alias("group"))
 
 
+def bit_maps(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set; every element switches one on, which it may share with others.
+
+    Two sets have at least as many elements that are in only one of them as their maps have different bits.
+    """
+    bits = np.zeros((len(sets), MAP_BITS), dtype=bool)
+    for row, elements in zip(bits, sets, strict=True):
+        row[elements % np.uint64(MAP_BITS)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 def exact_groups(members: DataFrame, percent: int, to_sets: Callable[[list], list[np.ndarray]], block_rows: int = 256) -> DataFrame:
     """(node, component) of nodes that are linked by sets with 100 * shared >= percent * all distinct elements.
 
@@ -190,11 +203,12 @@ def exact_groups(members: DataFrame, percent: int, to_sets: Callable[[list], lis
 
     def compare(table: pa.Table) -> Similar:
         sets = to_sets(table["content"].to_pylist())
-        counts = np.array([len(s) for s in sets])
+        counts, maps = np.array([len(s) for s in sets]), bit_maps(sets)
 
         def similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            low, high = np.minimum(counts[a], counts[b]), np.maximum(counts[a], counts[b])
-            result = 100 * low >= percent * high
+            # Most pairs of a loose group differ so much that their maps tell; none that is similar is lost by this.
+            apart = np.bitwise_count(maps[a] ^ maps[b]).sum(axis=1, dtype=np.int64)
+            result = (100 + percent) * apart <= (100 - percent) * (counts[a] + counts[b])
             for i in np.flatnonzero(result):
                 merged = np.concatenate([sets[a[i]], sets[b[i]]])
                 merged.sort()
