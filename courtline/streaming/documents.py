@@ -10,6 +10,7 @@ in one of two exactly-once ways:
   micro-batch replayed after a failure changes nothing.
 
 A restart with the same warehouse folder resumes from the checkpoint without counting a fetch twice.
+``max_files_per_trigger`` bounds the files of a micro-batch, for a landing folder with a long backlog.
 """
 
 from __future__ import annotations
@@ -116,10 +117,11 @@ def fetch_summaries(stream: DataFrame) -> DataFrame:
 # --- jobs -----------------------------------------------------------------------------------------
 
 
-def live_scoreboard_stream(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def live_scoreboard_stream(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Current score and period of every game, updated as fetches land (any arrival order)."""
     root = _root(spark, warehouse_dir, "live_scoreboard")
-    summaries = fetch_summaries(read_document_stream(spark, landing_dir))
+    summaries = fetch_summaries(read_document_stream(spark, landing_dir, max_files_per_trigger))
     board = summaries.groupBy("gid").agg(
         F.max_by(
             F.struct("gcode", "period", "top_evt_play", "fetched_at", "doc_id"), F.struct("fetched_at", "doc_id")
@@ -153,7 +155,8 @@ PLAY_TABLE_SCHEMA = ("game_id string, game_code string, period int, evt int, clo
                      "opt1 int, player_id bigint, team_id bigint, hs int, vs int, doc_id bigint")
 
 
-def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert plays by (game, event number) as documents stream in; later fetches correct earlier ones.
 
     Unusable fetches are appended to a quarantine table keyed by batch, so a replayed batch overwrites
@@ -186,7 +189,7 @@ def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
         )
         upsert(rows, plays_path, ["game_id", "evt"], ["fetched_at", "doc_id", "period_idx", "play_idx"], "bucket")
 
-    writer = read_document_stream(spark, landing_dir).writeStream.foreachBatch(merge_batch)
+    writer = read_document_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(merge_batch)
     _run(writer, f"{root}/checkpoints/plays")
     stored = tables.read_current(spark, plays_path)
     if stored is None:
@@ -194,7 +197,8 @@ def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
     return stored.select(*PLAY_TABLE_COLUMNS)
 
 
-def stream_game_completion(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_game_completion(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit each game once, from the earliest fetch whose last play ends the fourth period or later
     with unequal scores.  Append only: a game already emitted is never emitted or changed again."""
     root = _root(spark, warehouse_dir, "game_completion")
@@ -223,7 +227,7 @@ def stream_game_completion(spark: SparkSession, landing_dir: str, warehouse_dir:
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
         )
 
-    writer = read_document_stream(spark, landing_dir).writeStream.foreachBatch(emit)
+    writer = read_document_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(emit)
     _run(writer, f"{root}/checkpoints/completed")
     emitted = _read_if_exists(spark, path)
     if emitted is None:
@@ -240,14 +244,15 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def stream_fetch_monitor(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_fetch_monitor(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly tumbling windows of fetches: volume, usable, failed and distinct games.
 
     No watermark is set, so no fetch is dropped as late; state holds one row per hour with the set of
     games seen in it.
     """
     root = _root(spark, warehouse_dir, "fetch_monitor")
-    parsed = fetch_status(read_document_stream(spark, landing_dir))
+    parsed = fetch_status(read_document_stream(spark, landing_dir, max_files_per_trigger))
     hourly = parsed.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count("*").alias("fetches"),
         F.count_if("ok").alias("usable"),
@@ -263,13 +268,14 @@ def stream_fetch_monitor(spark: SparkSession, landing_dir: str, warehouse_dir: s
     return _stored(spark, path, hourly)
 
 
-def stream_distinct_documents(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_distinct_documents(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per distinct (game, body text) among usable fetches: its first fetch and number of copies.
 
     Bodies are keyed by SHA-256 digest, so state per game holds one small row per distinct document.
     """
     root = _root(spark, warehouse_dir, "distinct_documents")
-    stream = read_document_stream(spark, landing_dir).withColumn("digest", F.sha2("body", 256))
+    stream = read_document_stream(spark, landing_dir, max_files_per_trigger).withColumn("digest", F.sha2("body", 256))
     usable = fetch_status(stream, keep=("digest",)).filter("ok")
     distinct = usable.groupBy("gid", "digest").agg(
         F.min_by(F.struct("doc_id", "fetched_at"), F.struct("fetched_at", "doc_id")).alias("first"),

@@ -97,3 +97,13 @@ def test_fetch_monitor_matches_hourly_counts(spark, tiny_dir, landed, scratch):
         assert as_utc == expected
     else:
         assert sorted(as_utc.values()) == sorted(expected.values())
+
+
+@pytest.mark.parametrize("job", [streams.stream_play_ingest, streams.stream_distinct_documents])
+def test_one_file_at_a_time_gives_the_same_table(spark, landed, tmp_path, job):
+    at_once = job(spark, landed, str(tmp_path / "at-once"))
+    one_by_one = job(spark, landed, str(tmp_path / "one-by-one"), max_files_per_trigger=1)
+    batches = [name for folder, _, names in os.walk(tmp_path / "one-by-one") if os.path.basename(folder) == "commits" for name in names if name.isdigit()]
+    assert len(batches) >= 4
+    columns = at_once.columns
+    assert sorted(map(str, one_by_one.select(columns).collect())) == sorted(map(str, at_once.collect()))
