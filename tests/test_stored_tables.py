@@ -7,6 +7,7 @@ import os
 import pytest
 
 from courtline.plans import nightly
+from courtline.sources import documents as source
 from courtline.sources import landing, parsed_store, tables
 from courtline.sources.documents import fetch_status, parse_documents
 from tests.helpers import body, documents, game, play, schedule_feed, write_landing
@@ -144,6 +145,9 @@ HEAD = '{"g":{"gcode":"20211101/AAABBB","pd":'
     (HEAD + '[{"p":1,"pla":"none"}]}}', True, []),
     (HEAD + '[7,{"p":1,"pla":[5,null,{"evt":true},{"evt":2.5},{"evt":"3"}]}]}}', True, [None, None, 3]),
     (HEAD + '[{"p":1,"p":1,"pla":[{"evt":4,"evt":4}]}]}}', True, [4]),
+    (HEAD + '[null,{"p":1,"pla":[null,{"evt":5}]},{"p":2,"pla":null}]}}', True, [5]),
+    (HEAD + '[]}}],"b":[' + HEAD + '[]}}', False, None),
+    (HEAD + '[{"p":NaN,"pla":[]}]}}', False, None),
     (HEAD + "[", False, None),
     ("[" + HEAD + "[]}}]", False, None),
     ("<html></html>", False, None),
@@ -161,3 +165,13 @@ def test_a_body_is_parsed_once(spark, tiny_dir):
     for rows in (parse_documents(documents).filter("ok AND periods IS NOT NULL"), fetch_status(documents).filter("ok")):
         plan = rows._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("parseJson") == 1
+
+
+def test_usual_documents_are_read_without_a_value_for_each_field(spark):
+    plays = '[{"p":1,"pla":[{"evt":1,"locX":%s,"locY":null,"de":"a"}]}]}}'
+    rows = [(i, "g", None, 200, HEAD + plays % x) for i, x in enumerate(("12", '"-7"', "1.0", "true", '"x"'))]
+    landed = spark.createDataFrame(rows, landing.PBP_DOCUMENTS_SCHEMA)
+    usual = source._parsed(landed, (), source._USUAL_PERIODS).orderBy("doc_id").selectExpr("_game IS NOT NULL", "_list IS NOT NULL").collect()
+    assert [tuple(row) for row in usual] == [(True, False), (True, False), (False, True), (True, False), (True, False)]
+    found = [row["periods"][0]["pla"][0] for row in parse_documents(landed).orderBy("doc_id").collect()]
+    assert [(play["locX"], play["locY"], play["de"]) for play in found] == [(x, None, "a") for x in (12, -7, 1, None, None)]
