@@ -116,6 +116,17 @@ def test_adjusted_plus_minus_equals_least_squares(unit_plays, replayed):
     assert keys and keys == set(got)
 
 
+def test_adjusted_plus_minus_of_many_players_needs_no_matrix_of_them(spark):
+    """Made-up plays of 20,000 players, whose matrix would take 3.2 GB."""
+    unit = "transform(sequence(0, 4), i -> 1 + %d + 10 * id + i)"
+    plays = spark.range(2000).selectExpr(
+        "2021 AS season", "1L AS tid", "1L AS home_team_id", "1 AS etype", "IF(id % 2 = 0, 2, 0) AS points", f"{unit % 0} AS home_unit", f"{unit % 5} AS visitor_unit")
+    rows = units.adjusted_plus_minus(plays, penalty=10.0).collect()
+    assert len(rows) == 20_000 and {row["plays"] for row in rows} == {1}
+    # Each play leaves a point more or less than the mean to its ten players and the penalty.
+    assert {round(row["rating"], 6) for row in rows} == {5.0, -5.0}
+
+
 def test_referee_rates_equal_plain_counts(spark, small_dir, plays_df, games, sheets):
     played, counts = Counter(), Counter()
     for gid, plays in games.items():
