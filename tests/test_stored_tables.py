@@ -85,6 +85,17 @@ def test_an_update_parses_only_fetches_that_the_store_lacks(spark, scratch):
     assert [r["doc_id"] for r in parsed_store.read(spark, f"{root}/parsed_documents", folder).collect()] == [1]
 
 
+def test_batches_are_dealt_by_their_fetches(spark, scratch, monkeypatch):
+    days = [f"2021-{month:02}-{day:02}T12:00:00" for month in range(1, 13) for day in range(1, 9)]
+    _landing(spark, scratch, [_fetch(i, 1, at) for i, at in enumerate(days)])
+    assert parsed_store.update(spark, scratch, f"{scratch}/whole", max_batches=1)
+    assert [row[0] for row in tables.read_current(spark, f"{scratch}/whole").select("batch").distinct().collect()] == [0]
+    monkeypatch.setattr(parsed_store, "FETCHES_A_BATCH", 40)
+    assert parsed_store.update(spark, scratch, f"{scratch}/parts")
+    sizes = tables.read_current(spark, f"{scratch}/parts").groupBy("batch").count().orderBy("batch").collect()
+    assert [row["count"] for row in sizes] == [40, 40, 16]
+
+
 def test_a_day_that_loses_its_games_leaves_no_rows(spark, scratch):
     folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "root")
     fetches = [_fetch(1, 1, "2021-11-02T11:00:00"), _fetch(2, 2, "2021-11-02T11:00:00")]
