@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import re
+import sys
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -38,8 +39,10 @@ NO_SPACE = "\ud800"
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where texts may be cut: after a character that is no white space, before a space or line feed.
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
-#: Stretches remembered in a worker before it starts anew; a few hundred bytes each.
-MEMORY = 200_000
+#: Bytes that a worker remembers of stretches before it starts anew.
+MEMORY = 48 << 20
+#: What remembering a stretch takes beside its texts and links.
+STRETCH_BYTES = 140
 #: Pairs of tokens that a block of documents holds before the next one begins.
 BLOCK_LINKS = 1 << 21
 
@@ -100,6 +103,7 @@ class Aligner:
         self.words = pa.array([f"{i}{end}" for sizes, ends in ((self.sizes_a, ",|"), (self.sizes_b, ",;"))
                                for i in range(len(sizes)) for end in ends], pa.large_string())
         self.known: dict[str, Stretch | None] = {}
+        self.held = 0
         self.pairs: dict[int, int] = {}
 
     @staticmethod
@@ -127,6 +131,7 @@ class Aligner:
         last_a, last_b = np.array(common_ends(ends_a.tolist(), ends_b.tolist())).T
         links = self._numbers(ids_a[last_a], ids_b[last_b]).tobytes()
         told, places = self._told(ids_a, ids_b, last_a, last_b)
+        self.held += len(told) + len(links) + sum(map(sys.getsizeof, new)) + STRETCH_BYTES * len(new)
         groups = np.searchsorted(last_a, upto_a - 1) + 1
         start = link = a = b = 0
         for key, end, group, to_a, to_b in zip(new, places[upto_a + upto_b].tolist(), groups.tolist(), upto_a.tolist(), upto_b.tolist()):
@@ -154,6 +159,7 @@ class Aligner:
     def forget(self) -> None:
         self.known.clear()
         self.pairs.clear()
+        self.held = 0
 
 
 def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +234,7 @@ def align_blocks(docs: DataFrame, tokenizer_path: str, model_path: str, told: bo
                 try:
                     found = [aligner.known[part] for part in parts]
                 except KeyError:
-                    if documents and len(aligner.known) > MEMORY:
+                    if documents and aligner.held > MEMORY:
                         yield _block(f"{TaskContext.get().partitionId()}-{number}", aligner, documents, links)
                         documents, links, size, number = [], [], 0, number + 1
                         aligner.forget()
@@ -253,25 +259,22 @@ def align_blocks(docs: DataFrame, tokenizer_path: str, model_path: str, told: bo
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, _BLOCKS)
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each document's pairs, block by block."""
-    for batch in batches:
-        for at in range(batch.num_rows):
-            documents = batch.column("documents")[at].values
-            counted = batch.column("counted")[at].values
-            links = np.frombuffer(batch.column("links")[at].as_buffer(), np.int32)
-            sizes = documents.field("n_links").to_numpy()
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            order = np.argsort(counted.field("place").to_numpy()) if counted is not None else np.zeros(0, np.int64)
-            sums = []
-            for name in ("best", "count"):
-                values = counted.field(name).to_numpy()[order][links] if len(links) else np.zeros(0, np.int64)
-                running = np.concatenate([[0], np.cumsum(values)])
-                sums.append(running[ends[1:]] - running[ends[:-1]])
-            yield pa.RecordBatch.from_arrays(
-                [*(documents.field(name) for name in ("doc_id", "n_a", "n_b", "n_links")), *(pa.array(s, pa.int64()) for s in sums),
-                 documents.field("groups"), documents.field("groups_sha256")],
-                ["doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups", "groups_sha256"])
+def _summed(block: pa.Table, counted: pa.Table) -> pa.Table:
+    """Add up the counts of each document's pairs in a block."""
+    documents = block["documents"].chunk(0).values
+    links = np.frombuffer(block["links"][0].as_buffer(), np.int32)
+    sizes = documents.field("n_links").to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    order = np.argsort(counted["place"].to_numpy())
+    sums = []
+    for name in ("best", "count"):
+        values = counted[name].to_numpy()[order][links]
+        running = np.concatenate([[0], np.cumsum(values)])
+        sums.append(running[ends[1:]] - running[ends[:-1]])
+    return pa.table(
+        [*(documents.field(name) for name in ("doc_id", "n_a", "n_b", "n_links")), *(pa.array(s, pa.int64()) for s in sums),
+         documents.field("groups"), documents.field("groups_sha256")],
+        ["doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups", "groups_sha256"])
 
 
 def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, told: bool = True) -> DataFrame:
@@ -288,8 +291,8 @@ def align_tokens(docs: DataFrame, tokenizer_path: str, model_path: str, told: bo
     counts = pairs.groupBy("a", "b").agg(F.sum("n").alias("count"))
     most = counts.groupBy("b").agg(F.max("count").alias("most"))
     judged = counts.join(most, "b").select("a", "b", "count", (F.col("count") == F.col("most")).cast("bigint").alias("best"))
-    counted = pairs.join(judged, ["a", "b"]).groupBy("block").agg(F.collect_list(F.struct("place", "count", "best")).alias("counted"))
-    return blocks.drop("pairs").join(counted, "block", "left").select("documents", "links", "counted").mapInArrow(
+    counted = pairs.join(judged, ["a", "b"]).select(F.col("block").alias("of"), "place", "count", "best")
+    return blocks.drop("pairs").groupBy("block").cogroup(counted.groupBy("of")).applyInArrow(
         _summed, "doc_id bigint, n_a bigint, n_b bigint, n_links bigint, n_best bigint, count_sum bigint, groups string, groups_sha256 string")
 
 

@@ -6,11 +6,14 @@ import collections
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from courtline.llm import token_alignment
+from courtline.llm.tables import written
 
 PARTS = ["a", "B", "word", " ", " ", "  ", "\n", "\t", "\r\n", " ", "　", "é", "中", "🙂", "\x1c", "\x85", " ", "'s", "'", "12",
          "<|endoftext|>", "<s>", "</s>", "<0x41>", "▁", "<unk>", ".", "!", "​", "́", "\x00", "ſ", "ǅ", "﻿", " the", " of"]
@@ -85,3 +88,20 @@ def test_document_query(spark, tmp_path):
     rows = {row["doc_id"]: row for row in token_alignment.document_alignment(spark, str(tmp_path)).collect()}
     assert rows[1]["n_groups"] == 2 and rows[1]["n_best"] == 2 and len(rows[1]["groups_sha256"]) == 64
     assert tuple(rows[2]) == (2, 0, 0, 0, 0, 0, 0, "")
+
+
+def test_rows_of_several_megabytes_are_stored_in_small_row_groups(spark):
+    rows = spark.range(0, 40, 1, 1).select("id", F.expr("transform(sequence(1, 250000), i -> xxhash64(id, i))").alias("numbers"))
+    files = written(rows, "large-rows").inputFiles()
+    groups = [meta.row_group(i) for meta in (pq.ParquetFile(name.removeprefix("file:")).metadata for name in files) for i in range(meta.num_row_groups)]
+    assert sum(group.num_rows for group in groups) == 40 and max(group.total_byte_size for group in groups) < 48 << 20
+
+
+def test_a_worker_forgets_long_stretches_by_their_size(spark, files, monkeypatch):
+    monkeypatch.setattr(token_alignment, "MEMORY", 20_000)
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("中文字年月日", k=2000)) for _ in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert token_alignment.align_blocks(docs, *files).count() > 5
+    found = {row["doc_id"]: tuple(row)[1:7] for row in token_alignment.align_tokens(docs, *files).collect()}
+    assert [found[i] for i in range(len(texts))] == _plain(texts, files)
