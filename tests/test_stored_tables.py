@@ -96,6 +96,14 @@ def test_batches_are_dealt_by_their_fetches(spark, scratch, monkeypatch):
     assert [row["count"] for row in sizes] == [40, 40, 16]
 
 
+def test_batches_stay_few_when_fetches_grow(spark, scratch, monkeypatch):
+    monkeypatch.setattr(parsed_store, "FETCHES_A_BATCH", 2)
+    _landing(spark, scratch, [_fetch(i, 1, f"2021-11-{1 + i:02}T12:00:00") for i in range(22)])
+    assert parsed_store.update(spark, scratch, f"{scratch}/store")
+    sizes = tables.read_current(spark, f"{scratch}/store").groupBy("batch").count().orderBy("batch").collect()
+    assert [row["count"] for row in sizes] == [6, 6, 6, 4]
+
+
 def test_a_day_that_loses_its_games_leaves_no_rows(spark, scratch):
     folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "root")
     fetches = [_fetch(1, 1, "2021-11-02T11:00:00"), _fetch(2, 2, "2021-11-02T11:00:00")]
