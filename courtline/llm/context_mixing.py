@@ -19,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,19 +80,30 @@ def _words_so_far(stream: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def pairs_at(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(pairs of the texts and their ends in ascending order, for each place and kind of context where its pair is in them)."""
+    lengths = np.column_stack([np.diff(offsets) + 1, np.full(len(offsets) - 1, REACH - 1)])
+    inside = np.repeat(np.tile([True, False], len(lengths)), lengths.ravel())
+    pairs, total = [], 0
+    known = np.empty((int(lengths[:, 0].sum()), CONTEXTS), dtype=np.int32)
+    for kind, own in enumerate(_pairs(_stream(data, offsets)[0])):
+        # Hashing all places and sorting the few distinct pairs takes a fraction of the time of sorting all places.
+        found = pa.array(own[inside]).dictionary_encode()
+        distinct = found.dictionary.to_numpy()
+        order = np.argsort(distinct)
+        rank = np.empty(len(order), dtype=np.int32)
+        rank[order] = np.arange(total, total + len(order), dtype=np.int32)
+        known[:, kind] = rank[found.indices.to_numpy()]
+        pairs.append(distinct[order])
+        total += len(order)
+    return np.concatenate(pairs), known
+
+
 def distinct_pairs(data: np.ndarray, offsets: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(pairs of the texts and their ends in ascending order, how often each occurs in the ``learned`` texts)."""
-    stream, sizes = _stream(data, offsets)[0], np.diff(offsets) + 1
-    lengths = np.column_stack([sizes, np.full(len(sizes), REACH - 1)]).ravel()
-    inside = np.repeat(np.tile([True, False], len(sizes)), lengths)
-    counted = np.repeat(np.column_stack([learned, np.zeros(len(sizes), bool)]).ravel(), lengths)
-    pairs, counts = [], []
-    for own in _pairs(stream):
-        pairs.append(np.unique(own[inside]))
-        seen, n = np.unique(own[counted], return_counts=True)
-        counts.append(np.zeros(len(pairs[-1]), dtype=np.uint32))
-        counts[-1][np.searchsorted(pairs[-1], seen)] = n
-    return np.concatenate(pairs), np.concatenate(counts)
+    pairs, known = pairs_at(data, offsets)
+    counted = known[np.repeat(learned, np.diff(offsets) + 1)]
+    return pairs, np.bincount(counted.ravel(), minlength=len(pairs)).astype(np.uint32)
 
 
 def odds_against(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -105,8 +115,9 @@ def odds_against(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     odds = np.empty((len(pairs), 8), dtype=np.int8)
     after = None
     for bit in range(8, -1, -1):
-        low = pairs >> np.uint64(bit) << np.uint64(bit)
-        same = sums[np.searchsorted(pairs, low | np.uint64((1 << bit) - 1), side="right")] - sums[np.searchsorted(pairs, low)]
+        known = pairs >> np.uint64(bit)
+        ends = np.append(np.flatnonzero(known[1:] != known[:-1]) + 1, len(pairs))
+        same = np.repeat(np.diff(sums[ends], prepend=0), np.diff(ends, prepend=0))
         if after is not None:
             odds[:, bit] = np.clip(np.rint(PARTS * np.log((after - same + 0.4) / (same + 0.4))), -127, 127)
         after = same
@@ -185,42 +196,41 @@ def _answers(pairs: np.ndarray, table: pa.Table) -> np.ndarray:
     return odds
 
 
-def costs(data: np.ndarray, offsets: np.ndarray, pairs: np.ndarray, odds: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def costs(
+    data: np.ndarray, offsets: np.ndarray, pairs: np.ndarray, odds: np.ndarray, start: np.ndarray, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """(nats that each text costs, with its end; sum of the weights at the ends of texts, each times its bytes).
 
-    ``start`` has the first weights, for each place of a bit and each context.  All texts go on side by side, the
-    longest first, so that those that have ended are left out at no cost.
+    ``start`` has the first weights, for each place of a bit and each context; ``known`` tells where the texts' pairs
+    are in ``pairs``, if that has been looked up.  All texts go on side by side, the longest first, so that those that
+    have ended are left out at no cost.  The bits of a byte have weights of their own, so they are mixed together.
     """
-    stream, begins = _stream(data, offsets)
+    if known is None:
+        own, known = pairs_at(data, offsets)
+        known = np.searchsorted(pairs, own)[known]
     sizes = np.diff(offsets) + 1
     order = np.argsort(-sizes, kind="stable")
-    at, length = begins[order], sizes[order]
-    known = np.empty((len(stream), CONTEXTS), dtype=np.int32)
-    for kind, own in enumerate(_pairs(stream)):
-        low, high = np.searchsorted(pairs, np.array([kind << _KIND, (kind + 1) << _KIND], dtype=np.uint64))
-        known[:, kind] = pc.index_in(pa.array(own), value_set=pa.array(pairs[low:high])).fill_null(0).to_numpy() + low
+    at, length = (np.cumsum(sizes) - sizes)[order], sizes[order]
     short = -length
-    weights = np.repeat(start[:, :, None].astype(np.float32), len(at), axis=2)
+    weights = np.repeat(start.T[:, None, :].astype(np.float32), len(at), axis=1).reshape(CONTEXTS, -1)
     cost = np.zeros(len(at))
     for step in range(int(length.max(initial=0))):
         n = int(np.searchsorted(short, -step, side="left"))
-        found = odds.take(known.take(at[:n] + step, axis=0).T)
-        against = found.view(np.int8).reshape(CONTEXTS, n, 8).transpose(2, 0, 1).astype(np.float32, order="C")
-        for bit in range(7, -1, -1):
-            weight, own = weights[bit, :, :n], against[bit]
-            wrong = np.exp(np.minimum(np.einsum("ij,ij->j", weight, own), np.float32(20)))
-            # The cost is the logarithm of all factors; four of them at most stay within single precision.
-            factor = wrong + np.float32(1)
-            factors = factor if bit in (7, 3) else factors * factor
-            if bit in (4, 0):
-                cost[:n] += np.log(factors)
-            wrong /= factor
-            wrong *= np.float32(-RATE)
-            own *= wrong
-            weight += own
+        own = odds.take(known.take(at[:n] + step, axis=0).T).view(np.int8).astype(np.float32)
+        weight = weights[:, : 8 * n]
+        wrong = np.einsum("ij,ij->j", weight, own)
+        np.exp(np.minimum(wrong, np.float32(20), out=wrong), out=wrong)
+        factor = wrong + np.float32(1)
+        # The cost is the logarithm of all factors; four of them at most stay within single precision.
+        for first in (7, 3):
+            cost[:n] += np.log(factor[first::8] * factor[first - 1 :: 8] * factor[first - 2 :: 8] * factor[first - 3 :: 8])
+        wrong /= factor
+        wrong *= np.float32(-RATE)
+        own *= wrong
+        weight += own
     nats = np.empty(len(sizes))
     nats[order] = cost
-    return nats, weights @ length.astype(np.float64)
+    return nats, np.tensordot(weights.reshape(CONTEXTS, -1, 8), length.astype(np.float64), axes=(1, 0)).T
 
 
 def first_weights(texts: DataFrame, answers: DataFrame) -> np.ndarray:
@@ -231,9 +241,11 @@ def first_weights(texts: DataFrame, answers: DataFrame) -> np.ndarray:
         learned = table.filter(table["learned"])
         total = np.zeros(8 * CONTEXTS + 1)
         if len(learned):
-            pairs = distinct_pairs(*_whole(table), np.zeros(len(table), bool))[0]
+            _, offsets = whole = _whole(table)
+            pairs, known = pairs_at(*whole)
+            known = known[np.repeat(table["learned"].to_numpy(), np.diff(offsets) + 1)]
             data, offsets = _whole(learned)
-            total[:-1] = costs(data, offsets, pairs, _answers(pairs, answered), start)[1].ravel()
+            total[:-1] = costs(data, offsets, pairs, _answers(pairs, answered), start, known)[1].ravel()
             total[-1] = len(data) + len(learned)
         return pa.table({"place": pa.array(np.arange(len(total), dtype=np.int32)), "total": total})
 
@@ -295,8 +307,8 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
         logs = np.log10(n[place[seen]] + 1)
         rare = token[~seen]
         ends = np.concatenate([[0], np.cumsum(np.bincount(owner[~seen], minlength=texts))]).astype(np.int32)
-        pairs = distinct_pairs(data, offsets, np.zeros(texts, bool))[0]
-        cost = costs(data, offsets, pairs, _answers(pairs, answered), start)[0]
+        pairs, places = pairs_at(data, offsets)
+        cost = costs(data, offsets, pairs, _answers(pairs, answered), start, places)[0]
         return pa.table({
             "doc_id": table["doc_id"], "n_tokens": sizes + 1, "n_common": np.bincount(owner[seen], minlength=texts),
             "common_logs": np.bincount(owner[seen], logs, minlength=texts).astype(np.float64), "score": -cost / math.log(10),

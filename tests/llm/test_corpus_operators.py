@@ -297,6 +297,17 @@ def test_scores_follow_the_counts_and_do_not_depend_on_neighbours(spark):
     assert np.allclose(cost(texts), [cost([t])[0] for t in texts])
 
 
+def test_pairs_are_looked_up_once_for_all_places():
+    texts = [b"the cat and the hat", b"", b"The cat"]
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    pairs, known = context_mixing.pairs_at(data, ends)
+    assert (np.diff(pairs.astype(object)) > 0).all() and set(known.ravel()) == set(range(len(pairs)))
+    assert (pairs[known] & np.uint64(255)).T.tolist() == [list(b"".join(t + b"\0" for t in texts))] * context_mixing.CONTEXTS
+    odds, start = words.mix(pairs).view(np.int64), np.full((8, context_mixing.CONTEXTS), 0.04, np.float32)
+    found = context_mixing.costs(data, ends, pairs, odds, start, known)
+    assert all(np.array_equal(*both) for both in zip(found, context_mixing.costs(data, ends, pairs, odds, start), strict=True))
+
+
 def _plain_cost(text, counts, weights):
     """Nats of a text, bit by bit, with weights that follow it to its end."""
     data, nats = text.encode() + b"\0", 0.0
