@@ -39,6 +39,7 @@ def read_document_stream(spark: SparkSession, landing_dir: str, max_files_per_tr
 
 
 def _root(spark: SparkSession, warehouse_dir: str | None, job: str) -> str:
+    checkpoint_dir(spark)
     return warehouse_dir.rstrip("/") if warehouse_dir else work_dir(spark, job)
 
 
@@ -53,11 +54,11 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order: list[str], parti
     Taking a maximum is idempotent and order-free, so replaying a micro-batch or receiving rows out of
     order gives the same table.  With ``partition_by`` (a column the keys determine) only the partitions
     the batch touches are read, merged and overwritten; otherwise the table is rewritten as a new
-    version.  The merged rows are checkpointed to cut them loose from the files they replace.
+    version.  Merged rows are checkpointed to cut them loose from the files they replace.
+
+    ``batch`` is read more than once, so it should be a checkpoint or a table.
     """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
-    batch = batch.checkpoint(eager=True)
     stored = tables.read_current(spark, path)
     if stored is not None and partition_by:
         touched = batch.select(partition_by).distinct()
@@ -66,7 +67,9 @@ def upsert(batch: DataFrame, path: str, keys: list[str], order: list[str], parti
     columns = combined.columns
     merged = combined.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in columns if c not in keys]), F.struct(*order)).alias("_r")
-    ).select(*keys, "_r.*").select(*columns).checkpoint(eager=True)
+    ).select(*keys, "_r.*").select(*columns)
+    if stored is not None:
+        merged = merged.checkpoint(eager=True)
     if partition_by:
         tables.replace_partitions(merged, path, (partition_by,))
     else:
@@ -139,7 +142,7 @@ def live_scoreboard_stream(spark: SparkSession, landing_dir: str, warehouse_dir:
     )
     path = f"{root}/scoreboard"
     writer = board.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert(batch, path, ["game_id"], ["as_of", "doc_id", "updates"])
+        lambda batch, _id: upsert(batch.checkpoint(eager=True), path, ["game_id"], ["as_of", "doc_id", "updates"])
     )
     _run(writer, f"{root}/checkpoints/scoreboard")
     return _stored(spark, path, board).drop("doc_id")
@@ -166,28 +169,30 @@ def stream_play_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
     plays_path, quarantine_path = f"{root}/plays", f"{root}/quarantine"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_documents(batch)
-        (
-            parsed.filter(~F.col("ok"))
-            .select("doc_id", "gid", "fetched_at", "status", "reason", "body_chars", F.lit(batch_id).alias("batch"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-            .parquet(quarantine_path)
-        )
-        periods = parsed.filter("ok").select(
-            "doc_id", "gid", "fetched_at", "gcode", F.posexplode("periods").alias("period_idx", "period")
+        # Documents are parsed once: an unusable fetch has one row without a play beside the plays of all others.
+        periods = parse_documents(batch).select(
+            "doc_id", "gid", "fetched_at", "status", "ok", "reason", "body_chars", "gcode",
+            F.posexplode_outer("periods").alias("period_idx", "period"),
         )
         plays = periods.select(
-            "doc_id", "gid", "fetched_at", "gcode", "period_idx", F.col("period.p").alias("p"),
-            F.posexplode("period.pla").alias("play_idx", "pl"),
-        ).filter(F.col("pl.evt").isNotNull())
+            "*", F.posexplode_outer("period.pla").alias("play_idx", "pl"),
+        ).filter(~F.col("ok") | F.col("pl.evt").isNotNull())
         rows = plays.select(
-            F.col("gid").alias("game_id"), F.col("gcode").alias("game_code"), F.col("p").alias("period"),
+            F.col("gid").alias("game_id"), F.col("gcode").alias("game_code"), F.col("period.p").alias("period"),
             F.col("pl.evt").alias("evt"), F.col("pl.cl").alias("clock"), F.col("pl.de").alias("description"),
             F.col("pl.etype").alias("etype"), F.col("pl.opt1").alias("opt1"), F.col("pl.pid").alias("player_id"),
             F.col("pl.tid").alias("team_id"), F.col("pl.hs").alias("hs"), F.col("pl.vs").alias("vs"), "doc_id",
             "fetched_at", "period_idx", "play_idx", F.pmod(F.xxhash64("gid"), F.lit(PLAY_BUCKETS)).cast("int").alias("bucket"),
+            "status", "ok", "reason", "body_chars",
+        ).checkpoint(eager=True)
+        (
+            rows.filter(~F.col("ok"))
+            .select("doc_id", F.col("game_id").alias("gid"), "fetched_at", "status", "reason", "body_chars", F.lit(batch_id).alias("batch"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+            .parquet(quarantine_path)
         )
-        upsert(rows, plays_path, ["game_id", "evt"], ["fetched_at", "doc_id", "period_idx", "play_idx"], "bucket")
+        upsert(rows.filter("ok").drop("status", "ok", "reason", "body_chars"), plays_path, ["game_id", "evt"],
+               ["fetched_at", "doc_id", "period_idx", "play_idx"], "bucket")
 
     writer = read_document_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(merge_batch)
     _run(writer, f"{root}/checkpoints/plays")
@@ -262,7 +267,7 @@ def stream_fetch_monitor(spark: SparkSession, landing_dir: str, warehouse_dir: s
              F.size("gids").cast("bigint").alias("games"))
     path = f"{root}/hourly"
     writer = hourly.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert(batch, path, ["window_start"], ["fetches"])
+        lambda batch, _id: upsert(batch.checkpoint(eager=True), path, ["window_start"], ["fetches"])
     )
     _run(writer, f"{root}/checkpoints/hourly")
     return _stored(spark, path, hourly)
@@ -286,7 +291,7 @@ def stream_distinct_documents(spark: SparkSession, landing_dir: str, warehouse_d
     )
     path = f"{root}/distinct"
     writer = distinct.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _id: upsert(batch, path, ["game_id", "digest"], ["copies"])
+        lambda batch, _id: upsert(batch.checkpoint(eager=True), path, ["game_id", "digest"], ["copies"])
     )
     _run(writer, f"{root}/checkpoints/distinct")
     return _stored(spark, path, distinct).select("doc_id", "game_id", "fetched_at", "copies")

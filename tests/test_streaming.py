@@ -107,3 +107,20 @@ def test_one_file_at_a_time_gives_the_same_table(spark, landed, tmp_path, job):
     assert len(batches) >= 4
     columns = at_once.columns
     assert sorted(map(str, one_by_one.select(columns).collect())) == sorted(map(str, at_once.collect()))
+
+
+def test_play_ingest_parses_each_fetch_once(spark, small_dir, tmp_path, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), streams.parse_documents
+
+    @F.udf("boolean")
+    def counted(doc_id):
+        parsed.add(1)
+        return True
+
+    monkeypatch.setattr(streams, "parse_documents", lambda fetches: parse(fetches.filter(counted.asNondeterministic()("doc_id"))))
+    plays = streams.stream_play_ingest(spark, small_dir, str(tmp_path))
+    fetches = landing.read_documents(spark, small_dir)
+    assert plays.count() > 0 and parsed.value == fetches.count()
+    unusable = fetch_status(fetches).filter("not ok").select("doc_id", "gid", "status", "reason", "body_chars")
+    stored = spark.read.parquet(f"{tmp_path}/quarantine").select(unusable.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, unusable.collect())) != []
