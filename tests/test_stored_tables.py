@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from courtline.operators.documents import final_documents
 from courtline.plans import nightly
 from courtline.sources import documents as source
 from courtline.sources import landing, parsed_store, tables
@@ -104,6 +105,19 @@ def test_batches_stay_few_when_fetches_grow(spark, scratch, monkeypatch):
     assert [row["count"] for row in sizes] == [6, 6, 6, 4]
 
 
+def test_final_documents_stay_in_place_when_the_choice_is_small(spark, small_dir, scratch):
+    assert parsed_store.update(spark, small_dir, f"{scratch}/store")
+    parsed, before = parsed_store.read(spark, f"{scratch}/store"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8KB")
+    try:
+        finals = final_documents(parsed)
+        plan = finals._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert finals.count() == parsed.filter("ok").select("gid").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_day_that_loses_its_games_leaves_no_rows(spark, scratch):
     folder, root = os.path.join(scratch, "landing"), os.path.join(scratch, "root")
     fetches = [_fetch(1, 1, "2021-11-02T11:00:00"), _fetch(2, 2, "2021-11-02T11:00:00")]
