@@ -105,6 +105,14 @@ def test_batches_stay_few_when_fetches_grow(spark, scratch, monkeypatch):
     assert [row["count"] for row in sizes] == [6, 6, 6, 4]
 
 
+def test_reading_stored_documents_moves_none_while_all_are_landed(spark, scratch):
+    folder, fetches = os.path.join(scratch, "landing"), [_fetch(i, 1, "2021-11-02T12:00:00") for i in range(3)]
+    _landing(spark, folder, fetches)
+    assert parsed_store.update(spark, folder, f"{scratch}/store")
+    stored = parsed_store.read(spark, f"{scratch}/store", folder)
+    assert stored.count() == 3 and "Join" not in stored._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_final_documents_stay_in_place_when_the_choice_is_small(spark, small_dir, scratch):
     assert parsed_store.update(spark, small_dir, f"{scratch}/store")
     parsed, before = parsed_store.read(spark, f"{scratch}/store"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
