@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.operators.documents import final_documents
 from courtline.plans import nightly
@@ -105,6 +106,23 @@ def test_batches_stay_few_when_fetches_grow(spark, scratch, monkeypatch):
     assert [row["count"] for row in sizes] == [6, 6, 6, 4]
 
 
+def test_documents_of_many_dates_are_stored_in_one_folder_of_their_batch(spark, scratch, monkeypatch):
+    folder, fetches = os.path.join(scratch, "landing"), [_fetch(i, 1, f"2021-11-{1 + i:02}T12:00:00") for i in range(5)]
+    _landing(spark, folder, fetches[:4])
+    assert parsed_store.update(spark, folder, f"{scratch}/store")
+    files = tables.read_current(spark, f"{scratch}/store").inputFiles()
+    assert len({os.path.dirname(file) for file in files}) == 1
+    # A store that is also partitioned by date stays so.
+    monkeypatch.setattr(parsed_store, "PARTITIONS", ("fetch_date", "batch"))
+    assert parsed_store.update(spark, folder, f"{scratch}/dated")
+    monkeypatch.undo()
+    _landing(spark, folder, fetches)
+    for name in ("store", "dated"):
+        assert parsed_store.update(spark, folder, f"{scratch}/{name}")
+        stored = parsed_store.read(spark, f"{scratch}/{name}", folder).select("doc_id", F.col("fetch_date").cast("string")).collect()
+        assert sorted(map(tuple, stored)) == [(i, f"2021-11-{1 + i:02}") for i in range(5)]
+
+
 def test_reading_stored_documents_moves_none_while_all_are_landed(spark, scratch):
     folder, fetches = os.path.join(scratch, "landing"), [_fetch(i, 1, "2021-11-02T12:00:00") for i in range(3)]
     _landing(spark, folder, fetches)
